@@ -68,9 +68,12 @@ def wrap_string(value: Column) -> Column:
     return F.coalesce(ascii_json_escape(F.to_json(F.array(value))), F.lit("[null]"))
 
 
-def wrap_key_or_false(value: Column) -> Column:
-    """A key that is present is wrapped; an absent entry gives 'false'."""
-    return F.when(value.isNull(), F.lit("false")).otherwise(wrap_string(value))
+def wrap_key_or_false(value: Column, present: Column | None = None) -> Column:
+    """A key whose entry is present is wrapped (a NULL key as '[null]'); an
+    absent entry gives 'false'.  Without ``present`` a NULL key is absent."""
+    if present is None:
+        present = value.isNotNull()
+    return F.when(present, wrap_string(value)).otherwise(F.lit("false"))
 
 
 def wrap_number(value: Column) -> Column:
