@@ -3,6 +3,7 @@ where jobs write their tables and checkpoints."""
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -78,3 +79,9 @@ def output_root(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the output root (one per run)."""
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def dataset_tag(data_dir: str) -> str:
+    """Short stable tag of a data folder, so stateful jobs (merged tables,
+    stream checkpoints) over different inputs keep separate state."""
+    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]

@@ -8,6 +8,7 @@ where rows are meant to accumulate.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -66,3 +67,33 @@ def read_back(spark: SparkSession, path: str, schema: StructType | None = None)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+# ---- versioned tables ------------------------------------------------------
+#
+# A table that is merged into (rather than rewritten from scratch) keeps each
+# committed state in its own folder ``<path>/version=<n>``.  A merge reads
+# the latest version and writes the next one, so it never overwrites a path
+# it is reading, and a replayed commit of the same version rewrites the same
+# folder with the same rows.
+
+
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """Highest committed version of the table at ``path``, or None."""
+    try:
+        versions = spark.read.parquet(path).select("version")
+    except AnalysisException:
+        return None
+    row = versions.agg(F.max("version")).collect()[0][0]
+    return None if row is None else int(row)
+
+
+def read_version(spark: SparkSession, path: str, version: int, schema: StructType | None = None) -> DataFrame:
+    return read_back(spark, f"{path}/version={version}", schema)
+
+
+def commit_version(df: DataFrame, path: str, version: int) -> DataFrame:
+    """Write ``df`` as ``version`` of the table at ``path`` and read it back."""
+    target = f"{path}/version={version}"
+    df.write.mode("overwrite").parquet(target)
+    return read_back(df.sparkSession, target, df.schema)
