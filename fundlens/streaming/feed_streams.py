@@ -1,7 +1,8 @@
 """Structured Streaming jobs over the response feed.
 
 Every job reads the feed as a file stream, keeps its progress and state in
-a checkpoint folder below the shared ``spark.checkpoint.dir``, and writes
+a checkpoint folder beside its output (below the shared output root, which
+defaults to a folder in ``spark.checkpoint.dir``), and writes
 its result through ``foreachBatch`` into a versioned table: micro-batch
 ``n`` merges its updated keys into version ``n`` and writes version
 ``n + 1``.  A replayed batch (after a failure or restart) rewrites the same
@@ -107,9 +108,12 @@ def run_available(
 
 
 def _state_paths(spark: SparkSession, name: str, tag: str) -> tuple[str, str]:
-    ckpt = f"{ensure_checkpoint_dir(spark).rstrip('/')}/fundlens-streams/{name}/{tag}"
+    """(checkpoint folder, table folder) of a streaming job.  The checkpoint
+    lives inside the table folder (an underscore folder, which table reads
+    skip), so progress and committed output always move together."""
+    ensure_checkpoint_dir(spark)
     table = f"{output_root(spark)}/streams/{name}/{tag}"
-    return ckpt, table
+    return f"{table}/_checkpoint", table
 
 
 # ---- jobs ----------------------------------------------------------------------
