@@ -69,39 +69,43 @@ SHINGLE_WORDS = 3
 TEXT_BANDS, TEXT_ROWS = 20, 5
 
 
-def shingles(text) -> F.Column:
-    """Distinct word 3-shingles of a whole text (lower case, punctuation
-    stripped); texts shorter than three words give their one word sequence."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    n = F.size(words)
-    grams = F.transform(
-        F.sequence(F.lit(1), F.greatest(n - SHINGLE_WORDS + 1, F.lit(1))),
-        lambda i: F.array_join(F.slice(words, i, SHINGLE_WORDS), " "),
+def words_of(text) -> F.Column:
+    """Lower-case words of a whole text (letters and digits)."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def shingle_rows(docs: DataFrame, id_col: str, words_col: str) -> DataFrame:
+    """(id, shingle) rows: every word 3-shingle of every text (a text shorter
+    than three words is one shingle).  Built from ``posexplode`` of the word
+    array and a slice at each position, so each text is split once."""
+    n = F.size(F.col(words_col))
+    at = docs.select(id_col, words_col, F.posexplode(words_col).alias("pos", "w"))
+    keep = (F.col("pos") <= n - SHINGLE_WORDS) | ((n < SHINGLE_WORDS) & (F.col("pos") == 0))
+    return at.where(keep).select(
+        id_col, F.array_join(F.slice(F.col(words_col), F.col("pos") + 1, F.lit(SHINGLE_WORDS)), " ").alias("shingle")
     )
-    return F.when(n > 0, F.array_distinct(grams))
 
 
 def profile_description_near_duplicates(
     spark: SparkSession, data_dir: str, threshold: float = 0.8
 ) -> DataFrame:
     """Pairs of company and financial-organization profiles whose
-    descriptions share at least ``threshold`` of their word 3-shingles."""
+    descriptions share at least ``threshold`` of their word 3-shingles
+    (exact Jaccard of the shingle sets; whole texts)."""
     companies = current_company_docs(spark, data_dir).select(
         F.concat(F.lit("company/"), "permalink").alias("entity"), "description"
     )
     orgs = current_finorg_docs(spark, data_dir).select(
         F.concat(F.lit("financial-organization/"), "permalink").alias("entity"), "description"
     )
-    docs = companies.unionByName(orgs).select("entity", shingles(F.col("description")).alias("sh")).where(
-        F.col("sh").isNotNull()
-    )
-    sigs = docs.select("entity", similarity.signature_of_array(F.col("sh"), TEXT_BANDS * TEXT_ROWS).alias("sig"))
+    words = companies.unionByName(orgs).select("entity", words_of(F.col("description")).alias("words"))
+    members = shingle_rows(words.where(F.size("words") > 0), "entity", "words")
+    # Signatures: a code-generated min aggregate per seed over the shingle
+    # rows, partially aggregated within each task.
+    sigs = similarity.signatures_from_members(members, "entity", "shingle", TEXT_BANDS * TEXT_ROWS)
     cands = similarity.lsh_candidates(sigs, "entity", TEXT_BANDS, TEXT_ROWS)
-    a = docs.select(F.col("entity").alias("a"), F.col("sh").alias("sa"))
-    b = docs.select(F.col("entity").alias("b"), F.col("sh").alias("sb"))
-    scored = cands.join(a, "a").join(b, "b").select(
-        "a", "b", similarity.jaccard_of_arrays(F.col("sa"), F.col("sb")).alias("jaccard")
-    )
+    sizes = members.distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n"))
+    scored = similarity.exact_jaccard_members(cands, members, "entity", "shingle", sizes)
     return scored.where(F.col("jaccard") >= threshold).select(
         F.col("a").alias("entity_a"), F.col("b").alias("entity_b"), "jaccard"
     )

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -88,6 +89,7 @@ class ForecastResult:
 def train_raise_forecast(features: DataFrame, last_year: int) -> ForecastResult:
     """Train on label years before ``last_year``; hold out label year
     ``last_year`` (features of ``last_year - 1``); predict ``last_year + 1``."""
+    features = features.persist(StorageLevel.MEMORY_AND_DISK)
     labelled = features.where(F.col("label").isNotNull())
     train = labelled.where(F.col("year") < last_year - 1)
     test = labelled.where(F.col("year") == last_year - 1)
@@ -172,6 +174,9 @@ def investor_features(
 
 
 def cluster_investors(features: DataFrame, k: int = 6, seed: int = 7) -> tuple[PipelineModel, DataFrame]:
+    """Fit standardization and k-means; the features are computed once and
+    kept for the several passes the fit makes."""
+    features = features.persist(StorageLevel.MEMORY_AND_DISK)
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="raw"),
