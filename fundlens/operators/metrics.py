@@ -13,6 +13,16 @@ def filter_non_empty(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNotNull() & (F.col(col) != ""))
 
 
+def flag_rows(df: DataFrame, predicate: Column, flag: str) -> DataFrame:
+    """Add ``flag`` = 1 where ``predicate`` holds, NULL elsewhere."""
+    return df.withColumn(flag, F.when(predicate, F.lit(1)))
+
+
+def distinct_keys(df: DataFrame, col: str) -> DataFrame:
+    """Distinct non-NULL values of one key column."""
+    return df.select(col).where(F.col(col).isNotNull()).distinct()
+
+
 def filter_up_to_year(df: DataFrame, year_col: str, cutoff: int) -> DataFrame:
     """Inclusive upper bound on a year; an unknown year counts as year 0 and
     so passes every cutoff."""

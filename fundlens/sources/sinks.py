@@ -97,3 +97,8 @@ def commit_version(df: DataFrame, path: str, version: int) -> DataFrame:
     target = f"{path}/version={version}"
     df.write.mode("overwrite").parquet(target)
     return read_back(df.sparkSession, target, df.schema)
+
+
+def create_table(spark: SparkSession, name: str, schema: StructType, root: str | None = None) -> DataFrame:
+    """Declare an empty table with a fixed schema (replacing any earlier one)."""
+    return write_table(spark.createDataFrame([], schema), name, root, schema)
