@@ -34,5 +34,6 @@ def fold_key(key: Column) -> Column:
 
 
 def is_blank(text: Column) -> Column:
-    """Empty or only white space (NULL is not blank)."""
-    return F.trim(text) == F.lit("")
+    """Empty or only white space, tabs and newlines included (NULL is not
+    blank)."""
+    return text.rlike(r"^\s*$")

@@ -2,7 +2,7 @@
 WITH d AS (
   SELECT * FROM company_docs QUALIFY row_number() OVER (PARTITION BY permalink, fetched_at) = 1
 ), v AS (
-  SELECT permalink, fetched_at, 'no_name' AS rule, CASE WHEN name IS NULL OR trim(name) = '' THEN 1 ELSE 0 END AS cnt FROM d
+  SELECT permalink, fetched_at, 'no_name' AS rule, CASE WHEN name IS NULL OR regexp_full_match(name, '\s*') THEN 1 ELSE 0 END AS cnt FROM d
   UNION ALL SELECT permalink, fetched_at, 'bad_founded_month',
     CASE WHEN founded_month IS NOT NULL AND founded_month NOT BETWEEN 1 AND 12 THEN 1 ELSE 0 END FROM d
   UNION ALL SELECT permalink, fetched_at, 'bad_founded_day',

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DecimalType,
     IntegerType,
     LongType,
@@ -243,5 +242,3 @@ FUNDING_BY_YEAR = _s(
     ("raised_amount", LongType()),
     ("funded_year", IntegerType()),
 )
-
-QUARANTINE_FLAG = BooleanType()
