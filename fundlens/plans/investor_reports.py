@@ -29,7 +29,12 @@ def top_investors(profiles: DataFrame, totals: DataFrame, k: int = 10) -> DataFr
     """Top ``k`` investor profile rows by total.  The limit applies after the
     degree fan-out, so one person can take several places.  Totals are
     aggregated per key before they meet the profiles."""
-    rows = profiles.join(totals.select("permalink", "total"), "permalink", "inner").select(
+    return top_investor_rows(profiles.join(totals.select("permalink", "total"), "permalink", "inner"), k)
+
+
+def top_investor_rows(profiles_with_total: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` of profile rows that already carry their key's ``total``."""
+    rows = profiles_with_total.select(
         "permalink",
         display_name(F.col("company_name"), F.col("first_name"), F.col("last_name")).alias("investor_name"),
         "description",
@@ -85,8 +90,7 @@ def model_from_dir(spark: SparkSession, data_dir: str) -> InvestorModel:
 
 def report_top_investors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Answer three: top k investor profile rows by all-time total."""
-    model = model_from_dir(spark, data_dir)
-    return top_investors(model.profiles(), model.totals(), k)
+    return top_investor_rows(model_from_dir(spark, data_dir).profiles_with_totals(), k)
 
 
 def report_investor_growth(

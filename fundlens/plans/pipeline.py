@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from fundlens import schemas
 from fundlens.operators import flatten, metrics
-from fundlens.operators.investors import InvestorModel
+from fundlens.operators.investors import InvestorModel, investor_documents, route_investors
 from fundlens.plans import company_reports, investor_reports
 from fundlens.session import fresh_output_dir
-from fundlens.sources.documents import current_documents, lookup_docs_by_seed, lookup_docs_by_type, seed_keys
+from fundlens.sources.documents import current_documents, lookup_docs_by_seed, seed_keys
 from fundlens.sources.sinks import write_table
 from fundlens.sources.tables import read_table
 
@@ -57,7 +57,7 @@ def funding_pipeline(
         flatten.discover_investors(out["company_funding"]), "investors", root, schemas.INVESTORS
     )
     model = InvestorModel(
-        out["investors"], lookup_docs_by_type(out["investors"], cur_person, cur_company, cur_finorg)
+        out["investors"], route_investors(out["investors"], investor_documents(cur_person, cur_company, cur_finorg))
     )
     out["investor_data"] = write_table(model.profiles(), "investor_data", root, schemas.INVESTOR_DATA)
     out["investor_funding"] = write_table(model.portfolios(), "investor_funding", root, schemas.INVESTOR_FUNDING)
