@@ -33,8 +33,14 @@ class _Iteration:
         self.rounds = 0
 
     def keep(self, df: DataFrame) -> DataFrame:
+        """Materialize a round once: it is cached while the checkpoint is
+        written (otherwise the write would compute the round a second time),
+        then released, as the checkpoint files now back it."""
         self.rounds += 1
-        return df.checkpoint(eager=True)
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        saved = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return saved
 
     def release_older(self, keep_last: int = 2) -> None:
         """Checkpointed rounds hold no executor memory; nothing to release."""
@@ -114,11 +120,19 @@ def weighted_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_rounds: int = 300,
+    max_rounds: int = 500,
+    check_every: int = 8,
 ) -> DataFrame:
     """PageRank on a weighted directed edge list (src, dst, weight); the
     mass of nodes without out-edges is spread evenly.  ``nodes``: (node).
-    Iterates until the L1 change falls below ``tol``.  Returns (node, score).
+    Returns (node, score) with scores summing to 1.
+
+    Iterates y <- (1 - d)/n + d * P'y, where mass reaching a node without
+    out-edges is dropped instead of spread.  That system's fixed point is
+    proportional to the PageRank vector with the dropped mass spread evenly,
+    so one normalization at the end gives the exact answer and no round
+    needs a global aggregate.  The L1 change is checked every
+    ``check_every`` rounds against ``tol``.
 
     The transition table is hash-partitioned by source and the score table
     by node with the same partition count, so each round joins them without
@@ -127,47 +141,47 @@ def weighted_pagerank(
     spark = nodes.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
+    node_set = nodes.select("node").distinct()
+    # Transition rows plus one zero-weight self row per node: joining the
+    # scores once then yields both the inflow of every node and its previous
+    # score, so each round reads the previous round exactly once and a few
+    # rounds can be chained into one plan.
     trans = (
         edges.join(out_w, "src")
-        .select(F.col("src").alias("node"), "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
+        .select(
+            F.col("src").alias("node"),
+            "dst",
+            (F.col("weight") / F.col("out_weight")).alias("p"),
+            F.lit(False).alias("self"),
+        )
+        .unionByName(node_set.select("node", F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("self")))
         .repartition(parts, "node")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     it = _Iteration(spark)
-    state = it.keep(
-        nodes.join(has_out, "node", "left")
-        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-        .repartition(parts, "node")
-    )
-    n, dangling_nodes = state.agg(F.count(F.lit(1)), F.count(F.when(~F.col("has_out"), 1))).collect()[0]
+    state = it.keep(node_set.repartition(parts, "node"))
+    n = state.count()
     if n == 0:
         trans.unpersist()
         return state.select("node", F.lit(None).cast("double").alias("score"))
-    state = it.keep(state.withColumn("score", F.lit(1.0 / n)))
-    dangling = dangling_nodes / n
-    for _ in range(max_rounds):
-        inflow = (
+    state = state.select("node", F.lit(1.0 / n).alias("score"), F.lit(None).cast("double").alias("old"))
+    teleport = (1.0 - damping) / n
+    for r in range(1, max_rounds + 1):
+        state = (
             trans.join(state.select("node", "score"), "node")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("p") * F.col("score")).alias("inflow"))
+            .agg(
+                F.sum(F.col("p") * F.col("score")).alias("inflow"),
+                F.max(F.when(F.col("self"), F.col("score"))).alias("old"),
+            )
+            .select("node", (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("score"), "old")
         )
-        teleport = (1.0 - damping) / n + damping * dangling / n
-        nxt = state.join(inflow, "node", "left").select(
-            "node",
-            "has_out",
-            (F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score"),
-            F.col("score").alias("old"),
-        )
-        nxt = it.keep(nxt)
-        delta, dangling = nxt.agg(
-            F.sum(F.abs(F.col("score") - F.col("old"))),
-            F.sum(F.when(~F.col("has_out"), F.col("score")).otherwise(F.lit(0.0))),
-        ).collect()[0]
-        state = nxt.drop("old")
-        it.release_older()
-        dangling = dangling or 0.0
-        if delta < tol:
-            break
+        if r % check_every == 0:
+            state = it.keep(state)
+            delta = state.agg(F.sum(F.abs(F.col("score") - F.col("old")))).collect()[0][0]
+            if delta < tol * (1.0 - damping):
+                break
+    state = it.keep(state)
+    total = state.agg(F.sum("score")).collect()[0][0]
     trans.unpersist()
-    return state.select("node", "score")
+    return state.select("node", (F.col("score") / F.lit(total)).alias("score"))
