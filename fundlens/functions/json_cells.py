@@ -78,7 +78,9 @@ def wrap_key_or_false(value: Column, present: Column | None = None) -> Column:
 
 def wrap_number(value: Column) -> Column:
     """'[1500000]' for whole values, '[1500000.25]' otherwise, '[null]' for NULL."""
-    dec = value.cast("decimal(38,2)")
-    whole = dec == F.floor(dec)
-    text = F.when(whole, dec.cast("decimal(38,0)").cast("string")).otherwise(dec.cast("string"))
+    # Precision 30 keeps the comparison exact: at precision 38 Spark widens
+    # both sides to a common type that drops the cents.
+    dec = value.cast("decimal(30,2)")
+    whole = dec == F.floor(dec).cast("decimal(30,2)")
+    text = F.when(whole, dec.cast("decimal(30,0)").cast("string")).otherwise(dec.cast("string"))
     return F.coalesce(F.concat(F.lit("["), text, F.lit("]")), F.lit("[null]"))

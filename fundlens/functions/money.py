@@ -35,7 +35,9 @@ def _scaled(number_text: Column, suffix: Column) -> Column:
         .when(F.lower(suffix) == "b", F.lit(MAGNITUDES["b"]))
         .otherwise(F.lit(1))
     )
-    value = number_text.try_cast("decimal(38,8)") * mult.cast("decimal(10,0)")
+    # decimal(24,8) x decimal(10,0) stays within precision 38, so the
+    # product is exact before it is truncated to whole units.
+    value = number_text.try_cast("decimal(24,8)") * mult.cast("decimal(10,0)")
     return value.try_cast("bigint")
 
 

@@ -42,7 +42,9 @@ def current_finorg_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_documents(read_table(spark, data_dir, "finorg_docs"))
 
 
-def scan_json_docs(spark: SparkSession, path: str, kind: str, multiline: bool = False) -> DataFrame:
+def scan_json_docs(
+    spark: SparkSession, path: str, kind: str, multiline: bool = False, timestamp_format: str | None = None
+) -> DataFrame:
     """Decode landed JSON documents of one kind with the declared schema.
 
     JSON Lines by default (one document per line splits across tasks);
@@ -50,12 +52,10 @@ def scan_json_docs(spark: SparkSession, path: str, kind: str, multiline: bool =
     job, as an unreadable document must not pass unnoticed.
     """
     schema = FEED_KIND_SCHEMAS[kind]
-    return (
-        spark.read.schema(schema)
-        .option("mode", "FAILFAST")
-        .option("multiLine", str(multiline).lower())
-        .json(path)
-    )
+    reader = spark.read.schema(schema).option("mode", "FAILFAST").option("multiLine", str(multiline).lower())
+    if timestamp_format:
+        reader = reader.option("timestampFormat", timestamp_format)
+    return reader.json(path)
 
 
 def seed_keys(seed_lists: DataFrame, list_name: str | None = None) -> DataFrame:
