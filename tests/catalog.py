@@ -2,6 +2,7 @@
 result, for the comparison tests."""
 
 from fundlens.plans import (
+    building_blocks,
     company_reports,
     feed_jobs,
     investor_reports,
@@ -72,4 +73,8 @@ WITH_SQL = {
     "stream_current_documents": (feed_streams.stream_current_documents, "current_feed_documents"),
     "feed_hourly_fetch_counts": (feed_streams.feed_hourly_fetch_counts, "hourly_fetch_counts"),
     "stream_company_round_totals": (feed_streams.stream_company_round_totals, "company_round_totals"),
+    "explode_funding_rounds": (building_blocks.explode_funding_rounds, "funding_rounds"),
+    "flatten_person_profiles": (building_blocks.flatten_person_profiles, "person_profiles"),
+    "flatten_org_profiles": (building_blocks.flatten_org_profiles, "org_profiles"),
+    "flag_rows": (building_blocks.flag_rows, "flagged_company_table"),
 }
