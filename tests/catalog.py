@@ -8,6 +8,7 @@ from fundlens.plans import (
     investor_reports,
     loads,
     market,
+    network,
     quality,
     staged,
 )
@@ -77,4 +78,6 @@ WITH_SQL = {
     "flatten_person_profiles": (building_blocks.flatten_person_profiles, "person_profiles"),
     "flatten_org_profiles": (building_blocks.flatten_org_profiles, "org_profiles"),
     "flag_rows": (building_blocks.flag_rows, "flagged_company_table"),
+    "anchor_investors": (network.anchor_investors, "anchor_investors"),
+    "investor_entry_cohorts": (network.investor_entry_cohorts, "investor_cohorts"),
 }
