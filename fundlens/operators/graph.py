@@ -16,8 +16,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.operators.sizing import partitions_for, shuffle_partitions
 from fundlens.session import ensure_checkpoint_dir
 
+# Transition rows per partition in PageRank rounds.
+ROWS_PER_ROUND_PARTITION = 500_000
+
 class _Iteration:
     """Round state of an iterative algorithm.
 
@@ -139,14 +143,14 @@ def weighted_pagerank(
     moving either; only the per-destination sums are shuffled.
     """
     spark = nodes.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     node_set = nodes.select("node").distinct()
     # Transition rows plus one zero-weight self row per node: joining the
     # scores once then yields both the inflow of every node and its previous
     # score, so each round reads the previous round exactly once and a few
     # rounds can be chained into one plan.
-    trans = (
+    raw = (
         edges.join(out_w, "src")
         .select(
             F.col("src").alias("node"),
@@ -155,33 +159,39 @@ def weighted_pagerank(
             F.lit(False).alias("self"),
         )
         .unionByName(node_set.select("node", F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("self")))
-        .repartition(parts, "node")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    it = _Iteration(spark)
-    state = it.keep(node_set.repartition(parts, "node"))
-    n = state.count()
-    if n == 0:
-        trans.unpersist()
-        return state.select("node", F.lit(None).cast("double").alias("score"))
-    state = state.select("node", F.lit(1.0 / n).alias("score"), F.lit(None).cast("double").alias("old"))
-    teleport = (1.0 - damping) / n
-    for r in range(1, max_rounds + 1):
-        state = (
-            trans.join(state.select("node", "score"), "node")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(
-                F.sum(F.col("p") * F.col("score")).alias("inflow"),
-                F.max(F.when(F.col("self"), F.col("score"))).alias("old"),
+    # Rounds shuffle one row per transition; size the partitions from the
+    # transition count (the session setting may be far too high or low).
+    parts = partitions_for(raw.count(), ROWS_PER_ROUND_PARTITION, upper=max(configured, 1))
+    trans = raw.repartition(parts, "node").persist(StorageLevel.MEMORY_AND_DISK)
+    trans.count()
+    raw.unpersist()
+    with shuffle_partitions(spark, parts):
+        it = _Iteration(spark)
+        state = it.keep(node_set.repartition(parts, "node"))
+        n = state.count()
+        if n == 0:
+            trans.unpersist()
+            return state.select("node", F.lit(None).cast("double").alias("score"))
+        state = state.select("node", F.lit(1.0 / n).alias("score"), F.lit(None).cast("double").alias("old"))
+        teleport = (1.0 - damping) / n
+        for r in range(1, max_rounds + 1):
+            state = (
+                trans.join(state.select("node", "score"), "node")
+                .groupBy(F.col("dst").alias("node"))
+                .agg(
+                    F.sum(F.col("p") * F.col("score")).alias("inflow"),
+                    F.max(F.when(F.col("self"), F.col("score"))).alias("old"),
+                )
+                .select("node", (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("score"), "old")
             )
-            .select("node", (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("score"), "old")
-        )
-        if r % check_every == 0:
-            state = it.keep(state)
-            delta = state.agg(F.sum(F.abs(F.col("score") - F.col("old")))).collect()[0][0]
-            if delta < tol * (1.0 - damping):
-                break
-    state = it.keep(state)
-    total = state.agg(F.sum("score")).collect()[0][0]
-    trans.unpersist()
-    return state.select("node", (F.col("score") / F.lit(total)).alias("score"))
+            if r % check_every == 0:
+                state = it.keep(state)
+                delta = state.agg(F.sum(F.abs(F.col("score") - F.col("old")))).collect()[0][0]
+                if delta < tol * (1.0 - damping):
+                    break
+        state = it.keep(state)
+        total = state.agg(F.sum("score")).collect()[0][0]
+        trans.unpersist()
+        return state.select("node", (F.col("score") / F.lit(total)).alias("score"))

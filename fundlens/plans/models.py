@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.money import whole_units
 from fundlens.operators import flatten
+from fundlens.operators.sizing import persisted_and_sized
 from fundlens.operators.investors import investor_model
 from fundlens.plans.network import coinvestment_weights, round_investor_sets
 from fundlens.sources.documents import current_company_docs, current_finorg_docs, current_person_docs
@@ -89,7 +89,7 @@ class ForecastResult:
 def train_raise_forecast(features: DataFrame, last_year: int) -> ForecastResult:
     """Train on label years before ``last_year``; hold out label year
     ``last_year`` (features of ``last_year - 1``); predict ``last_year + 1``."""
-    features = features.persist(StorageLevel.MEMORY_AND_DISK)
+    features, _ = persisted_and_sized(features)
     labelled = features.where(F.col("label").isNotNull())
     train = labelled.where(F.col("year") < last_year - 1)
     test = labelled.where(F.col("year") == last_year - 1)
@@ -175,8 +175,8 @@ def investor_features(
 
 def cluster_investors(features: DataFrame, k: int = 6, seed: int = 7) -> tuple[PipelineModel, DataFrame]:
     """Fit standardization and k-means; the features are computed once and
-    kept for the several passes the fit makes."""
-    features = features.persist(StorageLevel.MEMORY_AND_DISK)
+    kept, in partitions sized to their row count, for the fit's passes."""
+    features, _ = persisted_and_sized(features)
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="raw"),
