@@ -20,7 +20,7 @@ from fundlens.operators.sizing import partitions_for, shuffle_partitions
 from fundlens.session import ensure_checkpoint_dir
 
 # Transition rows per partition in PageRank rounds.
-ROWS_PER_ROUND_PARTITION = 500_000
+ROWS_PER_ROUND_PARTITION = 50_000
 
 class _Iteration:
     """Round state of an iterative algorithm.
