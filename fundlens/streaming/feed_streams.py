@@ -67,30 +67,35 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(r[0]) for r in rows)
 
 
-def upsert_sink(path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
+def upsert_sink(
+    path: str, keys: list[str], partition_by: list[str] | None = None
+) -> Callable[[DataFrame, int], None]:
     """foreachBatch function: replace the rows of ``keys`` found in the batch
     (full new values from an update-mode aggregation) and write the next
-    version of the table at ``path``."""
+    version of the table at ``path`` (optionally partitioned, e.g. by kind)."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         earlier = [v for v in _versions(spark, path) if v <= batch_id]
         if earlier:
-            stored = read_back(spark, f"{path}/version={earlier[-1]}", batch.schema)
+            stored = read_back(spark, f"{path}/version={earlier[-1]}").select(*batch.columns)
             merged = stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
         else:
             merged = batch
-        merged.write.mode("overwrite").parquet(f"{path}/version={batch_id + 1}")
+        writer = merged.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{path}/version={batch_id + 1}")
 
     return merge
 
 
-def current_table(spark: SparkSession, path: str) -> DataFrame:
-    """The latest committed version of a streamed table."""
+def current_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The latest committed version of a streamed table, in ``columns`` order."""
     versions = _versions(spark, path)
     if not versions:
         raise RuntimeError(f"no committed version under {path}")
-    return spark.read.parquet(f"{path}/version={versions[-1]}")
+    return spark.read.parquet(f"{path}/version={versions[-1]}").select(*columns)
 
 
 def run_available(
@@ -144,8 +149,8 @@ def run_current_documents(
 ) -> DataFrame:
     ckpt, table = _state_paths(spark, "current_documents", state_tag)
     updates = current_document_updates(feed_stream(spark, feed_path, max_files_per_trigger))
-    run_available(updates, ckpt, upsert_sink(table, ["kind", "permalink"]))
-    return current_table(spark, table)
+    run_available(updates, ckpt, upsert_sink(table, ["kind", "permalink"], partition_by=["kind"]))
+    return current_table(spark, table, updates.columns)
 
 
 def stream_current_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +177,7 @@ def run_hourly_counts(
     ckpt, table = _state_paths(spark, "hourly_fetch_counts", state_tag)
     updates = hourly_counts(feed_stream(spark, feed_path, max_files_per_trigger))
     run_available(updates, ckpt, upsert_sink(table, ["window_start", "kind"]))
-    return current_table(spark, table)
+    return current_table(spark, table, updates.columns)
 
 
 def feed_hourly_fetch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +224,7 @@ def run_round_totals(
     ckpt, table = _state_paths(spark, "company_round_totals", state_tag)
     updates = round_total_updates(feed_stream(spark, feed_path, max_files_per_trigger))
     run_available(updates, ckpt, upsert_sink(table, ["permalink"]))
-    return current_table(spark, table)
+    return current_table(spark, table, updates.columns)
 
 
 def stream_company_round_totals(spark: SparkSession, data_dir: str) -> DataFrame:
