@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType
 from fundlens.functions.money import whole_units
 from fundlens.operators import flatten
 from fundlens.schemas import COMPANY, DEGREE, FINANCIAL_ORG, PERSON
+from fundlens.session import ensure_checkpoint_dir
 
 PROFILE_FIELDS = [
     "first_name",
@@ -161,5 +162,10 @@ def investor_model(
     """Discover investors in the company rounds and route each key to the
     current document of its type."""
     investors = flatten.discover_investors(flatten.company_funding(current_company))
+    # The key table is small (two columns, one row per investor) and is read
+    # once per document kind; checkpointing it runs discovery once and cuts
+    # its lineage.
+    ensure_checkpoint_dir(current_company.sparkSession)
+    investors = investors.checkpoint(eager=True)
     docs = investor_documents(current_person, current_company, current_finorg)
     return InvestorModel(investors, route_investors(investors, docs))
