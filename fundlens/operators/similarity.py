@@ -1,14 +1,12 @@
 """Set similarity at scale: MinHash signatures, LSH banding for candidate
 pairs, and exact Jaccard verification of the candidates.
 
-Two shapes of input are supported:
-
-* member rows ``(id, member)`` — a set may be arbitrarily large (an investor
-  named in a large share of all rounds), so it is never gathered into one
-  row: its signature is a per-seed ``min`` aggregation (partial aggregation
-  before the shuffle) and the exact intersection is counted with joins;
-* sets held in one row as an array (the word shingles of one description),
-  where the signature is computed in place with higher-order functions.
+Sets are given as member rows ``(id, member)``: an investor's backed
+companies, or the word shingles of a text.  A set may be arbitrarily large
+(an investor named in a large share of all rounds), so it is never gathered
+into one row: its signature is a per-seed ``min`` aggregation (code-generated
+and partially aggregated before the shuffle), and the exact intersection of
+a candidate pair is counted with joins.
 
 Candidate pairs come from equal LSH bands: with ``rows`` minhashes per band
 and ``bands`` bands, a pair of similarity J becomes a candidate with
@@ -35,13 +33,6 @@ def signatures_from_members(members: DataFrame, id_col: str, member_col: str, nu
     return sig.select(id_col, F.array(*[F.col(f"h{i}") for i in range(num_hashes)]).alias("sig"))
 
 
-def signature_of_array(values: Column, num_hashes: int) -> Column:
-    """MinHash signature of a non-empty array column, computed in the row."""
-    return F.array(
-        *[F.array_min(F.transform(values, lambda v, s=i: _seeded_hash(v, s))) for i in range(num_hashes)]
-    )
-
-
 def lsh_candidates(signatures: DataFrame, id_col: str, bands: int, rows: int) -> DataFrame:
     """Distinct candidate pairs (a, b), a < b, that agree on all ``rows``
     minhashes of at least one band."""
@@ -83,7 +74,3 @@ def exact_jaccard_members(candidates: DataFrame, members: DataFrame, id_col: str
         "a", "b", (inter_n / (F.col("na") + F.col("nb") - inter_n)).cast("double").alias("jaccard")
     )
 
-
-def jaccard_of_arrays(x: Column, y: Column) -> Column:
-    """Exact Jaccard of two arrays treated as sets."""
-    return (F.size(F.array_intersect(x, y)) / F.size(F.array_union(x, y))).cast("double")
