@@ -113,8 +113,10 @@ def bipartite_hops(
         reach_left = it.keep(reach_left)
         if reach_left.limit(1).count() == 0:
             break
-        visited_right = reach_right if visited_right is None else it.keep(visited_right.unionByName(reach_right))
-        visited_left = it.keep(visited_left.unionByName(reach_left))
+        # Visited sets are unions of checkpointed frontiers: one more scan
+        # per round in the plan, no extra materialization.
+        visited_right = reach_right if visited_right is None else visited_right.unionByName(reach_right)
+        visited_left = visited_left.unionByName(reach_left)
         frontier = reach_left
     return visited_left
 
