@@ -40,7 +40,7 @@ def top_companies_by_stated_total(company_data: DataFrame, k: int = 10) -> DataF
     """Top ``k`` companies by the dollar total written in their profile."""
     scored = company_data.withColumn("amount", parse_money_text(F.col("total_money_raised")))
     ranked = metrics.top_k(scored, [F.col("amount").desc_nulls_last(), F.col("permalink").asc()], k)
-    return ranked.select(
+    return ranked.orderBy("rank").select(
         "rank",
         "permalink",
         "amount",
@@ -78,7 +78,7 @@ def company_growth(
         format_money(F.col("funding_base")).alias("funding_base"),
         format_money(F.col("funding_target")).alias("funding_target"),
         format_money(F.col("funding_change")).alias("funding_change"),
-    )
+    ).orderBy("rank")
 
 
 def stated_totals(company_data: DataFrame) -> DataFrame:

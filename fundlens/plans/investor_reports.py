@@ -47,7 +47,7 @@ def top_investor_rows(profiles_with_total: DataFrame, k: int = 10) -> DataFrame:
         "total",
     )
     order = [F.col("total").desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in TOP_INVESTOR_COLUMNS]
-    return metrics.top_k(rows, order, k).select("rank", *TOP_INVESTOR_COLUMNS)
+    return metrics.top_k(rows, order, k).select("rank", *TOP_INVESTOR_COLUMNS).orderBy("rank")
 
 
 def investor_change(portfolios: DataFrame, base: int = 2011, target: int = 2012) -> DataFrame:
@@ -74,7 +74,7 @@ def investor_growth(
         format_money(F.col("funding_base")).alias("funding_base"),
         format_money(F.col("funding_target")).alias("funding_target"),
         format_money(F.col("funding_change")).alias("funding_change"),
-    ).distinct()
+    ).distinct().orderBy("rank", "investor_name", "description", "homepage_url")
 
 
 def _cutoff_sum(investments: Column, cutoff: int) -> Column:
@@ -131,6 +131,7 @@ def investor_growth_one_pass(model: InvestorModel, base: int = 2011, target: int
             format_money(F.col("funding_change")).alias("funding_change"),
         )
         .distinct()
+        .orderBy("rank", "investor_name", "description", "homepage_url")
     )
 
 

@@ -180,7 +180,9 @@ def top_companies_per_round_year(spark: SparkSession, data_dir: str, k: int = 10
     ranked = metrics.top_k_per_group(
         yearly, ["funded_year"], [F.col("amount").desc(), F.col("permalink").asc()], k
     )
-    return ranked.select("funded_year", "rank", "permalink", F.col("amount").alias("raised"))
+    return ranked.select("funded_year", "rank", "permalink", F.col("amount").alias("raised")).orderBy(
+        "funded_year", "rank"
+    )
 
 
 def collapsed_duplicate_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,7 +305,7 @@ def top_investors_per_year(spark: SparkSession, data_dir: str, k: int = 10) -> D
     ranked = metrics.top_k_per_group(
         per, ["funded_year"], [F.col("amount").desc_nulls_last(), F.col("investor").asc()], k
     )
-    return ranked.select("funded_year", "rank", "investor", "amount", "rounds")
+    return ranked.select("funded_year", "rank", "investor", "amount", "rounds").orderBy("funded_year", "rank")
 
 
 def institution_funding(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,7 @@ def staged_company_growth(
             format_money(F.col("funding_change")).alias("funding_change"),
         )
         .distinct()
+        .orderBy("rank", "company_name", "description", "homepage_url", "number_of_employees")
     )
 
 
