@@ -71,3 +71,27 @@ def test_ingested_feed_by_kind(spark, odd):
     ok_company = outcomes.where((F.col("outcome") == "ok") & (F.col("kind") == "company")).count()
     assert docs.count() == ok_company
     assert docs.where(F.col("permalink").isNull() | (F.col("permalink") == "")).count() == 0
+
+
+def test_body_outcomes(spark):
+    from fundlens.operators.feed import body_outcome, parsed_body
+
+    # Made-up response bodies covering each outcome.
+    rows = [
+        (1, 200, '{"permalink": "a", "x": 1.5e6}', "ok"),
+        (2, 200, '  {"permalink": "caf\\u00e9"}\n', "ok"),
+        (3, 200, '{"permalink": "a"} {"permalink": "b"}', "malformed"),
+        (4, 200, '{"permalink": "a"', "malformed"),
+        (5, 200, None, "malformed"),
+        (6, 200, '["permalink"]', "malformed"),
+        (7, 200, '{"permalink": 5}', "missing_key"),
+        (8, 200, '{"permalink": ""}', "missing_key"),
+        (9, 200, '{"permalink": null}', "missing_key"),
+        (10, 200, '{"name": "x"}', "missing_key"),
+        (11, 404, '{"error": "Not Found"}', "http_error"),
+        (12, 503, None, "http_error"),
+    ]
+    df = spark.createDataFrame(rows, "id int, http_status int, body string, expected string")
+    got = df.select("id", body_outcome(F.col("http_status"), F.col("body"), parsed_body(F.col("body"))).alias("o"),
+                    "expected").collect()
+    assert [(r.id, r.o) for r in got] == [(r.id, r.expected) for r in got]
