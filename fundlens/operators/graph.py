@@ -127,7 +127,7 @@ def weighted_pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_rounds: int = 500,
-    check_every: int = 8,
+    check_every: int = 6,
 ) -> DataFrame:
     """PageRank on a weighted directed edge list (src, dst, weight); the
     mass of nodes without out-edges is spread evenly.  ``nodes``: (node).
@@ -191,7 +191,7 @@ def weighted_pagerank(
             if r % check_every == 0:
                 state = it.keep(state)
                 delta = state.agg(F.sum(F.abs(F.col("score") - F.col("old")))).collect()[0][0]
-                if delta < tol * (1.0 - damping):
+                if delta < tol:
                     break
         state = it.keep(state)
         total = state.agg(F.sum("score")).collect()[0][0]
