@@ -1,6 +1,7 @@
 """Column-level helpers.  Every function maps Columns to a Column built from
 native Spark expressions (no Python UDFs)."""
 
+from fundlens.functions.arrays import array_length0
 from fundlens.functions.money import (
     format_money,
     has_billion_suffix,
@@ -21,6 +22,7 @@ from fundlens.functions.json_cells import (
 )
 
 __all__ = [
+    "array_length0",
     "format_money",
     "has_billion_suffix",
     "parse_currency_total",

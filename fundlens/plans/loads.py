@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens import schemas
+from fundlens.functions.arrays import array_length0
 from fundlens.operators import flatten, metrics
 from fundlens.operators.investors import investor_model
 from fundlens.sources.documents import (
@@ -69,18 +70,13 @@ def build_funding_by_year(spark: SparkSession, data_dir: str, root: str | None =
     return write_table(by_year, "funding_by_year", root, schemas.FUNDING_BY_YEAR)
 
 
-def array_length(arr) -> F.Column:
-    """Length of an array column, 0 when NULL."""
-    return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
-
-
 def select_seed_documents(spark: SparkSession, data_dir: str, list_name: str | None = None) -> DataFrame:
     """Current company documents named by a seed list (trimmed, exact case);
     seed keys without a document drop out."""
     keys = seed_keys(read_table(spark, data_dir, "seed_lists"), list_name)
     docs = read_table(spark, data_dir, "company_docs").join(keys, "permalink", "left_semi")
     return current_documents(docs).select(
-        "permalink", "fetched_at", array_length(F.col("funding_rounds")).alias("round_count")
+        "permalink", "fetched_at", array_length0(F.col("funding_rounds")).alias("round_count")
     )
 
 

@@ -14,16 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fundlens.functions.arrays import array_length0
 from fundlens.functions.money import whole_units
 from fundlens.operators import flatten, metrics
 from fundlens.sources.documents import current_company_docs, current_person_docs
 
 
-def array_length0(arr: Column) -> Column:
-    """Array length with NULL read as 0."""
-    return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
-
-
 def entry_key(inv: Column) -> Column:
     """The non-NULL key of an investment entry: person, company, financial org."""
     return F.coalesce(
