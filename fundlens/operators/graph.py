@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.operators.metrics import salted_join
 from fundlens.operators.sizing import partitions_for, shuffle_partitions
 from fundlens.session import ensure_checkpoint_dir
 
@@ -64,7 +65,11 @@ def bipartite_components(left_nodes: DataFrame, edges: DataFrame, max_rounds: in
     labels = it.keep(left_nodes.select("left", F.col("left").alias("label")))
     for _ in range(max_rounds):
         right = edges.join(labels, "left").groupBy("right").agg(F.min("label").alias("rlabel"))
-        pulled = edges.join(right, "right").groupBy("left").agg(F.min("rlabel").alias("pulled"))
+        # A right node (an investor) can hold a large share of all edges:
+        # its edges are spread over several tasks by a salted join.
+        pulled = salted_join(edges, right, "right", spread="left").groupBy("left").agg(
+            F.min("rlabel").alias("pulled")
+        )
         nxt = labels.join(pulled, "left", "left").select(
             "left",
             F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label"))).alias("label"),
@@ -104,7 +109,7 @@ def bipartite_hops(
             reach_right = reach_right.join(visited_right.select("right"), "right", "left_anti")
         reach_right = it.keep(reach_right)
         reach_left = (
-            edges.join(reach_right, "right")
+            salted_join(edges, reach_right, "right", spread="left")
             .groupBy("left")
             .agg(F.min("via").alias("via"))
             .join(visited_left.select("left"), "left", "left_anti")

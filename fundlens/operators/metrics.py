@@ -104,3 +104,26 @@ def join_top_ranked(profiles: DataFrame, ranked: DataFrame, key: str = "permalin
     """Attach profile rows to the (at most k) ranked keys.  The ranked side
     has a proven size bound of k rows, so it is broadcast."""
     return F.broadcast(ranked).join(profiles, key, "inner")
+
+
+# Number of salt values a hot key is spread over in ``salted_join``.
+SALTS = 32
+
+
+def salted_join(
+    big: DataFrame, per_key: DataFrame, key: str | list[str], spread: str, how: str = "inner", salts: int = SALTS
+) -> DataFrame:
+    """Join a large table whose ``key`` may be very unevenly spread (one key
+    can hold a large share of all rows) with a table of at most one row per
+    key.
+
+    Rows of ``big`` get a salt from a hash of their ``spread`` column, and
+    each ``per_key`` row is repeated once per salt, so the rows of a hot key
+    are split over ``salts`` tasks instead of one.  The salt is a hash, not
+    a random number, so a recomputed task sees the same split.  Works
+    whether or not adaptive execution is on.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(spread)), F.lit(salts)))
+    salted_small = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))))
+    return salted_big.join(salted_small, [*keys, "_salt"], how).drop("_salt")

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.operators.metrics import salted_join
+
 
 def _seeded_hash(value: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), value)
@@ -60,8 +62,11 @@ def exact_jaccard_members(candidates: DataFrame, members: DataFrame, id_col: str
     by joining each candidate with the members of ``a`` and keeping those
     that are also members of ``b``."""
     m = members.select(F.col(id_col).alias("id"), F.col(member_col).alias("m")).distinct()
+    # Members of one id can be a large share of all rows (a very active
+    # investor): spread them with a salted join against the candidate pairs
+    # (each a-key has few candidates, repeated once per salt).
     inter = (
-        candidates.join(m.withColumnRenamed("id", "a"), "a")
+        salted_join(m.withColumnRenamed("id", "a"), candidates, "a", spread="m")
         .join(m.withColumnRenamed("id", "b"), ["b", "m"], "left_semi")
         .groupBy("a", "b")
         .agg(F.count(F.lit(1)).alias("inter"))

@@ -63,3 +63,18 @@ def test_lookups(spark, sf001):
     for code, docs in routed.items():
         wanted = investors.where(F.col("investor_type") == code).select(F.col("investor").alias("permalink"))
         assert docs.select("permalink").subtract(wanted).count() == 0
+
+
+def test_salted_join_equals_plain_join(spark):
+    from fundlens.operators.metrics import salted_join
+
+    # Made-up edges where one key holds most rows, plus a key with no match.
+    big = spark.createDataFrame(
+        [("hot", f"c{i}") for i in range(500)] + [("cold", "c1"), ("lonely", "c2")], "k string, other string"
+    )
+    small = spark.createDataFrame([("hot", 1), ("cold", 2)], "k string, v int")
+    for how in ("inner", "left"):
+        plain = sorted(tuple(r) for r in big.join(small, "k", how).collect())
+        salted = sorted(tuple(r) for r in salted_join(big, small, "k", spread="other", how=how).select(
+            "k", "other", "v").collect())
+        assert plain == salted
