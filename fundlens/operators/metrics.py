@@ -111,7 +111,13 @@ SALTS = 32
 
 
 def salted_join(
-    big: DataFrame, per_key: DataFrame, key: str | list[str], spread: str, how: str = "inner", salts: int = SALTS
+    big: DataFrame,
+    per_key: DataFrame,
+    key: str | list[str],
+    spread: str,
+    how: str = "inner",
+    salts: int = SALTS,
+    force: bool = False,
 ) -> DataFrame:
     """Join a large table whose ``key`` may be very unevenly spread (one key
     can hold a large share of all rows) with a table of at most one row per
@@ -122,8 +128,18 @@ def salted_join(
     are split over ``salts`` tasks instead of one.  The salt is a hash, not
     a random number, so a recomputed task sees the same split.  Works
     whether or not adaptive execution is on.
+
+    When adaptive execution with skew-join handling is enabled, Spark splits
+    an oversized join partition itself at run time (and broadcasts a small
+    side by its measured size), so the plain join is used and the per-key
+    side is not replicated; ``force`` salts regardless.
     """
     keys = [key] if isinstance(key, str) else list(key)
+    conf = big.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+    skew_split = conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true"
+    if adaptive and skew_split and not force:
+        return big.join(per_key, keys, how)
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(spread)), F.lit(salts)))
     salted_small = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))))
     return salted_big.join(salted_small, [*keys, "_salt"], how).drop("_salt")

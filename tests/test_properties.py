@@ -61,3 +61,23 @@ def test_extra_coinvestor_leaves_company_growth_unchanged(spark, sf001):
         ),
     )
     assert _growth(docs) == _growth(more)
+
+
+def test_graph_jobs_without_adaptive_execution(spark, sf001):
+    """With adaptive execution off the hot-key joins are salted; results stay
+    the same."""
+    from fundlens.plans import network
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    with_aqe = rows(network.investment_graph_components(spark, sf001))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        without = rows(network.investment_graph_components(spark, sf001))
+        cohorts_ok, msg = compare(network.investor_entry_cohorts(spark, sf001), sf001,
+                                  reference_sql("investor_cohorts"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert with_aqe == without
+    assert cohorts_ok, msg

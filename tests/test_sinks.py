@@ -75,6 +75,6 @@ def test_salted_join_equals_plain_join(spark):
     small = spark.createDataFrame([("hot", 1), ("cold", 2)], "k string, v int")
     for how in ("inner", "left"):
         plain = sorted(tuple(r) for r in big.join(small, "k", how).collect())
-        salted = sorted(tuple(r) for r in salted_join(big, small, "k", spread="other", how=how).select(
-            "k", "other", "v").collect())
-        assert plain == salted
+        for force in (True, False):
+            salted = salted_join(big, small, "k", spread="other", how=how, force=force)
+            assert plain == sorted(tuple(r) for r in salted.select("k", "other", "v").collect())
