@@ -9,6 +9,7 @@ from fundlens.plans import (
     loads,
     market,
     network,
+    pipeline,
     quality,
     staged,
 )
@@ -80,4 +81,5 @@ WITH_SQL = {
     "flag_rows": (building_blocks.flag_rows, "flagged_company_table"),
     "anchor_investors": (network.anchor_investors, "anchor_investors"),
     "investor_entry_cohorts": (network.investor_entry_cohorts, "investor_cohorts"),
+    "seed_to_reports_run": (pipeline.seed_to_reports_run, "seed_run_report_lines"),
 }
