@@ -82,4 +82,5 @@ WITH_SQL = {
     "anchor_investors": (network.anchor_investors, "anchor_investors"),
     "investor_entry_cohorts": (network.investor_entry_cohorts, "investor_cohorts"),
     "seed_to_reports_run": (pipeline.seed_to_reports_run, "seed_run_report_lines"),
+    "export_staged_funding_cells": (staged.export_staged_funding_cells, "staged_funding_cells"),
 }
