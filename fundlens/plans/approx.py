@@ -104,8 +104,24 @@ def profile_description_near_duplicates(
     # rows, partially aggregated within each task.
     sigs = similarity.signatures_from_members(members, "entity", "shingle", TEXT_BANDS * TEXT_ROWS)
     cands = similarity.lsh_candidates(sigs, "entity", TEXT_BANDS, TEXT_ROWS)
+    # Candidates whose whole word sequences are identical (same 64-bit
+    # fingerprint and length) have Jaccard 1 and skip the shingle join,
+    # which keeps groups of exact copies cheap; the rest are scored exactly.
+    prints = words.where(F.size("words") > 0).select(
+        "entity", F.xxhash64("words").alias("fp"), F.size("words").alias("len")
+    )
+    pa = prints.select(F.col("entity").alias("a"), F.col("fp").alias("fa"), F.col("len").alias("la"))
+    pb = prints.select(F.col("entity").alias("b"), F.col("fp").alias("fb"), F.col("len").alias("lb"))
+    tagged = cands.join(pa, "a").join(pb, "b").withColumn(
+        "same", (F.col("fa") == F.col("fb")) & (F.col("la") == F.col("lb"))
+    )
+    copies = tagged.where("same").select("a", "b", F.lit(1.0).alias("jaccard"))
     sizes = members.distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n"))
-    scored = similarity.exact_jaccard_members(cands, members, "entity", "shingle", sizes)
-    return scored.where(F.col("jaccard") >= threshold).select(
-        F.col("a").alias("entity_a"), F.col("b").alias("entity_b"), "jaccard"
+    scored = similarity.exact_jaccard_members(
+        tagged.where(~F.col("same")).select("a", "b"), members, "entity", "shingle", sizes
+    )
+    return (
+        copies.unionByName(scored)
+        .where(F.col("jaccard") >= threshold)
+        .select(F.col("a").alias("entity_a"), F.col("b").alias("entity_b"), "jaccard")
     )

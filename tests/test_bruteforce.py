@@ -224,7 +224,8 @@ def test_description_near_duplicates_made_up(spark, tmp_path):
     # Made-up descriptions: a, b are near copies; c shares a few words.
     text = ("Builds solar inverters and battery storage for homes and small offices across the northern "
             "region with a network of certified installers and long warranties on every unit sold")
-    rows = [("a", text), ("b", text + " today"), ("c", "Builds solar inverters for cars"), ("d", None), ("e", "")]
+    rows = [("a", text), ("b", text + " today"), ("c", "Builds solar inverters for cars"), ("d", None), ("e", ""),
+            ("f", "Same words, same order: a made-up copy."), ("g", "same words same order a made up copy")]
     docs = [{"permalink": k, "name": k, "homepage_url": None, "blog_url": None, "description": d,
              "number_of_employees": None, "founded_day": None, "founded_year": None, "founded_month": None,
              "total_money_raised": None, "funding_rounds": None, "investments": None, "fetched_at": None}
@@ -233,8 +234,10 @@ def test_description_near_duplicates_made_up(spark, tmp_path):
     folder.mkdir()
     spark.createDataFrame(docs, schemas.COMPANY_DOC).write.parquet(str(folder / "company_docs.parquet"))
     spark.createDataFrame([], schemas.FINORG_DOC).write.parquet(str(folder / "finorg_docs.parquet"))
-    got = [(r.entity_a, r.entity_b) for r in approx.profile_description_near_duplicates(spark, str(folder)).collect()]
-    assert got == [("company/a", "company/b")]
+    got = sorted((r.entity_a, r.entity_b, round(r.jaccard, 6))
+                 for r in approx.profile_description_near_duplicates(spark, str(folder)).collect())
+    shingles_a = len(text.split()) - 2
+    assert got == [("company/a", "company/b", round(shingles_a / (shingles_a + 1), 6)), ("company/f", "company/g", 1.0)]
 
 
 def test_forecast_beats_majority_on_held_out_year(spark, sf01):
