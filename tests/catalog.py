@@ -83,4 +83,6 @@ WITH_SQL = {
     "investor_entry_cohorts": (network.investor_entry_cohorts, "investor_cohorts"),
     "seed_to_reports_run": (pipeline.seed_to_reports_run, "seed_run_report_lines"),
     "export_staged_funding_cells": (staged.export_staged_funding_cells, "staged_funding_cells"),
+    "hops_from_seed_companies": (network.hops_from_seed_companies, "seed_hops"),
+    "investment_graph_components": (network.investment_graph_components, "company_components"),
 }
