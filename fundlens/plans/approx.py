@@ -57,7 +57,10 @@ def approx_heavy_investors(spark: SparkSession, data_dir: str, share: float = 0.
     e = flatten.investment_edges(current_company_docs(spark, data_dir)).where(F.col("investor").isNotNull())
     counts = e.groupBy("investor").agg(F.count(F.lit(1)).alias("mentions"))
     total = counts.agg(F.sum("mentions")).collect()[0][0] or 0
-    return counts.where(F.col("mentions") >= F.lit(share * total)).select(
+    # share * N in exact decimal arithmetic (a float product can land just
+    # above a whole threshold and drop an investor sitting exactly on it).
+    threshold = F.lit(str(share)).cast("decimal(12,10)") * F.lit(total).cast("decimal(20,0)")
+    return counts.where(F.col("mentions") >= threshold).select(
         "investor", "mentions", (F.col("mentions") / F.lit(max(total, 1))).cast("double").alias("share_of_all")
     )
 

@@ -2,6 +2,7 @@
 result, for the comparison tests."""
 
 from fundlens.plans import (
+    approx,
     building_blocks,
     company_reports,
     feed_jobs,
@@ -85,4 +86,5 @@ WITH_SQL = {
     "export_staged_funding_cells": (staged.export_staged_funding_cells, "staged_funding_cells"),
     "hops_from_seed_companies": (network.hops_from_seed_companies, "seed_hops"),
     "investment_graph_components": (network.investment_graph_components, "company_components"),
+    "approx_heavy_investors": (approx.approx_heavy_investors, "heavy_investors"),
 }
