@@ -87,4 +87,6 @@ WITH_SQL = {
     "hops_from_seed_companies": (network.hops_from_seed_companies, "seed_hops"),
     "investment_graph_components": (network.investment_graph_components, "company_components"),
     "approx_heavy_investors": (approx.approx_heavy_investors, "heavy_investors"),
+    "approx_round_amount_quantiles": (approx.approx_round_amount_quantiles, "round_amount_quantiles"),
+    "similar_investor_portfolios": (network.similar_investor_portfolios, "similar_portfolios"),
 }
