@@ -1,8 +1,9 @@
 """Approximate market statistics and near-duplicate profile descriptions.
 
-Distinct counts use HyperLogLog++ and quantiles the Greenwald-Khanna sketch,
-both built into Spark as mergeable partial aggregates: each task sketches
-its rows and only the sketches are shuffled.
+Distinct counts use HyperLogLog sketches (Apache DataSketches, built into
+Spark as ``hll_sketch_agg``) and quantiles the Greenwald-Khanna sketch; both
+are mergeable partial aggregates: each task sketches its rows and only the
+sketches are shuffled.
 """
 
 from __future__ import annotations
@@ -14,9 +15,12 @@ from fundlens.functions.money import whole_units
 from fundlens.operators import flatten, similarity
 from fundlens.sources.documents import current_company_docs, current_finorg_docs
 
-# Relative standard deviation of the distinct-count sketch (HLL++ with
-# 2^14 registers); small counts are counted almost exactly.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch's register count (2^14: about 0.8 % standard
+# error).  Below a few thousand distinct values the sketch keeps a list of
+# 26-bit hashed coupons, so small counts come out exact; Spark's HLL++ at a
+# similar size estimates even small counts from registers and can be off by
+# one when two values share a register.
+DISTINCT_LG_K = 14
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -27,7 +31,7 @@ def approx_distinct_investors_per_year(spark: SparkSession, data_dir: str) -> Da
     return (
         e.where(F.col("funded_year").isNotNull() & F.col("investor").isNotNull())
         .groupBy("funded_year")
-        .agg(F.approx_count_distinct("investor", DISTINCT_RSD).alias("investors"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("investor", DISTINCT_LG_K)).alias("investors"))
     )
 
 

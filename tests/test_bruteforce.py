@@ -264,3 +264,21 @@ def test_investor_clusters(spark, sf001):
     assert {r.cluster for r in rows} <= set(range(4))
     score = ClusteringEvaluator(featuresCol="features", predictionCol="cluster").evaluate(assigned)
     assert score > 0.0
+
+
+def test_distinct_sketch_exact_when_small(spark):
+    # Made-up investor keys in groups of 1..150 distinct values, plus larger groups.
+    sizes = list(range(1, 151)) + [1000, 5000]
+    rows = [(g, f"investor-{g}-{i}") for g, n in enumerate(sizes) for i in range(n)]
+    df = spark.createDataFrame(rows, "g int, investor string")
+    est = {
+        r.g: r.e
+        for r in df.groupBy("g")
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("investor", approx.DISTINCT_LG_K)).alias("e"))
+        .collect()
+    }
+    for g, n in enumerate(sizes):
+        if n < 100:
+            assert est[g] == n
+        else:
+            assert abs(est[g] - n) <= 0.05 * n
