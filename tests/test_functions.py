@@ -110,3 +110,24 @@ def test_wrap_then_unwrap_returns_value(spark, texts):
     assert back == values
     wrapped = [r[0] for r in df.select(wrap_string(F.col("x"))).collect()]
     assert all(ord(ch) < 128 for w in wrapped for ch in w)
+
+
+def test_legacy_text_rules(spark):
+    from fundlens.functions.legacy_text import (
+        cast_unsigned,
+        coerce_numeric_text,
+        left_right,
+        sentinel_to_empty,
+        sentinel_to_null,
+        strip_tokens,
+    )
+
+    assert one_col(spark, ['["Alpha"]', None], "string", lambda c: strip_tokens(c, ['["', '"]'])) == ["Alpha", None]
+    df = spark.createDataFrame([("[2012]",)], "x string")
+    first, last = left_right(F.col("x"), 1)
+    assert tuple(df.select(first, last).first()) == ("[", "]")
+    assert one_col(spark, ["[null]", "x", None], "string", lambda c: sentinel_to_empty(c, "[null]")) == ["", "x", None]
+    assert one_col(spark, ["false", "x", None], "string", lambda c: sentinel_to_null(c, "false")) == [None, "x", None]
+    assert one_col(spark, ["1500000.0", "12abc", "abc", " 7", None], "string", cast_unsigned) == [1500000, 12, 0, 7, None]
+    got = one_col(spark, ["2012", " 1.5 ", "junk", None], "string", lambda c: coerce_numeric_text(c, "double"))
+    assert got == [2012.0, 1.5, 0.0, None]
