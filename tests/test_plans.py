@@ -41,3 +41,31 @@ def test_scan_prunes_columns(spark, sf001):
     text = df._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
     assert "funding_rounds" not in scan and "description" not in scan
+
+
+def test_current_documents_thinned_before_shuffle(spark, sf001):
+    text = plan_text(company_reports.report_flagged_companies(spark, sf001))
+    assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_investor_growth_limits_ranks_per_partition(spark, sf001):
+    from fundlens.plans import investor_reports
+
+    df = investor_reports.report_investor_growth(spark, sf001)
+    df.collect()
+    text = plan_text(df)
+    assert "dense_rank" in text and "WindowGroupLimit" in text
+
+
+def test_investor_aggregates_are_partial_before_shuffle(spark, sf001):
+    df = market.investor_reach(spark, sf001)
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in text or "partial_min" in text
+
+
+def test_pairs_are_keyed_by_round(spark, sf001):
+    df = market.coinvestor_pairs(spark, sf001)
+    df.collect()
+    text = plan_text(df)
+    join_lines = [line for line in text.splitlines() if "Join" in line and "round_index" in line]
+    assert join_lines, "co-investor pairs must join on (company, round)"
