@@ -9,10 +9,13 @@ its result through ``foreachBatch`` into a versioned table: micro-batch
 version from the same inputs, so a restart neither loses nor repeats
 responses.
 
-Late responses are handled by the aggregation state, not by a watermark:
-the latest version of a key is a ``max`` over (fetched_at, response_id), so
-an older response never replaces a newer one however late it arrives, and
-repeated deliveries are removed by response id before they are counted.
+For current documents and round totals, late responses are handled by the
+aggregation state, not by a watermark: the latest version of a key is a
+``max`` over (fetched_at, response_id), so an older response never replaces
+a newer one however late it arrives, and repeated deliveries are removed by
+response id before they are counted.  The hourly monitor only has to count
+responses up to a known lateness, so it uses a watermark and its state stays
+bounded.
 """
 
 from __future__ import annotations
@@ -159,12 +162,21 @@ def stream_current_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_current_documents(spark, landed_feed_path(data_dir), dataset_tag(data_dir))
 
 
-def hourly_counts(stream: DataFrame) -> DataFrame:
-    """Distinct responses and failures per (one-hour window, kind)."""
+# How late (in fetch time) a response may arrive and still be counted by the
+# hourly monitor.  Responses arrive at most three days after later fetches;
+# the margin keeps every one of them while letting old windows and old
+# de-duplication keys leave the state store.
+ALLOWED_LATENESS = "7 days"
+
+
+def hourly_counts(stream: DataFrame, allowed_lateness: str = ALLOWED_LATENESS) -> DataFrame:
+    """Distinct responses and failures per (one-hour window, kind).  The
+    watermark bounds both the de-duplication keys and the open windows."""
     failed = F.col("http_status") != 200
     return (
         stream.select("response_id", "kind", "fetched_at", "http_status")
-        .dropDuplicates(["response_id"])
+        .withWatermark("fetched_at", allowed_lateness)
+        .dropDuplicatesWithinWatermark(["response_id"])
         .groupBy(F.window("fetched_at", "1 hour").alias("w"), "kind")
         .agg(F.count(F.lit(1)).alias("responses"), F.count(F.when(failed, 1)).alias("failures"))
         .select(F.col("w.start").alias("window_start"), "kind", "responses", "failures")
