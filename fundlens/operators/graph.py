@@ -165,7 +165,9 @@ def weighted_pagerank(
             (F.col("weight") / F.col("out_weight")).alias("p"),
             F.lit(False).alias("self"),
         )
-        .unionByName(node_set.select("node", F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("self")))
+        .unionByName(
+            node_set.select("node", F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("self"))
+        )
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     # Rounds shuffle one row per transition; size the partitions from the

@@ -141,5 +141,6 @@ def salted_join(
     if adaptive and skew_split and not force:
         return big.join(per_key, keys, how)
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(spread)), F.lit(salts)))
-    salted_small = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))))
+    salt_values = F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))
+    salted_small = per_key.withColumn("_salt", F.explode(salt_values))
     return salted_big.join(salted_small, [*keys, "_salt"], how).drop("_salt")

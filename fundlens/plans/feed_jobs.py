@@ -86,7 +86,15 @@ def merge_latest(candidates: DataFrame) -> DataFrame:
     )
 
 
-MERGED_COLUMNS = ["permalink", "fetched_at", "source", "name", "number_of_employees", "total_money_raised", "round_count"]
+MERGED_COLUMNS = [
+    "permalink",
+    "fetched_at",
+    "source",
+    "name",
+    "number_of_employees",
+    "total_money_raised",
+    "round_count",
+]
 
 
 def upsert_company_documents(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
