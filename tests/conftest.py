@@ -37,4 +37,7 @@ def sf01() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(data_root(), "odd")
+    """The small copy with nulls, repeated rows and repeated keys; the
+    smallest scale folder (also dirty data) when there is no such copy."""
+    path = os.path.join(data_root(), "odd")
+    return path if os.path.isdir(path) else os.path.join(data_root(), "sf0.001")
