@@ -1,4 +1,9 @@
-"""Readers, document selection, the response-feed parser and table sinks."""
+"""Readers, document selection and table sinks.
+
+``tables``      landed tables read with their declared schemas
+``documents``   current documents, JSON scans, seed and per-type lookups
+``sinks``       overwrite / append / declared tables, versioned merge tables
+"""
 
 from fundlens.sources.tables import read_table
 from fundlens.sources.documents import (
