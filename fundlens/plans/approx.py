@@ -98,37 +98,43 @@ def profile_description_near_duplicates(
 ) -> DataFrame:
     """Pairs of company and financial-organization profiles whose
     descriptions share at least ``threshold`` of their word 3-shingles
-    (exact Jaccard of the shingle sets; whole texts)."""
+    (exact Jaccard of the shingle sets; whole texts).
+
+    Profiles with identical word sequences form a group reported through its
+    representative (smallest entity): one pair (representative, copy) per
+    copy with Jaccard 1, so a text shared by thousands of profiles costs
+    linear, not quadratic, work and output.  Only one representative per
+    distinct text enters the LSH search for near (not identical) copies.
+    """
     companies = current_company_docs(spark, data_dir).select(
         F.concat(F.lit("company/"), "permalink").alias("entity"), "description"
     )
     orgs = current_finorg_docs(spark, data_dir).select(
         F.concat(F.lit("financial-organization/"), "permalink").alias("entity"), "description"
     )
-    words = companies.unionByName(orgs).select("entity", words_of(F.col("description")).alias("words"))
-    members = shingle_rows(words.where(F.size("words") > 0), "entity", "words")
+    words = (
+        companies.unionByName(orgs)
+        .select("entity", words_of(F.col("description")).alias("words"))
+        .where(F.size("words") > 0)
+        .withColumn("fp", F.xxhash64("words"))
+        .withColumn("len", F.size("words"))
+    )
+    # Identical texts: same 64-bit fingerprint and length.
+    groups = words.groupBy("fp", "len").agg(F.min("entity").alias("rep"))
+    tagged = words.join(groups, ["fp", "len"])
+    copies = tagged.where(F.col("entity") != F.col("rep")).select(
+        F.col("rep").alias("a"), F.col("entity").alias("b"), F.lit(1.0).alias("jaccard")
+    )
+    reps = tagged.where(F.col("entity") == F.col("rep")).select("entity", "words")
+    members = shingle_rows(reps, "entity", "words")
     # Signatures: a code-generated min aggregate per seed over the shingle
     # rows, partially aggregated within each task.
     sigs = similarity.signatures_from_members(members, "entity", "shingle", TEXT_BANDS * TEXT_ROWS)
     cands = similarity.lsh_candidates(sigs, "entity", TEXT_BANDS, TEXT_ROWS)
-    # Candidates whose whole word sequences are identical (same 64-bit
-    # fingerprint and length) have Jaccard 1 and skip the shingle join,
-    # which keeps groups of exact copies cheap; the rest are scored exactly.
-    prints = words.where(F.size("words") > 0).select(
-        "entity", F.xxhash64("words").alias("fp"), F.size("words").alias("len")
-    )
-    pa = prints.select(F.col("entity").alias("a"), F.col("fp").alias("fa"), F.col("len").alias("la"))
-    pb = prints.select(F.col("entity").alias("b"), F.col("fp").alias("fb"), F.col("len").alias("lb"))
-    tagged = cands.join(pa, "a").join(pb, "b").withColumn(
-        "same", (F.col("fa") == F.col("fb")) & (F.col("la") == F.col("lb"))
-    )
-    copies = tagged.where("same").select("a", "b", F.lit(1.0).alias("jaccard"))
     sizes = members.distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n"))
-    scored = similarity.exact_jaccard_members(
-        tagged.where(~F.col("same")).select("a", "b"), members, "entity", "shingle", sizes
-    )
+    near = similarity.exact_jaccard_members(cands, members, "entity", "shingle", sizes)
     return (
-        copies.unionByName(scored)
+        copies.unionByName(near)
         .where(F.col("jaccard") >= threshold)
         .select(F.col("a").alias("entity_a"), F.col("b").alias("entity_b"), "jaccard")
     )

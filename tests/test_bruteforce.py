@@ -225,7 +225,8 @@ def test_description_near_duplicates_made_up(spark, tmp_path):
     text = ("Builds solar inverters and battery storage for homes and small offices across the northern "
             "region with a network of certified installers and long warranties on every unit sold")
     rows = [("a", text), ("b", text + " today"), ("c", "Builds solar inverters for cars"), ("d", None), ("e", ""),
-            ("f", "Same words, same order: a made-up copy."), ("g", "same words same order a made up copy")]
+            ("f", "Same words, same order: a made-up copy."), ("g", "same words same order a made up copy"),
+            ("h", "SAME words same order -- a made up copy")]
     docs = [{"permalink": k, "name": k, "homepage_url": None, "blog_url": None, "description": d,
              "number_of_employees": None, "founded_day": None, "founded_year": None, "founded_month": None,
              "total_money_raised": None, "funding_rounds": None, "investments": None, "fetched_at": None}
@@ -237,7 +238,12 @@ def test_description_near_duplicates_made_up(spark, tmp_path):
     got = sorted((r.entity_a, r.entity_b, round(r.jaccard, 6))
                  for r in approx.profile_description_near_duplicates(spark, str(folder)).collect())
     shingles_a = len(text.split()) - 2
-    assert got == [("company/a", "company/b", round(shingles_a / (shingles_a + 1), 6)), ("company/f", "company/g", 1.0)]
+    # Identical texts are reported against their group's representative (f).
+    assert got == [
+        ("company/a", "company/b", round(shingles_a / (shingles_a + 1), 6)),
+        ("company/f", "company/g", 1.0),
+        ("company/f", "company/h", 1.0),
+    ]
 
 
 def test_forecast_beats_majority_on_held_out_year(spark, sf01):
@@ -282,3 +288,38 @@ def test_distinct_sketch_exact_when_small(spark):
             assert est[g] == n
         else:
             assert abs(est[g] - n) <= 0.05 * n
+
+
+def test_description_near_duplicates_on_data(spark, data_dir):
+    import regex
+
+    def words(text):
+        return [w for w in regex.split(r"[^\p{L}\p{N}]+", text.lower()) if w] if text else []
+
+    def shingle_set(ws):
+        return {" ".join(ws[i:i + 3]) for i in range(max(len(ws) - 2, 1))}
+
+    docs = {}
+    for t, prefix in (("company_docs", "company/"), ("finorg_docs", "financial-organization/")):
+        current = current_company_docs(spark, data_dir) if t == "company_docs" else current_finorg_docs(spark, data_dir)
+        for r in current.select("permalink", "description").collect():
+            ws = words(r.description)
+            if ws:
+                docs[prefix + r.permalink] = ws
+    by_text = defaultdict(list)
+    for entity, ws in docs.items():
+        by_text[tuple(ws)].append(entity)
+    expected = set()
+    reps = {}
+    for ws, members in by_text.items():
+        rep = min(members)
+        reps[rep] = shingle_set(list(ws))
+        expected |= {(rep, m) for m in members if m != rep}
+    names = sorted(reps)
+    for i, a in enumerate(names):
+        for b in names[i + 1:]:
+            inter = len(reps[a] & reps[b])
+            if inter and inter / len(reps[a] | reps[b]) >= 0.8:
+                expected.add((a, b))
+    got = {(r.entity_a, r.entity_b) for r in approx.profile_description_near_duplicates(spark, data_dir).collect()}
+    assert got == expected
