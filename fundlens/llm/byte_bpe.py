@@ -45,7 +45,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 STRETCHES = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 HELD_STATES = 300_000
-HELD_STRETCHES = 1_200_000
+HELD_STRETCHES = 900_000
 NO_TOKEN = -1
 
 

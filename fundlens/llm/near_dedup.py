@@ -7,8 +7,10 @@ on a band share a bucket. Every link is confirmed on the full sets.
 
 A bucket's members are first compared with one of them only. Large groups join
 up that way without pairs between all members. What may still be missing are
-links between members of different groups in one bucket; these pairs, and no
-others, are then compared too.
+links between members of different groups in one bucket. Small buckets compare
+these pairs. In crowded ones only those meet that share edits: two variants of
+one text are similar to each other but not to it only if they changed the same
+places alike.
 
 With 25 bands of 5 minima, two documents at the least similarity that counts
 (0.85) share no bucket with a chance below one in a million.
@@ -26,9 +28,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from fundlens.llm.shared import stored
 from fundlens.llm.words import Powers, hash_runs, hash_words, mixed, text_slices
@@ -40,6 +42,9 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 85
 BANDS, BAND_MINIMA = 25, 5
 FIRST_BANDS = 5
+BITMAP_WORDS = 4
+SUMMARY = ("weight", "free", "lost", *(f"bits{k}" for k in range(BITMAP_WORDS)))
+FEW_MEMBERS = 8  # buckets up to this size compare all their members
 # Estimates from the minima this far below the threshold rule a pair out:
 # more than five standard errors.
 SIGNATURE_SLACK = 0.18
@@ -148,13 +153,97 @@ def _with_one_member(members: DataFrame) -> DataFrame:
     )
 
 
-def _between_groups(members: DataFrame) -> DataFrame:
-    """The pairs of one bucket whose ends have different labels."""
-    mixed_buckets = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    rest = stored(members.join(mixed_buckets.select("bucket"), "bucket", "left_semi").select("bucket", "id", "label"))
-    left = rest.select("bucket", F.col("id").alias("a"), F.col("label").alias("label_a"))
-    right = rest.select("bucket", F.col("id").alias("b"), F.col("label").alias("label_b"))
-    return left.join(right, "bucket").where("label_a < label_b").select("a", "b").distinct()
+def _mixed(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several labels, with first (the one of
+    the smallest label) and size of their bucket."""
+    found = members.groupBy("bucket").agg(
+        F.min(F.struct("label", "id")).alias("first"), F.max("label").alias("last"), F.count(F.lit(1)).alias("size")
+    )
+    found = found.where("first.label < last").select("bucket", F.col("first.id").alias("first"), "size")
+    return stored(salted_join(members.select("bucket", "id", "label"), found, "bucket", spread="id"))
+
+
+def _between(left: DataFrame, right: DataFrame, *carried: str, where: Column | None = None) -> DataFrame:
+    """The pairs of one bucket whose ends have different labels. where: a
+    condition on the carried columns, named with _a and _b."""
+    left, right = (
+        rows.select("bucket", F.col("id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("label", *carried)))
+        for rows, end in ((left, "a"), (right, "b"))
+    )
+    different = F.col("label_a") != F.col("label_b")
+    pairs = left.join(right, "bucket").where(different if where is None else different & where)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _by_edits(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Buckets of the members of crowded buckets by what sets them apart from
+    the first member a: the shingles they add to its set and those they lack.
+
+    Let a member lack r shingles and add p, and weigh 100 r + percent p. By
+    counting, two members are similar exactly if they share at least
+    (weight + weight - (100 - percent) |a|) / (100 + percent) of these edits.
+    If one of them is similar to a, and the other is not, or neither is, the
+    lighter one shares more than its weight / (100 + percent). So it is enough
+    to look up (seeks) all edits of those that are not similar to a, among so
+    many edits of each member (offers) that one of them must be a shared one.
+    Added shingles are offered first; independent edits hardly share them.
+
+    Each row also has what _may_share_enough() needs: the weight, the weight
+    that a allows (free), a bitmap of all edits, and how many edits fell on a
+    bit that was set already (lost)."""
+    own = pairs.schema["b"].dataType
+    fields = [StructField("first", own), StructField("id", own), StructField("edit", LongType())]
+    fields += [StructField("offers", IntegerType()), StructField("seeks", IntegerType())]
+    fields += [StructField(name, LongType()) for name in SUMMARY]
+
+    def edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, found, offers, seeks, summaries = [], [], [], [], []
+            for k, (x, y) in enumerate(zip(batch.column("left"), batch.column("right"))):
+                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                added, lacked = np.setdiff1d(y, x, True), np.setdiff1d(x, y, True)
+                weight = 100 * len(lacked) + percent * len(added)
+                apart = weight > (100 - percent) * len(x)
+                change = np.concatenate((added, lacked))
+                offered = len(change) - weight // (100 + percent)
+                bits = np.zeros(64 * BITMAP_WORDS, bool)
+                bits[change >> np.uint64(64 - 8)] = True
+                bitmap = np.packbits(bits).view(np.int64)
+                summaries.append([weight, (100 - percent) * len(x), len(change) - bits.sum(), *bitmap])
+                change = change if apart else change[:offered]
+                rows.append(np.full(len(change), k))
+                found.append(change)
+                offers.append(np.arange(len(change)) < offered)
+                seeks.append(np.full(len(change), apart))
+            if rows:
+                summary = np.array(summaries, np.int64)[np.concatenate(rows)]
+                rows = pa.array(np.concatenate(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("a").take(rows),
+                        batch.column("b").take(rows),
+                        pa.array(np.concatenate(found).view(np.int64)),
+                        pa.array(np.concatenate(offers).astype(np.int32)),
+                        pa.array(np.concatenate(seeks).astype(np.int32)),
+                        *(pa.array(column) for column in summary.T),
+                    ],
+                    names=[field.name for field in fields],
+                )
+
+    rows = stored(_with_both(pairs, sets, "shingles").mapInArrow(edits, StructType(fields)))
+    useful = rows.groupBy("first", "edit").agg(F.sum("offers").alias("offered"), F.sum("seeks").alias("sought"), F.count(F.lit(1)).alias("size"))
+    useful = useful.where("offered > 0 and sought > 0 and size > 1").select("first", "edit")
+    rows = salted_join(rows, useful, ["first", "edit"], spread="id")
+    return stored(rows.select(F.xxhash64("first", "edit").alias("bucket"), "id", "offers", "seeks", *SUMMARY))
+
+
+def _may_share_enough(percent: int) -> Column:
+    """False only where the bitmaps prove that two members share too few edits
+    to be similar: they share at most the common bits and the edits that fell
+    on a bit already set."""
+    common = sum(F.bit_count(F.col(f"bits{k}_a").bitwiseAND(F.col(f"bits{k}_b"))) for k in range(BITMAP_WORDS))
+    shared = common + F.least("lost_a", "lost_b")
+    return shared * (100 + percent) >= F.col("weight_a") + F.col("weight_b") - F.col("free_a")
 
 
 def near_duplicate_groups(
@@ -185,9 +274,19 @@ def near_duplicate_groups(
         rows.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(_sets, StructType([own, StructField("shingles", BinaryType())]))
     )
     links = _confirmed(_with_one_member(_labelled(members.where(F.col("band") < FIRST_BANDS), None)), classes, sets, percent)
-    for pairs in (_with_one_member, _between_groups):
-        found = _confirmed(pairs(_labelled(members, star_components(links))), classes, sets, percent)
-        links = links.unionByName(found)
+
+    def link(pairs: DataFrame) -> DataFrame:
+        return links.unionByName(_confirmed(pairs, classes, sets, percent))
+
+    links = link(_with_one_member(_labelled(members, star_components(links))))
+    mixed_buckets = _mixed(_labelled(members, star_components(links)))
+    few, crowded = (mixed_buckets.where(F.col("size") <= FEW_MEMBERS), mixed_buckets.where(F.col("size") > FEW_MEMBERS))
+    from_first = stored(crowded.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
+    links = link(_between(few, few).unionByName(from_first))
+    edited = _by_edits(from_first, sets, percent)
+    links = link(_with_one_member(_labelled(edited, star_components(links))))
+    edited = _labelled(edited, star_components(links))
+    links = link(_between(edited.where("offers = 1"), edited.where("seeks = 1"), *SUMMARY, where=_may_share_enough(percent)))
     labels = star_components(links).withColumnRenamed("node", "first")
     groups = classes.select("digest", F.col("id").alias("first")).join(labels, "first", "left")
     groups = groups.select("digest", F.coalesce("component", "first").alias("component"))
