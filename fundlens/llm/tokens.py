@@ -26,19 +26,22 @@ class WordTokenizer:
     """Encodes texts; ids are unsigned 32-bit little-endian numbers in bytes.
     Strings of special tokens in a text are ordinary text."""
 
-    def __init__(self, path: str, memory_bytes: int = 150_000_000):
+    def __init__(self, path: str, memory_bytes: int = 400_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # Spelling that the tokenizer ignores need not be remembered twice.
+        normalizer = self.tokenizer.normalizer
+        self.folds_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
         self.memory_bytes = memory_bytes
         self.known: dict[bytes, bytes] = {}
         self.held = 0
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of each text in UTF-8; null counts as empty."""
-        words = [(text or b"").split() for text in texts]
+        words = [((text or b"").lower() if self.folds_case else text or b"").split() for text in texts]
         new = list(set(chain.from_iterable(words)).difference(self.known))
         if self.held > self.memory_bytes:
             self.known, self.held = {}, 0

@@ -22,7 +22,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -44,6 +43,7 @@ STEM_LETTERS = range(4, 7)
 EDITED_LETTERS = 5  # shorter words have to be spelled right
 CONTEXT_WORDS = 6
 HELD_WORDS = 1_000_000
+FOUND_STEM, START = 1, 2
 
 LETTERS = re.compile(r"[^\W\d_]+")
 QUOTES = "\"“”„‟«»"
@@ -62,8 +62,13 @@ class Lexicon:
             self.ends[self._add(word)] = word
         for stem in stems:
             self.stems.add(self._add(stem))
-        self.start = self._closed({(0, 0)})
-        self.moves: dict[tuple[frozenset, str], frozenset] = {}
+        # States are numbered; from 0 no term can be reached, and 1 has found a stem.
+        self.places: list[frozenset] = [frozenset(), frozenset(), self._closed({(0, 0)})]
+        self.numbers = {self.places[0]: 0, self.places[2]: START}
+        self.moves: list[dict[str, int]] = [{}, {}, {}]
+        # Words met so far, and those that contain a term.
+        self.known: set[str] = set()
+        self.hits: set[str] = set()
 
     def _add(self, word: str) -> int:
         node = 0
@@ -78,67 +83,73 @@ class Lexicon:
         """With the places one missing letter further on."""
         return frozenset(places | {(child, 1) for node, edits in places if not edits for child in self.children[node].values()})
 
-    def _move(self, state: frozenset, letter: str) -> frozenset:
-        places = {(self.children[node][letter], edits) for node, edits in state if letter in self.children[node]}
-        for node, edits in state:
+    def _move(self, state: int, letter: str) -> int:
+        before = self.places[state]
+        places = {(self.children[node][letter], edits) for node, edits in before if letter in self.children[node]}
+        for node, edits in before:
             if not edits:  # a letter too many, or a wrong one
                 places.update({(node, 1)}, {(child, 1) for child in self.children[node].values()})
-        self.moves[state, letter] = self._closed(places)
-        return self.moves[state, letter]
+        reached = self._closed(places)
+        if any(not edits and node in self.stems for node, edits in reached):
+            number = FOUND_STEM
+        elif reached in self.numbers:
+            number = self.numbers[reached]
+        else:
+            number = self.numbers[reached] = len(self.places)
+            self.places.append(reached)
+            self.moves.append({})
+        self.moves[state][letter] = number
+        return number
 
     def match(self, word: str) -> int:
         """0: no term; 1: a term or a stem with an ending; 2: one edit from a term."""
-        state = self.start
+        state, moves = START, self.moves
         for letter in word:
-            found = self.moves.get((state, letter))
-            state = self._move(state, letter) if found is None else found
-            if not state:
-                return 0
-            if self.stems and any(not edits and node in self.stems for node, edits in state):
-                return 1
-        edits = [e for node, e in state if node in self.ends and (not e or len(self.ends[node]) >= EDITED_LETTERS)]
+            following = moves[state].get(letter)
+            state = self._move(state, letter) if following is None else following
+            if state <= FOUND_STEM:
+                return state
+        edits = [e for node, e in self.places[state] if node in self.ends and (not e or len(self.ends[node]) >= EDITED_LETTERS)]
         return 0 if not edits or (min(edits) and word in self.clean) else 1 + min(edits)
 
+    def remember(self, words: set[str]) -> None:
+        """Find out which of the words, with marks around them, contain a term."""
+        if len(self.known) > HELD_WORDS:
+            self.known, self.hits = set(), set()
+        new, match = words - self.known, self.match
+        self.hits.update(word for word in new if any(map(match, LETTERS.findall(word))))
+        self.known |= new
+
 
 class ToxicityModel(NamedTuple):
     lexicon: Lexicon
     weights: np.ndarray  # for each count of hit_counts(), then for no hits
 
 
-class Scorer:
-    """Counts hits; remembers which words contain a term."""
-
-    def __init__(self, lexicon: Lexicon):
-        self.lexicon, self.known, self.hits = lexicon, set(), set()
-
-    def hit_counts(self, texts: list[str | None]) -> np.ndarray:
-        """For each text: hits spelled right, misspelled ones, those close to
-        another hit, and those in quotation marks, which count nowhere else."""
-        lowered = [(text or "").lower() for text in texts]
-        words = [set(text.split()) for text in lowered]
-        if len(self.known) > HELD_WORDS:
-            self.known, self.hits = set(), set()
-        new = set(chain.from_iterable(words)) - self.known
-        match = self.lexicon.match
-        self.hits.update(word for word in new if any(map(match, LETTERS.findall(word))))
-        self.known |= new
-        counts = np.zeros((len(texts), 4))
-        for k, (text, own) in enumerate(zip(lowered, words)):
-            if not own.isdisjoint(self.hits):
-                counts[k] = self._in_context(UNITS.findall(text))
-        return counts
-
-    def _in_context(self, units: list[str]) -> list[int]:
-        found = [(k, kind) for k, unit in enumerate(units) if (kind := self.lexicon.match(unit))]
-        right = misspelled = close = quoted = 0
-        for n, (k, kind) in enumerate(found):
-            before, after = units[max(0, k - CONTEXT_WORDS) : k], units[k + 1 : k + 1 + CONTEXT_WORDS]
-            if any(u in QUOTES for u in before) and any(u in QUOTES for u in after):
-                quoted += 1
-                continue
-            right, misspelled = right + (kind == 1), misspelled + (kind == 2)
-            close += any(0 < abs(other - k) <= CONTEXT_WORDS for other, _ in found[max(0, n - 1) : n + 2])
-        return [right, misspelled, close, quoted]
+def hit_counts(lexicon: Lexicon, texts: list[str | None]) -> np.ndarray:
+    """For each text: hits spelled right, misspelled ones, those close to
+    another hit, and those in quotation marks, which count nowhere else."""
+    lowered = [(text or "").lower() for text in texts]
+    words = [set(text.split()) for text in lowered]
+    lexicon.remember(set().union(*words))
+    counts = np.zeros((len(texts), 4))
+    for k, (text, own) in enumerate(zip(lowered, words)):
+        if not own.isdisjoint(lexicon.hits):
+            counts[k] = _in_context(lexicon, UNITS.findall(text))
+    return counts
+
+
+def _in_context(lexicon: Lexicon, units: list[str]) -> list[int]:
+    found = [(k, kind) for k, unit in enumerate(units) if (kind := lexicon.match(unit))]
+    right = misspelled = close = quoted = 0
+    for n, (k, kind) in enumerate(found):
+        before, after = units[max(0, k - CONTEXT_WORDS) : k], units[k + 1 : k + 1 + CONTEXT_WORDS]
+        if any(u in QUOTES for u in before) and any(u in QUOTES for u in after):
+            quoted += 1
+            continue
+        right, misspelled = right + (kind == 1), misspelled + (kind == 2)
+        close += any(0 < abs(other - k) <= CONTEXT_WORDS for other, _ in found[max(0, n - 1) : n + 2])
+    return [right, misspelled, close, quoted]
 
 
 def _features(counts: np.ndarray) -> np.ndarray:
@@ -234,10 +245,9 @@ def learn_toxicity(
     lexicon = Lexicon(words, stems, (row.term for row in close))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(lexicon)
         for batch in batches:
             for start, texts in text_slices(batch.column("text")):
-                counts = scorer.hit_counts(texts.to_pylist())
+                counts = hit_counts(lexicon, texts.to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [*(pa.array(c) for c in counts.T), batch.column("toxic").slice(start, len(texts)).cast(pa.float64())],
                     names=["right", "misspelled", "close", "quoted", "toxic"],
@@ -255,10 +265,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, id_col: str = "do
     names = ["right", "misspelled", "close", "quoted", "score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(shared.value.lexicon)
         for batch in batches:
             for start, texts in text_slices(batch.column("text")):
-                counts = scorer.hit_counts(texts.to_pylist())
+                counts = hit_counts(shared.value.lexicon, texts.to_pylist())
                 scores = _scores(counts, shared.value.weights)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(start, len(texts)), *(pa.array(c) for c in counts.T), pa.array(scores)], names=["id", *names]
