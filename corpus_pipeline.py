@@ -48,8 +48,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur more than once out of all documents."""
     others = tuple(name for name in docs.columns if name not in ("doc_id", "text", "n_chars"))
-    cut = remove_repeated_passages(docs, carry=others).withColumnRenamed("id", "doc_id")
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = remove_repeated_passages(docs, carry=others)
+    # By place, as other columns may have any name.
+    cut = cut.toDF("doc_id", *others, "text", "n_chars", "_".join(docs.columns)).withColumn("n_chars", F.length("text").cast("long"))
+    return cut.select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
