@@ -18,9 +18,21 @@ _NUMBER_ARRAY = "array<decimal(38,10)>"
 _STRING_ARRAY = "array<string>"
 
 
+def is_one_json_value(text: Column) -> Column:
+    """Whether the text is a single JSON value and nothing else.
+
+    Spark's JSON functions stop reading after the first value. What follows it
+    shows when the text is put inside an array and inside an object: no text
+    can go on, or end early, in a way that fits both.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.get_json_object(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), "$.end") == "1"
+    return F.coalesce(in_array & in_object, F.lit(False))
+
+
 def _single(cell: Column, array_type: str) -> Column:
     arr = F.from_json(cell, array_type)
-    return F.when(F.size(arr) == 1, F.get(arr, 0))
+    return F.when((F.size(arr) == 1) & is_one_json_value(cell), F.get(arr, 0))
 
 
 def unwrap_string(cell: Column) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fundlens.functions.text import trimmed
+
 # Currency signs a profile total may start with, longest first so that
 # 'C$' is not read as '$'.
 CURRENCY_SIGNS = ["C$", "$", "€", "£", "¥"]
@@ -47,7 +49,7 @@ def parse_money_text(text: Column) -> Column:
     White space around the text is ignored; anything else (another currency,
     free text, NULL) gives NULL.
     """
-    t = F.trim(text)
+    t = trimmed(text)
     ok = t.rlike(DOLLAR_TOTAL_PATTERN)
     number = F.regexp_extract(t, DOLLAR_TOTAL_PATTERN, 1)
     suffix = F.regexp_extract(t, DOLLAR_TOTAL_PATTERN, 2)
@@ -57,7 +59,7 @@ def parse_money_text(text: Column) -> Column:
 def parse_currency_total(text: Column) -> tuple[Column, Column]:
     """(currency sign, whole-unit amount) of a profile total with any of the
     known currency signs; both NULL when the text does not parse."""
-    t = F.trim(text)
+    t = trimmed(text)
     ok = t.rlike(CURRENCY_TOTAL_PATTERN)
     sign = F.regexp_extract(t, CURRENCY_TOTAL_PATTERN, 1)
     number = F.regexp_extract(t, CURRENCY_TOTAL_PATTERN, 2)

@@ -28,9 +28,14 @@ def display_name(org_name: Column, first: Column, last: Column) -> Column:
     return F.coalesce(org_name, F.concat(first, F.lit(" "), last))
 
 
+def trimmed(text: Column) -> Column:
+    """Without the white space around it, tabs and newlines included."""
+    return F.btrim(text, F.lit(" \t\n\x0b\f\r"))
+
+
 def fold_key(key: Column) -> Column:
     """Case- and white-space-blind form of a key."""
-    return F.lower(F.trim(key))
+    return F.lower(trimmed(key))
 
 
 def is_blank(text: Column) -> Column:

@@ -1,5 +1,5 @@
-"""Graph algorithms on edge DataFrames: connected components by minimum-label
-propagation, breadth-first hop distances, and weighted PageRank.
+"""Graph algorithms on edge DataFrames: connected components by star
+contraction, breadth-first hop distances, and weighted PageRank.
 
 All three iterate joins and aggregations keyed by node.  An investor named
 in a large share of all rounds is a hot key: every aggregation by node is
@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.operators.components import star_components
 from fundlens.operators.metrics import salted_join
 from fundlens.operators.sizing import partitions_for, shuffle_partitions
 from fundlens.session import ensure_checkpoint_dir
@@ -47,46 +48,24 @@ class _Iteration:
         cached.unpersist()
         return saved
 
-    def release_older(self, keep_last: int = 2) -> None:
-        """Checkpointed rounds hold no executor memory; nothing to release."""
 
-
-def bipartite_components(left_nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def bipartite_components(left_nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Connected components of a bipartite graph, labelled by the smallest
     left-node id in the component.
 
-    ``left_nodes``: (left); ``edges``: (left, right), distinct.  Returns
+    ``left_nodes``: (left); ``edges``: (left, right), both of text. Returns
     (left, component).  Left nodes without edges are their own component.
-    Each round: right label = min over its left neighbours, left label =
-    min(own, min over right neighbours); stops when no label changes.
+    A prefix keeps the two kinds of node apart and sorts left nodes first.
     """
-    spark = left_nodes.sparkSession
-    it = _Iteration(spark)
-    labels = it.keep(left_nodes.select("left", F.col("left").alias("label")))
-    for _ in range(max_rounds):
-        right = edges.join(labels, "left").groupBy("right").agg(F.min("label").alias("rlabel"))
-        # A right node (an investor) can hold a large share of all edges:
-        # its edges are spread over several tasks by a salted join.
-        pulled = salted_join(edges, right, "right", spread="left").groupBy("left").agg(
-            F.min("rlabel").alias("pulled")
-        )
-        nxt = labels.join(pulled, "left", "left").select(
-            "left",
-            F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label"))).alias("label"),
-            (F.col("pulled") < F.col("label")).alias("changed"),
-        )
-        nxt = it.keep(nxt)
-        changed = nxt.where(F.col("changed")).limit(1).count()
-        labels = nxt.select("left", "label")
-        it.release_older()
-        if changed == 0:
-            break
-    return labels.select("left", F.col("label").alias("component"))
+    named = edges.select(F.concat(F.lit("0"), "left").alias("a"), F.concat(F.lit("1"), "right").alias("b"))
+    labels = star_components(named).where(F.col("node").startswith("0"))
+    labels = labels.select(F.expr("substring(node, 2)").alias("left"), F.expr("substring(component, 2)").alias("component"))
+    return left_nodes.select("left").distinct().join(labels, "left", "left").select(
+        "left", F.coalesce("component", "left").alias("component")
+    )
 
 
-def bipartite_hops(
-    seeds: DataFrame, edges: DataFrame, max_rounds: int = 1000
-) -> DataFrame:
+def bipartite_hops(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first distances from seed left nodes through shared right
     nodes: one hop is left -> right -> left.
 
@@ -100,7 +79,7 @@ def bipartite_hops(
     visited_left = frontier
     visited_right = None
     hop = 0
-    while hop < max_rounds:
+    while True:
         hop += 1
         reach_right = (
             edges.join(frontier.select("left", "via"), "left").groupBy("right").agg(F.min("via").alias("via"))
@@ -150,7 +129,6 @@ def weighted_pagerank(
     moving either; only the per-destination sums are shuffled.
     """
     spark = nodes.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     node_set = nodes.select("node").distinct()
     # Transition rows plus one zero-weight self row per node: joining the
@@ -172,7 +150,7 @@ def weighted_pagerank(
     )
     # Rounds shuffle one row per transition; size the partitions from the
     # transition count (the session setting may be far too high or low).
-    parts = partitions_for(raw.count(), ROWS_PER_ROUND_PARTITION, upper=max(configured, 1))
+    parts = partitions_for(raw.count(), ROWS_PER_ROUND_PARTITION)
     trans = raw.repartition(parts, "node").persist(StorageLevel.MEMORY_AND_DISK)
     trans.count()
     raw.unpersist()
@@ -200,6 +178,9 @@ def weighted_pagerank(
                 delta = state.agg(F.sum(F.abs(F.col("score") - F.col("old")))).collect()[0][0]
                 if delta < tol:
                     break
+        else:
+            trans.unpersist()
+            raise RuntimeError(f"scores still change after {max_rounds} rounds; allow more rounds or a larger tolerance")
         state = it.keep(state)
         total = state.agg(F.sum("score")).collect()[0][0]
         trans.unpersist()

@@ -8,6 +8,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fundlens.functions.text import fold_key
 from fundlens.operators import feed as feed_ops
 from fundlens.session import dataset_tag, output_root
 from fundlens.sources.documents import latest_per_key
@@ -119,7 +120,7 @@ def feed_fetch_outcomes_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     fetch and last successful fetch."""
     resp = feed_ops.responses_with_outcome(read_table(spark, data_dir, "doc_feed"))
     ok = F.col("outcome") == feed_ops.OK
-    return resp.groupBy("kind", F.lower(F.trim(F.col("requested_key"))).alias("key")).agg(
+    return resp.groupBy("kind", fold_key(F.col("requested_key")).alias("key")).agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count(F.when(ok, 1)).alias("ok"),
         F.max("fetched_at").alias("last_fetched_at"),

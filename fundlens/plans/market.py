@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.arrays import array_length0
 from fundlens.functions.money import whole_units
+from fundlens.functions.text import fold_key
 from fundlens.operators import flatten, metrics
 from fundlens.sources.documents import current_company_docs, current_person_docs
 
@@ -314,7 +315,7 @@ def institution_funding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     degrees = persons.select(
         "permalink", total.alias("person_total"), F.explode("degrees").alias("d")
-    ).select("permalink", "person_total", F.lower(F.trim(F.col("d.institution"))).alias("institution"))
+    ).select("permalink", "person_total", fold_key(F.col("d.institution")).alias("institution"))
     degrees = degrees.where(F.col("institution").isNotNull() & (F.col("institution") != ""))
     per_person = degrees.groupBy("institution", "permalink").agg(
         F.count(F.lit(1)).alias("degrees"), F.first("person_total").alias("person_total")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fundlens.functions.text import trimmed
 from fundlens.schemas import COMPANY, FEED_KIND_SCHEMAS, FINANCIAL_ORG, PERSON
 from fundlens.sources.tables import read_table
 
@@ -63,7 +64,7 @@ def seed_keys(seed_lists: DataFrame, list_name: str | None = None) -> DataFrame:
     seeds = seed_lists
     if list_name is not None:
         seeds = seeds.where(F.col("list_name") == F.lit(list_name))
-    return seeds.select(F.trim(F.col("permalink")).alias("permalink")).distinct()
+    return seeds.select(trimmed(F.col("permalink")).alias("permalink")).distinct()
 
 
 def lookup_docs_by_seed(docs: DataFrame, keys: DataFrame) -> DataFrame:
