@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.operators.metrics import salted_join
+from fundlens.operators.sizing import partitions_for
 from fundlens.session import ensure_checkpoint_dir
 
+LINKS_PER_TASK = 250_000
+
 
 def _fingerprint(edges: DataFrame) -> tuple:
     """Equal for equal sets of edges, whatever their order."""
@@ -20,6 +23,12 @@ def _fingerprint(edges: DataFrame) -> tuple:
     )
 
 
+def _either_way(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Each link from both of its ends."""
+    ends = F.array(F.struct(F.col(a), F.col(b)), F.struct(F.col(b).alias(a), F.col(a).alias(b)))
+    return links.select(F.inline(ends))
+
+
 def star_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b), labelled by the
     smallest node of its component. Edges may repeat, point either way or
@@ -41,20 +50,21 @@ def star_components(edges: DataFrame) -> DataFrame:
     links = every.where("node > low").distinct().checkpoint()
     before = _fingerprint(links)
     while True:
-        both = links.unionByName(links.select(F.col("low").alias("node"), F.col("node").alias("low")))
-        smallest = both.groupBy("node").agg(F.min("low").alias("least")).select("node", F.least("node", "least").alias("least"))
+        # Each round has as many tasks as its links need, a small graph only one.
+        links = links.coalesce(partitions_for(before[0], LINKS_PER_TASK))
+        smallest = _either_way(links, "node", "low").groupBy("node").agg(F.min("low").alias("least"))
+        smallest = smallest.select("node", F.least("node", "least").alias("least"))
         # Here "node" still has the larger end of each link in "other".
         upper = links.select(F.col("low").alias("node"), F.col("node").alias("other"))
         large = salted_join(upper, smallest, "node", spread="other").select(F.col("other").alias("node"), F.col("least").alias("low"))
         large = large.distinct().checkpoint()
         smallest = large.groupBy("node").agg(F.min("low").alias("least"))
-        moved = salted_join(large, smallest, "node", spread="low").where("low > least").select(F.col("low").alias("node"), F.col("least").alias("low"))
-        links = moved.unionByName(smallest.select("node", F.col("least").alias("low"))).distinct().checkpoint()
+        ends = F.array(*(F.struct(F.col(end).alias("node"), F.col("least").alias("low")) for end in ("node", "low")))
+        moved = salted_join(large, smallest, "node", spread="low").select(F.inline(ends))
+        links = moved.where("node > low").distinct().checkpoint()
         after = _fingerprint(links)
         if after == before:
             break
         before = after
-    roots = links.select(F.col("low").alias("node"), F.col("low").alias("component"))
-    return links.select("node", F.col("low").alias("component")).unionByName(roots).unionByName(loops).groupBy("node").agg(
-        F.min("component").alias("component")
-    )
+    nodes = F.array(*(F.struct(F.col(end).alias("node"), F.col("low").alias("component")) for end in ("node", "low")))
+    return links.select(F.inline(nodes)).unionByName(loops).groupBy("node").agg(F.min("component").alias("component"))
