@@ -273,21 +273,25 @@ def near_duplicate_groups(
     sets = stored(
         rows.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(_sets, StructType([own, StructField("shingles", BinaryType())]))
     )
-    links = _confirmed(_with_one_member(_labelled(members.where(F.col("band") < FIRST_BANDS), None)), classes, sets, percent)
 
-    def link(pairs: DataFrame) -> DataFrame:
-        return links.unionByName(_confirmed(pairs, classes, sets, percent))
+    def linked(labels: DataFrame | None, pairs: DataFrame) -> DataFrame:
+        """The components once the similar ones of these pairs are linked too."""
+        links = _confirmed(pairs, classes, sets, percent)
+        if labels is not None:
+            links = links.unionByName(labels.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        return star_components(links)
 
-    links = link(_with_one_member(_labelled(members, star_components(links))))
-    mixed_buckets = _mixed(_labelled(members, star_components(links)))
+    labels = linked(None, _with_one_member(_labelled(members.where(F.col("band") < FIRST_BANDS), None)))
+    labels = linked(labels, _with_one_member(_labelled(members, labels)))
+    mixed_buckets = _mixed(_labelled(members, labels))
     few, crowded = (mixed_buckets.where(F.col("size") <= FEW_MEMBERS), mixed_buckets.where(F.col("size") > FEW_MEMBERS))
     from_first = stored(crowded.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
-    links = link(_between(few, few).unionByName(from_first))
+    labels = linked(labels, _between(few, few).unionByName(from_first))
     edited = _by_edits(from_first, sets, percent)
-    links = link(_with_one_member(_labelled(edited, star_components(links))))
-    edited = _labelled(edited, star_components(links))
-    links = link(_between(edited.where("offers = 1"), edited.where("seeks = 1"), *SUMMARY, where=_may_share_enough(percent)))
-    labels = star_components(links).withColumnRenamed("node", "first")
+    labels = linked(labels, _with_one_member(_labelled(edited, labels)))
+    edited = _labelled(edited, labels)
+    labels = linked(labels, _between(edited.where("offers = 1"), edited.where("seeks = 1"), *SUMMARY, where=_may_share_enough(percent)))
+    labels = labels.withColumnRenamed("node", "first")
     groups = classes.select("digest", F.col("id").alias("first")).join(labels, "first", "left")
     groups = groups.select("digest", F.coalesce("component", "first").alias("component"))
     named = salted_join(signed.select("id", "size", "digest"), groups, "digest", spread="id", how="left")
