@@ -46,18 +46,20 @@ def star_components(edges: DataFrame) -> DataFrame:
     every = edges.where(a.isNotNull() & b.isNotNull()).select(
         F.greatest(a, b).alias("node"), F.least(a, b).alias("low")
     )
+    every = every.distinct().checkpoint()
     loops = every.where("node = low").select("node", F.col("node").alias("component"))
-    links = every.where("node > low").distinct().checkpoint()
+    links = every.where("node > low")
     before = _fingerprint(links)
     while True:
         # Each round has as many tasks as its links need, a small graph only one.
-        links = links.coalesce(partitions_for(before[0], LINKS_PER_TASK))
+        tasks = partitions_for(before[0], LINKS_PER_TASK)
+        links = links.coalesce(tasks)
         smallest = _either_way(links, "node", "low").groupBy("node").agg(F.min("low").alias("least"))
         smallest = smallest.select("node", F.least("node", "least").alias("least"))
         # Here "node" still has the larger end of each link in "other".
         upper = links.select(F.col("low").alias("node"), F.col("node").alias("other"))
         large = salted_join(upper, smallest, "node", spread="other").select(F.col("other").alias("node"), F.col("least").alias("low"))
-        large = large.distinct().checkpoint()
+        large = large.distinct().checkpoint().coalesce(tasks)
         smallest = large.groupBy("node").agg(F.min("low").alias("least"))
         ends = F.array(*(F.struct(F.col(end).alias("node"), F.col("least").alias("low")) for end in ("node", "low")))
         moved = salted_join(large, smallest, "node", spread="low").select(F.inline(ends))
