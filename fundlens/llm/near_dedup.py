@@ -112,7 +112,7 @@ def _with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     return pairs.select("a", "b", "left", "right")
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that are similar: first by their minima, then on full sets."""
     least = percent / 100 - SIGNATURE_SLACK
 
@@ -129,7 +129,7 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: i
         return 100 * shared >= percent * (len(both) - shared)
 
     schema = pairs.schema
-    likely = _with_both(pairs, classes, "minima").mapInArrow(_keep_pairs(alike), schema)
+    likely = _with_both(pairs, signatures, "minima").mapInArrow(_keep_pairs(alike), schema)
     return stored(_with_both(likely, sets, "shingles").mapInArrow(_keep_pairs(similar), schema))
 
 
@@ -269,14 +269,14 @@ def near_duplicate_groups(
     members = classes.where("id is not null").select("id", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
     shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = stored(salted_join(members, shared.select("bucket"), "bucket", spread="id"))
-    # Only classes that share a bucket ever need their full sets.
-    sets = stored(
-        rows.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(_sets, StructType([own, StructField("shingles", BinaryType())]))
-    )
+    # Only classes that share a bucket are ever compared.
+    compared = members.select("id").distinct()
+    signatures = stored(classes.join(compared, "id", "left_semi").select("id", "minima"))
+    sets = stored(rows.join(compared, "id", "left_semi").mapInArrow(_sets, StructType([own, StructField("shingles", BinaryType())])))
 
     def linked(labels: DataFrame | None, pairs: DataFrame) -> DataFrame:
         """The components once the similar ones of these pairs are linked too."""
-        links = _confirmed(pairs, classes, sets, percent)
+        links = _confirmed(pairs, signatures, sets, percent)
         if labels is not None:
             links = links.unionByName(labels.select(F.col("node").alias("a"), F.col("component").alias("b")))
         return star_components(links)
