@@ -99,20 +99,17 @@ MERGED_COLUMNS = [
 
 
 def upsert_company_documents(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Merge the feed's company documents into the stored company document
-    table (a new version per merge).  The first merge starts from the
-    company_docs snapshot; a rerun with the same feed leaves the rows as
-    they are."""
+    """Merge the company_docs snapshot and the feed's company documents into
+    the stored company document table (a new version per merge).  A rerun
+    with the same input leaves the rows as they are."""
     path = f"{(root or output_root(spark)).rstrip('/')}/company_documents/{dataset_tag(data_dir)}"
     feed = read_table(spark, data_dir, "doc_feed")
+    candidates = snapshot_candidates(read_table(spark, data_dir, "company_docs")).unionByName(feed_candidates(feed))
     current = latest_version(spark, path)
-    if current is None:
-        base, nxt = snapshot_candidates(read_table(spark, data_dir, "company_docs")), 1
-    else:
-        base, nxt = read_version(spark, path, current), current + 1
-    candidates = base.unionByName(feed_candidates(feed))
+    if current is not None:
+        candidates = candidates.unionByName(read_version(spark, path, current))
     merged = merge_latest(candidates).select(*MERGED_COLUMNS, "response_id")
-    return commit_version(merged, path, nxt).select(*MERGED_COLUMNS)
+    return commit_version(merged, path, (current or 0) + 1).select(*MERGED_COLUMNS)
 
 
 def feed_fetch_outcomes_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,24 +37,33 @@ FORECAST_FEATURES = [
     "log_amount_to_date",
     "rounds_this_year",
     "rounds_last_3y",
-    "log_employees",
+    "no_round_yet",
 ]
 
+# Founding years before this one are taken for errors.
+EARLIEST_FOUNDING = 1800
+
 
 def company_year_features(company_docs_current: DataFrame, last_year: int) -> DataFrame:
-    """One row per company and year from its first dated round to
-    ``last_year``: history features and ``label`` = raises a round in the
-    next year (NULL for ``last_year``, whose next year is unknown)."""
+    """One row per company and year from its founding or first dated round,
+    whichever is earlier, to ``last_year``: history features and ``label`` =
+    raises a round in the next year (NULL for ``last_year``, whose next year is
+    unknown).  A company without either year has a row for ``last_year`` alone.
+    Only what was known in a year describes it."""
     rounds = flatten.funding_rounds(company_docs_current).where(F.col("funded_year").isNotNull())
     yearly = rounds.groupBy("permalink", F.col("funded_year").alias("year")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(whole_units(F.col("raised_amount"))).alias("amt")
     )
     first = yearly.groupBy("permalink").agg(F.min("year").alias("first_year"))
-    profile = company_docs_current.select("permalink", "founded_year", "number_of_employees")
-    grid = first.where(F.col("first_year") <= last_year).select(
-        "permalink", "first_year", F.explode(F.sequence("first_year", F.lit(last_year))).alias("year")
+    founded = F.when(F.col("founded_year").between(EARLIEST_FOUNDING, last_year), F.col("founded_year"))
+    start = F.least("first_year", "founded_year", F.lit(last_year))
+    known = F.col("first_year").isNotNull() | F.col("founded_year").isNotNull()
+    grid = (
+        company_docs_current.select("permalink", founded.alias("founded_year"))
+        .join(first, "permalink", "left")
+        .withColumn("year", F.explode(F.sequence(F.when(known, start).otherwise(last_year), F.lit(last_year))))
     )
-    g = grid.join(yearly, ["permalink", "year"], "left").join(profile, "permalink", "left")
+    g = grid.join(yearly, ["permalink", "year"], "left")
     n = F.coalesce(F.col("n"), F.lit(0))
     upto = Window.partitionBy("permalink").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
     last3 = Window.partitionBy("permalink").orderBy("year").rowsBetween(-2, 0)
@@ -63,15 +72,13 @@ def company_year_features(company_docs_current: DataFrame, last_year: int) -> Da
         "permalink",
         "year",
         F.coalesce(F.col("year") - F.col("founded_year"), F.lit(-1)).cast("double").alias("age_years"),
-        (F.col("year") - F.col("first_year")).cast("double").alias("years_since_first"),
-        (F.col("year") - F.max(F.when(n > 0, F.col("year"))).over(upto)).cast("double").alias("years_since_last"),
+        F.greatest(F.coalesce(F.col("year") - F.col("first_year"), F.lit(0)), F.lit(0)).cast("double").alias("years_since_first"),
+        F.coalesce(F.col("year") - F.max(F.when(n > 0, F.col("year"))).over(upto), F.lit(0)).cast("double").alias("years_since_last"),
         F.sum(n).over(upto).cast("double").alias("rounds_to_date"),
         F.log1p(F.coalesce(F.sum("amt").over(upto), F.lit(0)).cast("double")).alias("log_amount_to_date"),
         n.cast("double").alias("rounds_this_year"),
         F.sum(n).over(last3).cast("double").alias("rounds_last_3y"),
-        F.log1p(F.greatest(F.coalesce(F.col("number_of_employees"), F.lit(0)), F.lit(0)).cast("double")).alias(
-            "log_employees"
-        ),
+        (F.sum(n).over(upto) == 0).cast("double").alias("no_round_yet"),
         (F.lead(n, 1).over(ordered) > 0).cast("double").alias("label"),
     )
     return g

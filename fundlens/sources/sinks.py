@@ -8,7 +8,6 @@ where rows are meant to accumulate.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -79,13 +78,12 @@ def read_back(spark: SparkSession, path: str, schema: StructType | None = None)
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Highest committed version of the table at ``path``, or None."""
-    try:
-        versions = spark.read.parquet(path).select("version")
-    except AnalysisException:
-        return None
-    row = versions.agg(F.max("version")).collect()[0][0]
-    return None if row is None else int(row)
+    """Highest committed version of the table at ``path``, or None.  A folder
+    without the marker that Spark writes last is unfinished and does not count."""
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
+    versions = [int(status.getPath().getParent().getName().removeprefix("version=")) for status in found or []]
+    return max(versions, default=None)
 
 
 def read_version(spark: SparkSession, path: str, version: int, schema: StructType | None = None) -> DataFrame:

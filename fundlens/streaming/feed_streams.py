@@ -162,21 +162,14 @@ def stream_current_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_current_documents(spark, landed_feed_path(data_dir), dataset_tag(data_dir))
 
 
-# How late (in fetch time) a response may arrive and still be counted by the
-# hourly monitor.  Responses arrive at most three days after later fetches;
-# the margin keeps every one of them while letting old windows and old
-# de-duplication keys leave the state store.
-ALLOWED_LATENESS = "7 days"
-
-
-def hourly_counts(stream: DataFrame, allowed_lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    """Distinct responses and failures per (one-hour window, kind).  The
-    watermark bounds both the de-duplication keys and the open windows."""
+def hourly_counts(stream: DataFrame) -> DataFrame:
+    """Distinct responses and failures per (one-hour window, kind).  Responses
+    of any age count, so there is no watermark: the state keeps every response
+    id and needs a state store that spills to disk, such as RocksDB."""
     failed = F.col("http_status") != 200
     return (
         stream.select("response_id", "kind", "fetched_at", "http_status")
-        .withWatermark("fetched_at", allowed_lateness)
-        .dropDuplicatesWithinWatermark(["response_id"])
+        .dropDuplicates(["response_id"])
         .groupBy(F.window("fetched_at", "1 hour").alias("w"), "kind")
         .agg(F.count(F.lit(1)).alias("responses"), F.count(F.when(failed, 1)).alias("failures"))
         .select(F.col("w.start").alias("window_start"), "kind", "responses", "failures")

@@ -252,7 +252,8 @@ def test_forecast_beats_majority_on_held_out_year(spark, sf01):
     assert result.holdout_auc > 0.6
     assert result.holdout_accuracy > result.baseline_accuracy
     preds = result.predictions
-    assert preds.count() == preds.select("permalink").distinct().count()
+    companies = sorted(r.permalink for r in current_company_docs(spark, sf01).select("permalink").collect())
+    assert sorted(r.permalink for r in preds.select("permalink").collect()) == companies
     assert preds.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
 
 

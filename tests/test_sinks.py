@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fundlens import schemas
 from fundlens.operators import flatten
+from fundlens.plans.feed_jobs import upsert_company_documents
 from fundlens.sources.documents import current_documents, lookup_docs_by_seed, lookup_docs_by_type
 from fundlens.sources.sinks import (
     append_rows,
@@ -78,3 +79,21 @@ def test_salted_join_equals_plain_join(spark):
         for force in (True, False):
             salted = salted_join(big, small, "k", spread="other", how=how, force=force)
             assert plain == sorted(tuple(r) for r in salted.select("k", "other", "v").collect())
+
+
+def test_unfinished_version_does_not_count(spark, tmp_path):
+    path = str(tmp_path / "merged")
+    commit_version(spark.range(3), path, 1)
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/version=2")
+    assert latest_version(spark, path) == 1
+
+
+def test_merge_reads_a_grown_snapshot(spark, sf001, tmp_path):
+    docs = read_table(spark, sf001, "company_docs")
+    data = tmp_path / "data"
+    read_table(spark, sf001, "doc_feed").where("false").write.parquet(str(data / "doc_feed.parquet"))
+    keys = [r.permalink for r in docs.select("permalink").where("permalink != ''").distinct().orderBy("permalink").limit(20).collect()]
+    for known in (keys[:5], keys):
+        docs.where(docs.permalink.isin(known)).write.mode("overwrite").parquet(str(data / "company_docs.parquet"))
+        merged = upsert_company_documents(spark, str(data), str(tmp_path / "out"))
+        assert sorted(r.permalink for r in merged.collect()) == sorted(known)

@@ -59,3 +59,13 @@ def test_hourly_counts_restart(spark, sf001, tmp_path):
 
 def test_round_totals_restart(spark, sf001, tmp_path):
     _restart_equals_single_run(spark, sf001, tmp_path, feed_streams.run_round_totals, "company_round_totals")
+
+
+def test_hourly_counts_take_late_responses(spark, tmp_path):
+    # Made-up responses: those that arrive last were fetched ten days earlier.
+    runs, tag = [], uuid.uuid4().hex[:8]
+    for number, day in enumerate(("2013-05-20", "2013-05-10")):
+        row = spark.sql(f"select {number}L response_id, 'company' kind, timestamp'{day} 10:30:00' fetched_at, 200 http_status")
+        row.write.parquet(str(tmp_path / f"part-{number}"))
+        runs.append(feed_streams.run_hourly_counts(spark, f"{tmp_path}/part-*", tag).count())
+    assert runs == [1, 2]
