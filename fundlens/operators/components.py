@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlens.operators.metrics import salted_join
 from fundlens.operators.sizing import partitions_for
-from fundlens.session import ensure_checkpoint_dir
+from fundlens.session import ensure_checkpoint_dir, release_unused
 
 LINKS_PER_TASK = 250_000
 
@@ -65,6 +65,7 @@ def star_components(edges: DataFrame) -> DataFrame:
         moved = salted_join(large, smallest, "node", spread="low").select(F.inline(ends))
         links = moved.where("node > low").distinct().checkpoint()
         after = _fingerprint(links)
+        release_unused(links.sparkSession)
         if after == before:
             break
         before = after

@@ -67,6 +67,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def release_unused(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle and checkpoint files that no DataFrame uses
+    any more.
+
+    Spark does so when the driver's JVM collects garbage. A driver that has
+    little to do itself may put that off for half an hour, while the files of
+    finished rounds of an iterative job pile up on the executors' disks.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder that receives written tables.
 
