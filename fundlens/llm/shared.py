@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.session import ensure_checkpoint_dir
+from fundlens.session import ensure_checkpoint_dir, release_unused
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -16,8 +16,10 @@ SHARES = 1024
 
 def stored(rows: DataFrame) -> DataFrame:
     """The same rows, computed once and kept in the shared checkpoint folder,
-    so that neither a second use nor a lost executor computes them again."""
+    so that neither a second use nor a lost executor computes them again. Files
+    of earlier steps that nothing uses any more are released."""
     ensure_checkpoint_dir(rows.sparkSession)
+    release_unused(rows.sparkSession)
     return rows.checkpoint()
 
 
