@@ -11,7 +11,9 @@ from fundlens.plans import (
     market,
     network,
     pipeline,
+    portfolio_links,
     quality,
+    round_details,
     staged,
 )
 from fundlens.streaming import feed_streams
@@ -89,4 +91,8 @@ WITH_SQL = {
     "approx_heavy_investors": (approx.approx_heavy_investors, "heavy_investors"),
     "approx_round_amount_quantiles": (approx.approx_round_amount_quantiles, "round_amount_quantiles"),
     "similar_investor_portfolios": (network.similar_investor_portfolios, "similar_portfolios"),
+    "investor_capital_in_dollars": (round_details.investor_capital_in_dollars, "investor_capital"),
+    "round_participation_shares": (round_details.round_participation_shares, "participation_shares"),
+    "time_to_next_round_curve": (round_details.time_to_next_round_curve, "next_round_curve"),
+    "link_portfolio_entries": (portfolio_links.link_portfolio_entries, "portfolio_links"),
 }
