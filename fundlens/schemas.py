@@ -242,3 +242,23 @@ FUNDING_BY_YEAR = _s(
     ("raised_amount", LongType()),
     ("funded_year", IntegerType()),
 )
+
+# Every loaded version of the company documents.
+COMPANY_VERSION_PROFILES = _s(
+    ("permalink", StringType()),
+    ("fetched_at", TimestampType()),
+    ("source", StringType()),
+    ("company_name", StringType()),
+    ("number_of_employees", IntegerType()),
+    ("total_money_raised", StringType()),
+    ("rounds", IntegerType()),
+)
+COMPANY_VERSION_FUNDING = _s(
+    ("permalink", StringType()),
+    ("fetched_at", TimestampType()),
+    ("raised_amount", AMOUNT),
+    ("funded_year", IntegerType()),
+    ("person_permalink", StringType()),
+    ("comp_permalink", StringType()),
+    ("fin_permalink", StringType()),
+)

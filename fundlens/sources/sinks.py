@@ -32,6 +32,12 @@ def table_location(spark: SparkSession, name: str, root: str | None = None) -> s
     return f"{(root or output_root(spark)).rstrip('/')}/{name}"
 
 
+def table_exists(spark: SparkSession, name: str, root: str | None = None) -> bool:
+    """Whether the table has been written: Spark leaves its marker last."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{table_location(spark, name, root)}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def write_table(
     df: DataFrame,
     name: str,

@@ -8,6 +8,7 @@ import pytest
 
 from fundlens.plans.cleanup_audit import legacy_cleanup_damage
 from fundlens.plans.document_history import company_profile_history, plan_next_fetches
+from fundlens.plans.incremental_loads import append_new_company_versions
 from fundlens.schemas import TABLES
 
 
@@ -86,3 +87,19 @@ def test_cleanup_audit_counts_damaged_cells(spark, folder):
     assert company["founded_day"] == (2, 0, 0)
     assert company["blog_url"] == (2, 1, 1)
     assert rows["staged_portfolio_rows", "investment_amt"] == (0, 0, 0)
+
+
+def test_incremental_load_stores_each_version_once(spark, folder, tmp_path):
+    def load():
+        rows = append_new_company_versions(spark, folder, str(tmp_path)).orderBy("permalink", "fetched_at").collect()
+        return [(r.permalink, r.fetched_at.month, r.source, r.company_name, r.rounds, r.funding_rows) for r in rows]
+
+    expected = [
+        ("a", 1, "snapshot", "A", 0, 0),
+        ("a", 2, "snapshot", "overruled", 0, 0),
+        ("a", 3, "feed", "A2", 0, 0),
+        ("a", 4, "feed", "A", 0, 0),
+        ("b", 12, "snapshot", "B", 1, 1),
+    ]
+    assert load() == expected
+    assert load() == expected
