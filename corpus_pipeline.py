@@ -23,6 +23,9 @@ from fundlens.llm.tokens import tokenizer_file
 from fundlens.session import fresh_output_dir
 from fundlens.sources.tables import read_table
 
+# Documents that share this part of their word shingles are near copies.
+NEAR_COPY_PERCENT = 80
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or a learned one."""
@@ -41,7 +44,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    dropped = near_duplicate_groups(docs).where("id != component").select(F.col("id").alias("doc_id"))
+    dropped = near_duplicate_groups(docs, percent=NEAR_COPY_PERCENT).where("id != component").select(F.col("id").alias("doc_id"))
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -12,8 +12,9 @@ these pairs. In crowded ones only those meet that share edits: two variants of
 one text are similar to each other but not to it only if they changed the same
 places alike.
 
-With 25 bands of 5 minima, two documents at the least similarity that counts
-(0.85) share no bucket with a chance below one in a million.
+There are as many bands as the least similarity that counts needs (25 for 0.85,
+37 for 0.8): two documents that are just similar enough share no bucket with a
+chance below one in a million.
 
 Defined results: a text with fewer words than a shingle is one shingle; a text
 without words, or null, has none and is linked with nothing. Rows that repeat
@@ -36,11 +37,12 @@ from fundlens.llm.shared import stored
 from fundlens.llm.words import Powers, hash_runs, hash_words, mixed, text_slices
 from fundlens.operators.components import star_components
 from fundlens.operators.metrics import salted_join
+from fundlens.operators.similarity import bands_for
 from fundlens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 85
-BANDS, BAND_MINIMA = 25, 5
+BAND_MINIMA = 5
 FIRST_BANDS = 5
 BITMAP_WORDS = 4
 SUMMARY = ("weight", "free", "lost", *(f"bits{k}" for k in range(BITMAP_WORDS)))
@@ -50,8 +52,6 @@ FEW_MEMBERS = 8  # buckets up to this size compare all their members
 SIGNATURE_SLACK = 0.18
 
 _RUNS = Powers(0xA0761D6478BD642F)
-_SEEDS = mixed(np.arange(2 * BANDS * BAND_MINIMA, dtype=np.uint64)).reshape(2, -1, 1)
-_FACTORS, _SHIFTS = _SEEDS[0] | np.uint64(1), _SEEDS[1]
 
 
 def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -66,25 +66,37 @@ def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> Iterator[np.nda
                 yield hash_runs(found.hashes[start:stop], stop - start, _RUNS) if stop > start else runs[:0]
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
+def hash_functions(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and shifts of so many universal hash functions."""
+    seeds = mixed(np.arange(2 * count, dtype=np.uint64)).reshape(2, -1, 1)
+    return seeds[0] | np.uint64(1), seeds[1]
+
+
+def minima(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:
     """The least value of the set under each universal hash function."""
-    least = np.full(len(_FACTORS), np.iinfo(np.uint64).max, np.uint64)
+    least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), 4096):
-        np.minimum(least, (_FACTORS * shingles[start : start + 4096] + _SHIFTS).min(axis=1), out=least)
+        np.minimum(least, (factors * shingles[start : start + 4096] + shifts).min(axis=1), out=least)
     return (least >> np.uint64(32)).astype("<u4")
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, digests, signatures = [], [], []
-        for shingles in shingle_sets(batch.column("text")):
-            sizes.append(len(shingles))
-            digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
-            signatures.append(minima(shingles).tobytes() if len(shingles) else None)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())],
-            names=["id", "size", "digest", "minima"],
-        )
+def _signatures(count: int):
+    """Sizes and digests of the shingle sets, and so many minima of each."""
+    functions = hash_functions(count)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, digests, signatures = [], [], []
+            for shingles in shingle_sets(batch.column("text")):
+                sizes.append(len(shingles))
+                digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
+                signatures.append(minima(shingles, *functions).tobytes() if len(shingles) else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())],
+                names=["id", "size", "digest", "minima"],
+            )
+
+    return sign
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,12 +264,12 @@ def near_duplicate_groups(
     """One row per document: id, size (of its shingle set), component (the
     smallest id that links reach from it, its own included).
 
-    ``percent``: two sets are linked from this share of common shingles on;
-    the bands are laid out for 85 and more."""
+    ``percent``: two sets are linked from this share of common shingles on."""
+    bands = bands_for(percent / 100, BAND_MINIMA)
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     own = rows.schema["id"]
     signed = rows.mapInArrow(
-        _signatures,
+        _signatures(bands * BAND_MINIMA),
         StructType([own, StructField("size", LongType()), StructField("digest", BinaryType()), StructField("minima", BinaryType())]),
     )
     signed = stored(signed)
@@ -265,7 +277,7 @@ def near_duplicate_groups(
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "minima")).alias("first")
     classes = stored(signed.where("size > 0").groupBy("digest").agg(first).select("digest", "first.id", "first.minima"))
     width = 4 * BAND_MINIMA
-    buckets = [F.xxhash64(F.lit(k), F.substring("minima", 1 + width * k, width)) for k in range(BANDS)]
+    buckets = [F.xxhash64(F.lit(k), F.substring("minima", 1 + width * k, width)) for k in range(bands)]
     members = classes.where("id is not null").select("id", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
     shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = stored(salted_join(members, shared.select("bucket"), "bucket", spread="id"))

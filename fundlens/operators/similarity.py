@@ -16,12 +16,24 @@ so every reported similarity is exact; only recall is probabilistic.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.operators.metrics import salted_join
 
 
+# The chance that a pair at the least similarity asked for is no candidate.
+MISSED = 5e-7
+
+
+def bands_for(least: float, rows: int) -> int:
+    """How many bands of ``rows`` minhashes find pairs from this similarity on,
+    but for a share of ``MISSED`` at most."""
+    return max(1, math.ceil(math.log(MISSED) / math.log1p(-min(least, 0.99) ** rows)))
+
+
 def _seeded_hash(value: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), value)
 

@@ -23,6 +23,7 @@ from fundlens.llm import (
     url_rules,
 )
 from fundlens.llm.tokens import tokenizer_file
+from fundlens.operators import similarity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, digest int, place int"
 
@@ -218,6 +219,22 @@ def test_toxicity(spark, nothing):
     assert toxicity.score_toxicity(nothing, empty).count() == 0
 
 
+def test_near_copies_of_the_pipeline(spark):
+    """Documents go from four fifths of common shingles on."""
+    import corpus_pipeline
+
+    base = words(7, 204)
+    # Of 200 shingles each, 180 and 170 are shared: 0.82 and 0.74 of all.
+    texts = [base, base[:184] + words(8, 20), words(9, 30) + base[:174]]
+    docs = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [0, 2]
+
+
+@pytest.mark.parametrize("least, rows", [(0.85, 5), (0.8, 5), (0.6, 3)])
+def test_bands_miss_hardly_a_pair(least, rows):
+    assert (1 - least**rows) ** similarity.bands_for(least, rows) < 1e-6
+
+
 def test_pipeline_stages(spark, docs, nothing, tmp_path):
     import corpus_pipeline
 
