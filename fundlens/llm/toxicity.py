@@ -1,7 +1,8 @@
 """Toxicity from a learned lexicon, found in spite of misspellings.
 
 The lexicon holds words, and stems with any ending, that occur in toxic
-documents far more than elsewhere. All Levenshtein automata of its long words
+documents far more than elsewhere. Stems have to be spelled right; words with a
+known stem stay in the lexicon, so that they are found misspelled as well. All Levenshtein automata of its long words
 run at once: a state is the set of places in the lexicon's trie that the
 letters so far can have reached, each with its number of edits. States and
 moves are worked out when a word first needs them, so a word without any near
@@ -202,14 +203,15 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def choose_terms(rows: list[tuple[str, bool, int]]) -> tuple[list[str], list[str]]:
     """Words and stems for a lexicon from (term, stem, toxic documents). A stem
-    is taken if it occurs in far more documents than any one word with it,
-    and stands for those words; the shortest stem stands for longer ones."""
+    is taken if it occurs in far more documents than any one word with it; the
+    shortest stem stands for longer ones. Words stay beside their stem, which
+    only finds them spelled right."""
     words = {term: n for term, stem, n in rows if not stem}
     stems: list[str] = []
     for term, _, n in sorted((r for r in rows if r[1]), key=lambda r: (len(r[0]), r[0])):
         if not term.startswith(tuple(stems)) and n > 1.5 * max((m for w, m in words.items() if w.startswith(term)), default=0):
             stems.append(term)
-    return sorted(w for w in words if not w.startswith(tuple(stems))), stems
+    return sorted(words), stems
 
 
 def learn_toxicity(

@@ -207,6 +207,14 @@ def test_lexicon_finds_terms_one_edit_away():
     assert {word: lexicon.match(word) for word in terms} == terms
 
 
+def test_words_with_a_stem_are_found_misspelled():
+    learned = [("scoundrel", False, 10), ("scoundrels", False, 9), ("scound", True, 19), ("villain", False, 5)]
+    lexicon = toxicity.Lexicon(*toxicity.choose_terms(learned))
+    # Misspelled on purpose for this test.
+    terms = {"scoundrel": 1, "scoundrelly": 1, "scuondrel": 0, "scaundrel": 2, "scondrels": 2, "villain": 1}
+    assert {word: lexicon.match(word) for word in terms} == terms
+
+
 def test_toxicity(spark, nothing):
     """The lexicon is learned; quoted terms do not count as abuse."""
     rows = [(k, " ".join(words(k, 30) + (["you", "villain", "and", "scoundrel"] if k % 3 == 0 else [])), int(k % 3 == 0)) for k in range(150)]
