@@ -69,11 +69,10 @@ def approx_heavy_investors(spark: SparkSession, data_dir: str, share: float = 0.
     )
 
 
-# Description near-duplicates: word 3-shingles, 20 bands of 5 minhashes.  A
-# pair with shingle Jaccard 0.8 is a candidate with probability
-# 1 - (1 - 0.8^5)^20 > 0.9999.
+# Description near-duplicates: word 3-shingles, bands of 5 minhashes.  There
+# are as many bands as the threshold needs to miss hardly a pair (37 for 0.8).
 SHINGLE_WORDS = 3
-TEXT_BANDS, TEXT_ROWS = 20, 5
+TEXT_ROWS = 5
 
 
 def words_of(text) -> F.Column:
@@ -129,8 +128,9 @@ def profile_description_near_duplicates(
     members = shingle_rows(reps, "entity", "words")
     # Signatures: a code-generated min aggregate per seed over the shingle
     # rows, partially aggregated within each task.
-    sigs = similarity.signatures_from_members(members, "entity", "shingle", TEXT_BANDS * TEXT_ROWS)
-    cands = similarity.lsh_candidates(sigs, "entity", TEXT_BANDS, TEXT_ROWS)
+    bands = similarity.bands_for(threshold, TEXT_ROWS)
+    sigs = similarity.signatures_from_members(members, "entity", "shingle", bands * TEXT_ROWS)
+    cands = similarity.lsh_candidates(sigs, "entity", bands, TEXT_ROWS)
     sizes = members.distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n"))
     near = similarity.exact_jaccard_members(cands, members, "entity", "shingle", sizes)
     return (

@@ -246,6 +246,17 @@ def test_description_near_duplicates_made_up(spark, tmp_path):
     ]
 
 
+def test_description_just_similar_enough(spark, tmp_path):
+    # Made-up descriptions that share 16 of 20 shingles, and no band among the first 20.
+    words = [f"w1127x{k}" for k in range(22)]
+    docs = [dict.fromkeys(schemas.COMPANY_DOC.names) | {"permalink": key, "description": " ".join(words[:18] + end)}
+            for key, end in (("a", words[18:20]), ("b", words[20:]))]
+    spark.createDataFrame(docs, schemas.COMPANY_DOC).write.parquet(str(tmp_path / "company_docs.parquet"))
+    spark.createDataFrame([], schemas.FINORG_DOC).write.parquet(str(tmp_path / "finorg_docs.parquet"))
+    found = approx.profile_description_near_duplicates(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in found] == [("company/a", "company/b", 0.8)]
+
+
 def test_forecast_beats_majority_on_held_out_year(spark, sf01):
     feats = models.company_year_features(current_company_docs(spark, sf01), 2013)
     result = models.train_raise_forecast(feats, 2013)
