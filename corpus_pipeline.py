@@ -6,15 +6,16 @@ result is written as Parquet before the next stage reads it, so a stage can be
 repeated alone.
 
 Defined results: documents without an id are never taken for copies. Rows that
-repeat a document whole count once. An empty table passes through all stages.
+repeat a document whole count once. Different texts under one id are different
+documents. An empty table passes through all stages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm.exact_dedup import group_copies
+from fundlens.llm.exact_dedup import group_copies, sha256
 from fundlens.llm.near_dedup import near_duplicate_groups
 from fundlens.llm.packing import pack_documents
 from fundlens.llm.quality_rules import judge_quality
@@ -33,19 +34,33 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return judged.where("kept").select("document.*")
 
 
+def _document_key(docs: DataFrame) -> tuple[Column, bool]:
+    """What tells documents apart, and whether ids repeat: only then it takes
+    a digest of the text beside the id. Null for documents without an id."""
+    doc_id = F.col("doc_id")
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return doc_id, False
+    return F.when(doc_id.isNotNull(), F.struct("doc_id", sha256(F.coalesce("text", F.lit(""))).alias("digest"))), True
+
+
+def _without(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
+    return docs.join(dropped, key == dropped["dropped key"], "left_anti").select(docs.columns)
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text, white space aside."""
-    found = group_copies(docs)
-    dropped = found.where("not kept").select(F.col("id").alias("doc_id"))
-    if not found.groupBy("id").count().where("count > 1").isEmpty():
+    key, repeated = _document_key(docs)
+    found = group_copies(docs.select(key.alias("key"), "text"), id_col="key")
+    if repeated:
         docs = docs.dropDuplicates(["doc_id", "text"])
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, key, found.where("not kept").select(F.col("id").alias("dropped key")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    dropped = near_duplicate_groups(docs, percent=NEAR_COPY_PERCENT).where("id != component").select(F.col("id").alias("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    key, _ = _document_key(docs)
+    found = near_duplicate_groups(docs.select(key.alias("key"), "text"), id_col="key", percent=NEAR_COPY_PERCENT)
+    return _without(docs, key, found.where("id != component").select(F.col("id").alias("dropped key")))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

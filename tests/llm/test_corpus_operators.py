@@ -238,6 +238,17 @@ def test_near_copies_of_the_pipeline(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [0, 2]
 
 
+def test_texts_that_share_an_id_stay_apart(spark):
+    """A copy goes, but not another text with its id."""
+    import corpus_pipeline
+
+    text, near, other = words(7, 204), edited(words(7, 204), 1, 1), words(9, 50)
+    for stage, copy in ((corpus_pipeline.drop_copies, text), (corpus_pipeline.drop_near_copies, near)):
+        rows = [(1, " ".join(text)), (2, " ".join(copy)), (2, " ".join(other)), (None, " ".join(copy))]
+        kept = stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+        assert Counter(map(tuple, kept)) == Counter([rows[0], *rows[2:]])
+
+
 @pytest.mark.parametrize("least, rows", [(0.85, 5), (0.8, 5), (0.6, 3)])
 def test_bands_miss_hardly_a_pair(least, rows):
     assert (1 - least**rows) ** similarity.bands_for(least, rows) < 1e-6
