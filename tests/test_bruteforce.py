@@ -220,6 +220,14 @@ def test_similar_portfolios_made_up_overlaps(spark):
     assert ("i0", "i1") in got and abs(got[("i0", "i1")] - 0.9) < 1e-12
 
 
+def test_portfolios_just_similar_enough(spark, monkeypatch):
+    # Made-up investors that share 3 of 5 companies, and no band among the first 50.
+    edges = [(f"c69682-{k}", investor) for investor, own in (("a", 3), ("b", 4)) for k in (0, 1, 2, own)]
+    monkeypatch.setattr(network, "current_company_docs", lambda *_: None)
+    monkeypatch.setattr(network, "company_investor_edges", lambda _: spark.createDataFrame(edges, "left string, right string"))
+    assert [tuple(r) for r in network.similar_investor_portfolios(spark, "").collect()] == [("a", "b", 0.6)]
+
+
 def test_description_near_duplicates_made_up(spark, tmp_path):
     # Made-up descriptions: a, b are near copies; c shares a few words.
     text = ("Builds solar inverters and battery storage for homes and small offices across the northern "
