@@ -79,9 +79,9 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         start = stop
 
 
-def hash_words(texts: pa.Array, fold_case: bool = False) -> Words:
+def hash_words(texts: pa.Array, fold_case: bool = False, breaks: np.ndarray = _SPACE) -> Words:
     """The 64-bit hash of every word of every text; null counts as empty.
-    fold_case: A-Z count as a-z."""
+    fold_case: A-Z count as a-z. breaks: which of the 256 bytes end a word."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     _, offsets, data = texts.buffers()
     ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -90,7 +90,7 @@ def hash_words(texts: pa.Array, fold_case: bool = False) -> Words:
         return Words(np.zeros(0, np.uint64), none, none[:0], none, np.zeros(0, np.uint8))
     raw = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]]
     ends = ends - ends[0]
-    space = _SPACE[raw]
+    space = breaks[raw]
     begins = ~space
     begins[1:] &= space[:-1]
     cuts = ends[:-1][ends[:-1] < len(raw)]
