@@ -8,9 +8,10 @@ on a band share a bucket. Every link is confirmed on the full sets.
 A bucket's members are first compared with one of them only. Large groups join
 up that way without pairs between all members. What may still be missing are
 links between members of different groups in one bucket. Small buckets compare
-these pairs. In crowded ones only those meet that share edits: two variants of
-one text are similar to each other but not to it only if they changed the same
-places alike.
+these pairs. In crowded ones each member is described by its edits: what sets it
+apart from the shingles that most members have. Those with few edits are linked
+through the one with the fewest, and others can only be similar to members that
+share some of their edits.
 
 There are as many bands as the least similarity that counts needs (25 for 0.85,
 37 for 0.8): two documents that are just similar enough share no bucket with a
@@ -29,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
@@ -47,6 +48,8 @@ FIRST_BANDS = 5
 BITMAP_WORDS = 4
 SUMMARY = ("weight", "free", "lost", *(f"bits{k}" for k in range(BITMAP_WORDS)))
 FEW_MEMBERS = 8  # buckets up to this size compare all their members
+REFERENCE_MEMBERS = 9
+EDITS_AT_ONCE = 50_000
 # Estimates from the minima this far below the threshold rule a pair out:
 # more than five standard errors.
 SIGNATURE_SLACK = 0.18
@@ -187,75 +190,100 @@ def _between(left: DataFrame, right: DataFrame, *carried: str, where: Column | N
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _by_edits(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Buckets of the members of crowded buckets by what sets them apart from
-    the first member a: the shingles they add to its set and those they lack.
+def _references(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """A set close to the members b of each group a: the shingles that most of
+    a few of them have. Any set would do; the closer, the fewer edits."""
+    by_hash = Window.partitionBy("a").orderBy(F.xxhash64("b"), "b")
+    some = pairs.withColumn("number", F.row_number().over(by_hash)).where(F.col("number") <= REFERENCE_MEMBERS)
+    some = some.join(sets.select(F.col("id").alias("b"), "shingles"), "b").groupBy("a").agg(F.collect_list("shingles").alias("sets"))
+
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            references = []
+            for held in batch.column("sets"):
+                shingles, times = np.unique(np.frombuffer(b"".join(held.as_py()), np.uint64), return_counts=True)
+                references.append(shingles[2 * times > len(held)].tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("a"), pa.array(references, pa.binary())], names=["a", "left"])
+
+    return some.mapInArrow(common, StructType([pairs.schema["a"], StructField("left", BinaryType())]))
+
+
+def _by_edits(pairs: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """What sets the members b of a group a apart from its reference: the
+    shingles they add to it and those they lack. Returns pairs that are similar
+    for certain, and buckets of members that share an edit.
 
     Let a member lack r shingles and add p, and weigh 100 r + percent p. By
     counting, two members are similar exactly if they share at least
-    (weight + weight - (100 - percent) |a|) / (100 + percent) of these edits.
-    If one of them is similar to a, and the other is not, or neither is, the
-    lighter one shares more than its weight / (100 + percent). So it is enough
-    to look up (seeks) all edits of those that are not similar to a, among so
-    many edits of each member (offers) that one of them must be a shared one.
-    Added shingles are offered first; independent edits hardly share them.
-
-    Each row also has what _may_share_enough() needs: the weight, the weight
-    that a allows (free), a bitmap of all edits, and how many edits fell on a
-    bit that was set already (lost)."""
+    (weight + weight - free) / (100 + percent) of these edits, where free is
+    (100 - percent) times the reference's size. So all whose weight fits into
+    free together with the least one are similar to that lightest member.
+    Of any other similar pair, the heavier one does not fit. It looks up (seeks)
+    all of its edits, and the lighter one shares so many of its own that it can
+    leave out all but one of these (offers the others). Added shingles are
+    offered first; independent edits hardly share them.
+
+    Each row also has what _may_share_enough() needs: weight, free, a bitmap of
+    all edits, and how many edits fell on a bit that was set already (lost)."""
     own = pairs.schema["b"].dataType
     fields = [StructField("first", own), StructField("id", own), StructField("edit", LongType())]
-    fields += [StructField("offers", IntegerType()), StructField("seeks", IntegerType())]
-    fields += [StructField(name, LongType()) for name in SUMMARY]
+    fields += [StructField(name, LongType()) for name in ("place", "edits", *SUMMARY)]
 
     def edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found, offers, seeks, summaries = [], [], [], [], []
+            owners, found, places, summaries, waiting = [], [], [], [], 0
             for k, (x, y) in enumerate(zip(batch.column("left"), batch.column("right"))):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
                 added, lacked = np.setdiff1d(y, x, True), np.setdiff1d(x, y, True)
-                weight = 100 * len(lacked) + percent * len(added)
-                apart = weight > (100 - percent) * len(x)
-                change = np.concatenate((added, lacked))
-                offered = len(change) - weight // (100 + percent)
+                change, count = np.concatenate((added, lacked)), len(added) + len(lacked)
                 bits = np.zeros(64 * BITMAP_WORDS, bool)
                 bits[change >> np.uint64(64 - 8)] = True
-                bitmap = np.packbits(bits).view(np.int64)
-                summaries.append([weight, (100 - percent) * len(x), len(change) - bits.sum(), *bitmap])
-                change = change if apart else change[:offered]
-                rows.append(np.full(len(change), k))
-                found.append(change)
-                offers.append(np.arange(len(change)) < offered)
-                seeks.append(np.full(len(change), apart))
-            if rows:
-                summary = np.array(summaries, np.int64)[np.concatenate(rows)]
-                rows = pa.array(np.concatenate(rows))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("a").take(rows),
-                        batch.column("b").take(rows),
-                        pa.array(np.concatenate(found).view(np.int64)),
-                        pa.array(np.concatenate(offers).astype(np.int32)),
-                        pa.array(np.concatenate(seeks).astype(np.int32)),
-                        *(pa.array(column) for column in summary.T),
-                    ],
-                    names=[field.name for field in fields],
-                )
-
-    rows = stored(_with_both(pairs, sets, "shingles").mapInArrow(edits, StructType(fields)))
+                weight = 100 * len(lacked) + percent * len(added)
+                summary = [count, weight, (100 - percent) * len(x), count - bits.sum(), *np.packbits(bits).view(np.int64)]
+                # A member without edits still has a row, as it may be the lightest.
+                found.append(change if count else np.zeros(1, np.uint64))
+                places.append(np.arange(max(count, 1)))
+                owners.append(np.full(max(count, 1), k))
+                summaries.append(np.tile(np.array(summary, np.int64), (max(count, 1), 1)))
+                waiting += max(count, 1)
+                if waiting >= EDITS_AT_ONCE or k + 1 == len(batch):
+                    ends = (batch.column(end).take(pa.array(np.concatenate(owners))) for end in ("a", "b"))
+                    columns = (np.concatenate(found).view(np.int64), np.concatenate(places), *np.concatenate(summaries).T)
+                    yield pa.RecordBatch.from_arrays([*ends, *map(pa.array, columns)], names=[field.name for field in fields])
+                    owners, found, places, summaries, waiting = [], [], [], [], 0
+
+    both = salted_join(pairs, _references(pairs, sets), "a", spread="b")
+    both = salted_join(both, sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b", spread="a")
+    rows = stored(both.mapInArrow(edits, StructType(fields)))
+    lightest = rows.where("place = 0").groupBy("first").agg(F.min(F.struct("weight", "id")).alias("lightest"))
+    rows = salted_join(rows, lightest, "first", spread="id")
+    least = F.col("lightest.weight")
+    near = rows.where((F.col("place") == 0) & (F.col("weight") + least <= F.col("free")) & (F.col("id") != F.col("lightest.id")))
+    near = near.select(F.col("lightest.id").alias("a"), F.col("id").alias("b")).distinct()
+    shared = F.greatest(
+        F.floor((F.col("weight") - least) / (100 + percent)) + 1, F.ceil((2 * F.col("weight") - F.col("free")) / (100 + percent))
+    )
+    rows = rows.where("edits > 0").withColumns(
+        {
+            "offers": (F.col("place") <= F.col("edits") - shared).cast("int"),
+            "seeks": (F.col("weight") + least > F.col("free")).cast("int"),
+        }
+    )
+    rows = stored(rows.where("offers + seeks > 0").drop("lightest", "place", "edits"))
     useful = rows.groupBy("first", "edit").agg(F.sum("offers").alias("offered"), F.sum("seeks").alias("sought"), F.count(F.lit(1)).alias("size"))
     useful = useful.where("offered > 0 and sought > 0 and size > 1").select("first", "edit")
     rows = salted_join(rows, useful, ["first", "edit"], spread="id")
-    return stored(rows.select(F.xxhash64("first", "edit").alias("bucket"), "id", "offers", "seeks", *SUMMARY))
+    return near, stored(rows.select(F.xxhash64("first", "edit").alias("bucket"), "id", "offers", "seeks", *SUMMARY))
 
 
 def _may_share_enough(percent: int) -> Column:
-    """False only where the bitmaps prove that two members share too few edits
-    to be similar: they share at most the common bits and the edits that fell
-    on a bit already set."""
+    """False only where a is the heavier one, or where the bitmaps prove that two
+    members share too few edits to be similar: they share at most the common
+    bits and the edits that fell on a bit already set."""
     common = sum(F.bit_count(F.col(f"bits{k}_a").bitwiseAND(F.col(f"bits{k}_b"))) for k in range(BITMAP_WORDS))
     shared = common + F.least("lost_a", "lost_b")
-    return shared * (100 + percent) >= F.col("weight_a") + F.col("weight_b") - F.col("free_a")
+    enough = shared * (100 + percent) >= F.col("weight_a") + F.col("weight_b") - F.col("free_a")
+    return enough & (F.col("weight_a") <= F.col("weight_b"))
 
 
 def near_duplicate_groups(
@@ -297,9 +325,9 @@ def near_duplicate_groups(
     labels = linked(labels, _with_one_member(_labelled(members, labels)))
     mixed_buckets = _mixed(_labelled(members, labels))
     few, crowded = (mixed_buckets.where(F.col("size") <= FEW_MEMBERS), mixed_buckets.where(F.col("size") > FEW_MEMBERS))
-    from_first = stored(crowded.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
-    labels = linked(labels, _between(few, few).unionByName(from_first))
-    edited = _by_edits(from_first, sets, percent)
+    grouped = stored(crowded.select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
+    near, edited = _by_edits(grouped, sets, percent)
+    labels = linked(labels, _between(few, few).unionByName(near))
     labels = linked(labels, _with_one_member(_labelled(edited, labels)))
     edited = _labelled(edited, labels)
     labels = linked(labels, _between(edited.where("offers = 1"), edited.where("seeks = 1"), *SUMMARY, where=_may_share_enough(percent)))
