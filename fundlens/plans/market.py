@@ -102,20 +102,22 @@ def syndicate_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def head_count_band(employees: Column) -> Column:
+    return (
+        F.when(employees.isNull() | (employees < 1), "unknown")
+        .when(employees <= 10, "1-10")
+        .when(employees <= 50, "11-50")
+        .when(employees <= 200, "51-200")
+        .when(employees <= 1000, "201-1000")
+        .otherwise("1001+")
+    )
+
+
 def funding_by_employee_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies, rounds and money raised by head-count band."""
     docs = current_company_docs(spark, data_dir)
-    n = F.col("number_of_employees")
-    band = (
-        F.when(n.isNull() | (n < 1), "unknown")
-        .when(n <= 10, "1-10")
-        .when(n <= 50, "11-50")
-        .when(n <= 200, "51-200")
-        .when(n <= 1000, "201-1000")
-        .otherwise("1001+")
-    )
     per_company = docs.select(
-        band.alias("band"),
+        head_count_band(F.col("number_of_employees")).alias("band"),
         array_length0(F.col("funding_rounds")).alias("n_rounds"),
         sum_amounts(_round_amounts(F.col("funding_rounds"))).alias("raised"),
     )
@@ -325,3 +327,44 @@ def institution_funding(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("degrees").cast("bigint").alias("degrees"),
         F.sum("person_total").alias("portfolio_total"),
     )
+
+
+INVESTOR_KINDS = {"person": "person", "company": "company", "financial_org": "financial-organization"}
+
+
+def _kinds_named(investments: Column) -> Column:
+    """The kinds of investor that a round names, or only 'none'."""
+
+    def named(field: str) -> Column:
+        return F.exists(investments, lambda entry: F.coalesce(entry[field]["permalink"] != "", F.lit(False)))
+
+    kinds = F.array_compact(F.array(*(F.when(named(field), kind) for field, kind in INVESTOR_KINDS.items())))
+    return F.when(F.size(kinds) > 0, kinds).otherwise(F.array(F.lit("none")))
+
+
+def funding_totals_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounds, companies and money by round year, head-count band and investor
+    kind, with subtotals ('all') for every combination of the three.
+
+    A round with investors of several kinds belongs to each of them, so
+    investor kinds are no grouping level like the others: every round gets a
+    row per kind and one for 'all', and year and band are grouped within these."""
+    rounds = current_company_docs(spark, data_dir).select(
+        "permalink", head_count_band(F.col("number_of_employees")).alias("band"), F.explode("funding_rounds").alias("round")
+    )
+    leveled = rounds.select(
+        "permalink",
+        "band",
+        F.coalesce(F.col("round.funded_year").cast("string"), F.lit("unknown")).alias("funded_year"),
+        whole_units(F.col("round.raised_amount")).alias("amount"),
+        F.explode(F.concat(_kinds_named(F.col("round.investments")), F.array(F.lit("all")))).alias("investor_kind"),
+    )
+    kind, year, band = F.col("investor_kind"), F.col("funded_year"), F.col("band")
+    levels = leveled.groupingSets([[kind, year, band], [kind, year], [kind, band], [kind]], kind, year, band)
+    totals = levels.agg(
+        F.count(F.lit(1)).alias("rounds"), F.count_distinct("permalink").alias("companies"), F.sum("amount").alias("amount")
+    )
+    every = F.lit("all")
+    return totals.select(
+        F.coalesce(year, every).alias("funded_year"), F.coalesce(band, every).alias("band"), kind, "rounds", "companies", "amount"
+    )

@@ -1,11 +1,14 @@
 """Jobs over funding round documents, which list what each investor paid:
-dollars per investor, shares of a round, and the wait for the next round."""
+dollars per investor and per round, shares of a round, and the wait for the
+next round."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fundlens.functions.money import whole_units
+from fundlens.operators.metrics import salted_join
 from fundlens.sources.documents import current_documents
 from fundlens.sources.tables import read_table
 
@@ -105,3 +108,33 @@ def time_to_next_round_curve(
         .where("raised > 0")
         .select("round_number", "months", "at_risk", "raised", "still_waiting")
     )
+
+
+def latest_rates(asked: DataFrame, rates: DataFrame) -> DataFrame:
+    """For each (currency, year) asked for: the rate of that year or, without
+    one, of the latest earlier year (rate_year, dollars_per_unit)."""
+    rate = F.struct(F.col("year").alias("rate_year"), "dollars_per_unit")
+    points = asked.select("currency", "year", F.lit(True).alias("asked")).unionByName(
+        rates.select("currency", "year", rate.alias("rate")), allowMissingColumns=True
+    )
+    points = points.groupBy("currency", "year").agg(F.max("asked").alias("asked"), F.max("rate").alias("rate"))
+    so_far = Window.partitionBy("currency").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
+    return points.withColumn("rate", F.last("rate", ignorenulls=True).over(so_far)).where("asked").select("currency", "year", "rate.*")
+
+
+def round_values_in_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value of every round in whole dollars, at the rate of its year or the
+    latest earlier one. Rates are looked up once per currency and year, so the
+    many rounds of one currency never gather in one task."""
+    rounds = current_rounds(spark, data_dir).withColumnRenamed("funded_year", "year")
+    rates = latest_rates(rounds.select("currency", "year").distinct(), read_table(spark, data_dir, "fx_rates"))
+    valued = salted_join(rounds, rates, ["currency", "year"], spread="round_id", how="left")
+    return valued.select(
+        "round_id",
+        "company_permalink",
+        F.col("year").alias("funded_year"),
+        "currency",
+        "raised_amount",
+        "rate_year",
+        whole_units(F.col("raised_amount") * F.col("dollars_per_unit")).alias("dollars"),
+    )

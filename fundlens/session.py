@@ -7,7 +7,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every fundlens session wants.  AQE re-plans joins, coalesces small
 # shuffles and splits skewed partitions (a few investors sit in a large share
@@ -67,6 +67,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in the shared checkpoint folder."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def release_unused(spark: SparkSession) -> None:
     """Let Spark delete the shuffle and checkpoint files that no DataFrame uses
     any more.

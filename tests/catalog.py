@@ -14,6 +14,7 @@ from fundlens.plans import (
     portfolio_links,
     quality,
     round_details,
+    search,
     staged,
 )
 from fundlens.streaming import feed_streams
@@ -95,4 +96,8 @@ WITH_SQL = {
     "round_participation_shares": (round_details.round_participation_shares, "participation_shares"),
     "time_to_next_round_curve": (round_details.time_to_next_round_curve, "next_round_curve"),
     "link_portfolio_entries": (portfolio_links.link_portfolio_entries, "portfolio_links"),
+    "match_misspelled_portfolio_names": (portfolio_links.match_misspelled_portfolio_names, "misspelled_portfolio_names"),
+    "round_values_in_dollars": (round_details.round_values_in_dollars, "round_values"),
+    "search_descriptions": (search.search_descriptions, "description_search"),
+    "funding_totals_by_level": (market.funding_totals_by_level, "funding_levels"),
 }
