@@ -13,9 +13,8 @@ For current documents and round totals, late responses are handled by the
 aggregation state, not by a watermark: the latest version of a key is a
 ``max`` over (fetched_at, response_id), so an older response never replaces
 a newer one however late it arrives, and repeated deliveries are removed by
-response id before they are counted.  The hourly monitor only has to count
-responses up to a known lateness, so it uses a watermark and its state stays
-bounded.
+response id before they are counted.  No job uses a watermark, as responses of
+any age count; the state keeps every response id where they are counted.
 """
 
 from __future__ import annotations
@@ -28,9 +27,12 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.money import whole_units
 from fundlens.operators import feed as feed_ops
+from fundlens.operators.flatten import funding_rounds
 from fundlens.schemas import DOC_FEED
-from fundlens.session import dataset_tag, ensure_checkpoint_dir, output_root
+from fundlens.session import checkpointed, dataset_tag, ensure_checkpoint_dir, output_root
+from fundlens.sources.documents import seed_keys
 from fundlens.sources.sinks import read_back
+from fundlens.sources.tables import read_table
 
 
 def feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -82,7 +84,9 @@ def upsert_sink(
         earlier = [v for v in _versions(spark, path) if v <= batch_id]
         if earlier:
             stored = read_back(spark, f"{path}/version={earlier[-1]}").select(*batch.columns)
-            merged = stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+            # Unknown key values equal each other.
+            replaced = [stored[key].eqNullSafe(batch[key]) for key in keys]
+            merged = stored.join(batch, replaced, "left_anti").unionByName(batch)
         else:
             merged = batch
         writer = merged.write.mode("overwrite")
@@ -93,12 +97,23 @@ def upsert_sink(
     return merge
 
 
-def current_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The latest committed version of a streamed table, in ``columns`` order."""
+def replace_sink(path: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function for complete results: each is the next version."""
+
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/version={batch_id + 1}")
+
+    return replace
+
+
+def current_table(updates: DataFrame, path: str) -> DataFrame:
+    """The latest committed version of a streamed table, with the columns of its
+    updates; no rows if nothing has arrived yet."""
+    spark = updates.sparkSession
     versions = _versions(spark, path)
     if not versions:
-        raise RuntimeError(f"no committed version under {path}")
-    return spark.read.parquet(f"{path}/version={versions[-1]}").select(*columns)
+        return spark.createDataFrame([], updates.schema)
+    return spark.read.parquet(f"{path}/version={versions[-1]}").select(*updates.columns)
 
 
 def run_available(
@@ -153,7 +168,7 @@ def run_current_documents(
     ckpt, table = _state_paths(spark, "current_documents", state_tag)
     updates = current_document_updates(feed_stream(spark, feed_path, max_files_per_trigger))
     run_available(updates, ckpt, upsert_sink(table, ["kind", "permalink"], partition_by=["kind"]))
-    return current_table(spark, table, updates.columns)
+    return current_table(updates, table)
 
 
 def stream_current_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +197,7 @@ def run_hourly_counts(
     ckpt, table = _state_paths(spark, "hourly_fetch_counts", state_tag)
     updates = hourly_counts(feed_stream(spark, feed_path, max_files_per_trigger))
     run_available(updates, ckpt, upsert_sink(table, ["window_start", "kind"]))
-    return current_table(spark, table, updates.columns)
+    return current_table(updates, table)
 
 
 def feed_hourly_fetch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,10 +244,84 @@ def run_round_totals(
     ckpt, table = _state_paths(spark, "company_round_totals", state_tag)
     updates = round_total_updates(feed_stream(spark, feed_path, max_files_per_trigger))
     run_available(updates, ckpt, upsert_sink(table, ["permalink"]))
-    return current_table(spark, table, updates.columns)
+    return current_table(updates, table)
 
 
 def stream_company_round_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round count, raised total and investments per company from its latest
     document in the feed, kept by a restartable stream."""
     return run_round_totals(spark, landed_feed_path(data_dir), dataset_tag(data_dir))
+
+
+def new_round_updates(stream: DataFrame, watched: DataFrame, stored_rounds: DataFrame) -> DataFrame:
+    """Rounds in valid documents of watched companies that the stored ones lack,
+    each with its earliest sighting. A round is known by company, whole amount
+    and year. The earliest sighting does not depend on how often or in which
+    order documents arrive."""
+    rounds = F.try_variant_get(F.col("v"), "$.funding_rounds", "array<struct<raised_amount:decimal(20,2),funded_year:int>>")
+    shown = (
+        _valid(stream)
+        .where(F.col("kind") == "company")
+        .join(watched, "permalink", "left_semi")
+        .select("permalink", "fetched_at", "response_id", F.explode(rounds).alias("round"))
+        .select("permalink", whole_units(F.col("round.raised_amount")).alias("raised_amount"), "round.funded_year", "fetched_at", "response_id")
+    )
+    key = ["permalink", "raised_amount", "funded_year"]
+    known = stored_rounds.select(*(F.col(name).alias(f"known_{name}") for name in key))
+    new = shown.join(known, [F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in key], "left_anti")
+    return new.groupBy(*key).agg(F.min(F.struct("fetched_at", "response_id")).alias("first")).select(
+        *key, F.col("first.fetched_at").alias("first_seen_at"), F.col("first.response_id").alias("response_id")
+    )
+
+
+def run_new_round_alerts(
+    spark: SparkSession, feed_path: str, data_dir: str, state_tag: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Alerts from the feed at ``feed_path``, against the seed lists and company
+    documents of ``data_dir``."""
+    ckpt, table = _state_paths(spark, "new_round_alerts", state_tag)
+    watched = checkpointed(seed_keys(read_table(spark, data_dir, "seed_lists")))
+    stored = funding_rounds(read_table(spark, data_dir, "company_docs").join(watched, "permalink", "left_semi"))
+    stored = stored.select("permalink", whole_units(F.col("raised_amount")).alias("raised_amount"), "funded_year")
+    updates = new_round_updates(feed_stream(spark, feed_path, max_files_per_trigger), watched, checkpointed(stored.distinct()))
+    run_available(updates, ckpt, upsert_sink(table, ["permalink", "raised_amount", "funded_year"]))
+    return current_table(updates, table)
+
+
+def stream_new_round_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funding rounds of watched companies that a fetched document shows and the
+    stored documents lack, kept by a restartable stream."""
+    return run_new_round_alerts(spark, landed_feed_path(data_dir), data_dir, dataset_tag(data_dir))
+
+
+def fetch_bursts(stream: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Runs of responses of one kind, each fetched less than ``gap_minutes``
+    after the one before. A late response can extend a burst or join two."""
+    # A response exactly at the end of a session window still belongs to it.
+    gap = f"{60_000_000 * gap_minutes - 1} microseconds"
+    responses = stream.select("response_id", "kind", "fetched_at", "http_status").dropDuplicates(["response_id"])
+    return (
+        responses.groupBy(F.session_window("fetched_at", gap), "kind")
+        .agg(
+            F.min("fetched_at").alias("burst_start"),
+            F.max("fetched_at").alias("burst_end"),
+            F.count(F.lit(1)).alias("responses"),
+            F.count_if(F.col("http_status") != 200).alias("failures"),
+        )
+        .drop("session_window")
+    )
+
+
+def run_fetch_bursts(
+    spark: SparkSession, feed_path: str, state_tag: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    ckpt, table = _state_paths(spark, "fetch_bursts", state_tag)
+    updates = fetch_bursts(feed_stream(spark, feed_path, max_files_per_trigger))
+    # Bursts that joined must go, so every result replaces the one before.
+    run_available(updates, ckpt, replace_sink(table), mode="complete")
+    return current_table(updates, table)
+
+
+def feed_fetch_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of fetches per kind, with their length, responses and failures."""
+    return run_fetch_bursts(spark, landed_feed_path(data_dir), dataset_tag(data_dir))

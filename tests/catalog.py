@@ -98,6 +98,8 @@ WITH_SQL = {
     "link_portfolio_entries": (portfolio_links.link_portfolio_entries, "portfolio_links"),
     "match_misspelled_portfolio_names": (portfolio_links.match_misspelled_portfolio_names, "misspelled_portfolio_names"),
     "round_values_in_dollars": (round_details.round_values_in_dollars, "round_values"),
+    "stream_new_round_alerts": (feed_streams.stream_new_round_alerts, "new_round_alerts"),
+    "feed_fetch_bursts": (feed_streams.feed_fetch_bursts, "fetch_bursts"),
     "search_descriptions": (search.search_descriptions, "description_search"),
     "funding_totals_by_level": (market.funding_totals_by_level, "funding_levels"),
 }

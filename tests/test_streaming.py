@@ -4,9 +4,12 @@ both equal the batch statement of the result."""
 
 import uuid
 
+import pytest
+
 from oracle import compare
 
 from fundlens.plans.reference_sql import reference_sql
+from fundlens.schemas import TABLES
 from fundlens.sources.tables import read_table
 from fundlens.streaming import feed_streams
 
@@ -61,6 +64,36 @@ def test_round_totals_restart(spark, sf001, tmp_path):
     _restart_equals_single_run(spark, sf001, tmp_path, feed_streams.run_round_totals, "company_round_totals")
 
 
+def test_fetch_bursts_restart(spark, sf001, tmp_path):
+    _restart_equals_single_run(spark, sf001, tmp_path, feed_streams.run_fetch_bursts, "fetch_bursts")
+
+
+def test_new_round_alerts_restart(spark, sf001, tmp_path):
+    def run(spark, feed_path, tag, files):
+        return feed_streams.run_new_round_alerts(spark, feed_path, sf001, tag, files)
+
+    _restart_equals_single_run(spark, sf001, tmp_path, run, "new_round_alerts")
+
+
+def test_late_response_joins_two_bursts(spark, tmp_path):
+    # Made-up responses: the last to arrive lies between the others.
+    found, tag = [], uuid.uuid4().hex[:8]
+    for number, time in enumerate(("10:00:00", "11:59:59", "11:00:00", "10:59:59.999999")):
+        row = spark.sql(f"select {number}L response_id, 'company' kind, timestamp'2013-05-20 {time}' fetched_at, 200 http_status")
+        row.write.parquet(str(tmp_path / f"part-{number}"))
+        rows = feed_streams.run_fetch_bursts(spark, f"{tmp_path}/part-*", tag).collect()
+        found.append(sorted(row.responses for row in rows))
+    assert found == [[1], [1, 1], [1, 2], [4]]
+
+
+@pytest.mark.parametrize("job", ["stream_current_documents", "feed_hourly_fetch_counts", "stream_company_round_totals",
+                                 "stream_new_round_alerts", "feed_fetch_bursts"])
+def test_empty_feed_gives_an_empty_table(spark, tmp_path, job):
+    for name in ("doc_feed", "seed_lists", "company_docs"):
+        spark.createDataFrame([], TABLES[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert getattr(feed_streams, job)(spark, str(tmp_path)).collect() == []
+
+
 def test_hourly_counts_take_late_responses(spark, tmp_path):
     # Made-up responses: those that arrive last were fetched ten days earlier.
     runs, tag = [], uuid.uuid4().hex[:8]
