@@ -1,5 +1,5 @@
 """Graph algorithms on edge DataFrames: connected components by star
-contraction, breadth-first hop distances, and weighted PageRank.
+contraction, breadth-first hop distances, and PageRank over shared groups.
 
 All three iterate joins and aggregations keyed by node.  An investor named
 in a large share of all rounds is a hot key: every aggregation by node is
@@ -13,7 +13,7 @@ lets a lost executor recompute from the last checkpoint.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.operators.components import star_components
@@ -21,9 +21,10 @@ from fundlens.operators.metrics import salted_join
 from fundlens.operators.sizing import partitions_for, shuffle_partitions
 from fundlens.session import ensure_checkpoint_dir
 
-# Transition rows per partition in PageRank rounds.
+# Member rows per partition in PageRank rounds.
 ROWS_PER_ROUND_PARTITION = 50_000
 
+
 class _Iteration:
     """Round state of an iterative algorithm.
 
@@ -105,72 +106,60 @@ def bipartite_hops(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     return visited_left
 
 
-def weighted_pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
+def shared_group_pagerank(
+    members: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
     max_rounds: int = 500,
     check_every: int = 6,
 ) -> DataFrame:
-    """PageRank on a weighted directed edge list (src, dst, weight); the
-    mass of nodes without out-edges is spread evenly.  ``nodes``: (node).
-    Returns (node, score) with scores summing to 1.
-
-    Iterates y <- (1 - d)/n + d * P'y, where mass reaching a node without
-    out-edges is dropped instead of spread.  That system's fixed point is
-    proportional to the PageRank vector with the dropped mass spread evenly,
-    so one normalization at the end gives the exact answer and no round
-    needs a global aggregate.  The L1 change is checked every
-    ``check_every`` rounds against ``tol``.
-
-    The transition table is hash-partitioned by source and the score table
-    by node with the same partition count, so each round joins them without
-    moving either; only the per-destination sums are shuffled.
+    """PageRank of nodes that are linked once for each group they share; nodes
+    that share none spread their score evenly. ``members``: distinct (group,
+    node). Returns (node, score) with scores summing to 1.
+
+    No pair of nodes is ever built. A node sends an equal part of its score
+    along each of its links, so what a member receives from a group is the sum
+    of all members' parts less its own, and a group of n members costs n rows.
+
+    Iterates y <- (1 - d)/n + d * P'y, where the score of nodes without links is
+    dropped instead of spread. That system's fixed point is proportional to the
+    PageRank vector with the dropped score spread evenly, so one normalization
+    at the end gives the exact answer and no round needs a global aggregate. The
+    L1 change is checked every ``check_every`` rounds against ``tol``.
+
+    The members are hash-partitioned by node like the scores, so each round joins
+    them without moving either; then they move once to their groups and back.
     """
-    spark = nodes.sparkSession
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    node_set = nodes.select("node").distinct()
-    # Transition rows plus one zero-weight self row per node: joining the
-    # scores once then yields both the inflow of every node and its previous
-    # score, so each round reads the previous round exactly once and a few
-    # rounds can be chained into one plan.
-    raw = (
-        edges.join(out_w, "src")
-        .select(
-            F.col("src").alias("node"),
-            "dst",
-            (F.col("weight") / F.col("out_weight")).alias("p"),
-            F.lit(False).alias("self"),
-        )
-        .unionByName(
-            node_set.select("node", F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("self"))
-        )
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    # Rounds shuffle one row per transition; size the partitions from the
-    # transition count (the session setting may be far too high or low).
-    parts = partitions_for(raw.count(), ROWS_PER_ROUND_PARTITION)
-    trans = raw.repartition(parts, "node").persist(StorageLevel.MEMORY_AND_DISK)
-    trans.count()
-    raw.unpersist()
+    spark = members.sparkSession
+    sizes = members.groupBy("group").agg((F.count(F.lit(1)) - 1).alias("others"))
+    members = members.join(sizes, "group")
+    links = members.groupBy("node").agg(F.sum("others").alias("links"))
+    members = salted_join(members, links, "node", spread="group").select("group", "node", "links")
+    members = members.persist(StorageLevel.MEMORY_AND_DISK)
+    # Size the partitions from the row count (the session setting may be far too
+    # high or low).
+    parts = partitions_for(members.count(), ROWS_PER_ROUND_PARTITION)
+    placed = members.repartition(parts, "node").persist(StorageLevel.MEMORY_AND_DISK)
+    placed.count()
+    members.unpersist()
     with shuffle_partitions(spark, parts):
         it = _Iteration(spark)
-        state = it.keep(node_set.repartition(parts, "node"))
+        state = it.keep(placed.select("node").distinct())
         n = state.count()
         if n == 0:
-            trans.unpersist()
+            placed.unpersist()
             return state.select("node", F.lit(None).cast("double").alias("score"))
         state = state.select("node", F.lit(1.0 / n).alias("score"), F.lit(None).cast("double").alias("old"))
         teleport = (1.0 - damping) / n
+        sent = F.when(F.col("links") > 0, F.col("score") / F.col("links")).otherwise(0.0)
+        received = F.sum("sent").over(Window.partitionBy("group")) - F.col("sent")
         for r in range(1, max_rounds + 1):
             state = (
-                trans.join(state.select("node", "score"), "node")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(
-                    F.sum(F.col("p") * F.col("score")).alias("inflow"),
-                    F.max(F.when(F.col("self"), F.col("score"))).alias("old"),
-                )
+                placed.join(state.select("node", "score"), "node")
+                .select("group", "node", "score", sent.alias("sent"))
+                .select("node", "score", received.alias("received"))
+                .groupBy("node")
+                .agg(F.sum("received").alias("inflow"), F.first("score").alias("old"))
                 .select("node", (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("score"), "old")
             )
             if r % check_every == 0:
@@ -179,9 +168,9 @@ def weighted_pagerank(
                 if delta < tol:
                     break
         else:
-            trans.unpersist()
+            placed.unpersist()
             raise RuntimeError(f"scores still change after {max_rounds} rounds; allow more rounds or a larger tolerance")
         state = it.keep(state)
         total = state.agg(F.sum("score")).collect()[0][0]
-        trans.unpersist()
+        placed.unpersist()
         return state.select("node", (F.col("score") / F.lit(total)).alias("score"))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.text import fold_key
 from fundlens.operators import feed as feed_ops
-from fundlens.session import dataset_tag, output_root
+from fundlens.schemas import FEED_KIND_SCHEMAS
+from fundlens.session import checkpointed, dataset_tag, output_root
 from fundlens.sources.documents import latest_per_key
 from fundlens.sources.sinks import commit_version, latest_version, read_version, table_location, write_table
 from fundlens.sources.tables import read_table
@@ -19,25 +20,26 @@ OUTCOME_COLUMNS = ["response_id", "kind", "fetched_at", "http_status", "outcome"
 
 
 def ingest_doc_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Parse every distinct response once and write it to the responses
-    table, partitioned by kind and outcome: the ``outcome=ok`` partitions
-    hold the parsed documents of each kind, every other partition is the
-    quarantine (with the raw body).  Returns the outcome per response."""
-    classified = feed_ops.classify_responses(read_table(spark, data_dir, "doc_feed"))
-    stored = write_table(classified, "feed_responses", root, partition_by=["kind", "outcome"])
-    return stored.select(*OUTCOME_COLUMNS)
+    """Parse every distinct response once. Good documents go to one table per
+    kind, each with the schema of its kind, all others with their raw body to
+    the quarantine. Returns the outcome per response, which is a table too."""
+    tag = dataset_tag(data_dir)
+    classified = checkpointed(feed_ops.classify_responses(read_table(spark, data_dir, "doc_feed")))
+    for kind in FEED_KIND_SCHEMAS:
+        write_table(feed_ops.documents_of_kind(classified, kind), f"feed_documents/{tag}/{kind}", root)
+    rejected = classified.where(F.col("outcome") != feed_ops.OK).drop("doc", "permalink")
+    write_table(rejected, f"feed_quarantine/{tag}", root, partition_by=["kind", "outcome"])
+    return write_table(classified.select(*OUTCOME_COLUMNS), f"feed_outcomes/{tag}", root)
 
 
-def feed_documents(spark: SparkSession, kind: str, root: str | None = None) -> DataFrame:
-    """Parsed documents of one kind from the ingested responses table."""
-    path = table_location(spark, "feed_responses", root)
-    return feed_ops.documents_of_kind(spark.read.parquet(path), kind)
+def feed_documents(spark: SparkSession, data_dir: str, kind: str, root: str | None = None) -> DataFrame:
+    """Ingested documents of one kind."""
+    return spark.read.parquet(table_location(spark, f"feed_documents/{dataset_tag(data_dir)}/{kind}", root))
 
 
-def feed_quarantine(spark: SparkSession, root: str | None = None) -> DataFrame:
+def feed_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Responses that failed, were malformed or had no usable key."""
-    path = table_location(spark, "feed_responses", root)
-    return spark.read.parquet(path).where(F.col("outcome") != feed_ops.OK)
+    return spark.read.parquet(table_location(spark, f"feed_quarantine/{dataset_tag(data_dir)}", root))
 
 
 def _round_count(rounds) -> F.Column:

@@ -14,6 +14,7 @@ from fundlens import schemas
 from fundlens.functions.arrays import array_length0
 from fundlens.operators import flatten, metrics
 from fundlens.operators.investors import investor_model
+from fundlens.session import dataset_tag
 from fundlens.sources.documents import (
     current_company_docs,
     current_documents,
@@ -25,23 +26,29 @@ from fundlens.sources.sinks import write_table
 from fundlens.sources.tables import read_table
 
 
+def _table(name: str, data_dir: str) -> str:
+    """Each input folder has its own tables, so loading one never replaces the
+    files behind a result of another."""
+    return f"{name}/{dataset_tag(data_dir)}"
+
+
 def load_company_profiles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """company_data: one row per company from its current document."""
     docs = current_company_docs(spark, data_dir)
-    return write_table(flatten.company_profiles(docs), "company_data", root, schemas.COMPANY_DATA)
+    return write_table(flatten.company_profiles(docs), _table("company_data", data_dir), root, schemas.COMPANY_DATA)
 
 
 def load_company_funding(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """company_funding: one row per round investor of current documents."""
     docs = current_company_docs(spark, data_dir)
-    return write_table(flatten.company_funding(docs), "company_funding", root, schemas.COMPANY_FUNDING)
+    return write_table(flatten.company_funding(docs), _table("company_funding", data_dir), root, schemas.COMPANY_FUNDING)
 
 
 def discover_investors(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """investors: distinct (investor, investor_type) named in company rounds."""
     docs = current_company_docs(spark, data_dir)
     found = flatten.discover_investors(flatten.company_funding(docs))
-    return write_table(found, "investors", root, schemas.INVESTORS)
+    return write_table(found, _table("investors", data_dir), root, schemas.INVESTORS)
 
 
 def _model(spark: SparkSession, data_dir: str):
@@ -55,19 +62,19 @@ def _model(spark: SparkSession, data_dir: str):
 def load_investor_profiles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """investor_data: every discovered investor routed to the document of its
     type and flattened (persons one row per degree)."""
-    return write_table(_model(spark, data_dir).profiles(), "investor_data", root, schemas.INVESTOR_DATA)
+    return write_table(_model(spark, data_dir).profiles(), _table("investor_data", data_dir), root, schemas.INVESTOR_DATA)
 
 
 def load_investor_portfolios(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """investor_funding: one row per portfolio entry of every routed document."""
-    return write_table(_model(spark, data_dir).portfolios(), "investor_funding", root, schemas.INVESTOR_FUNDING)
+    return write_table(_model(spark, data_dir).portfolios(), _table("investor_funding", data_dir), root, schemas.INVESTOR_FUNDING)
 
 
 def build_funding_by_year(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """funding_by_year: distinct (company, amount, year) of rounds with investors."""
     docs = current_company_docs(spark, data_dir)
     by_year = metrics.distinct_rounds(flatten.company_funding(docs))
-    return write_table(by_year, "funding_by_year", root, schemas.FUNDING_BY_YEAR)
+    return write_table(by_year, _table("funding_by_year", data_dir), root, schemas.FUNDING_BY_YEAR)
 
 
 def select_seed_documents(spark: SparkSession, data_dir: str, list_name: str | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ from fundlens.functions.money import whole_units
 from fundlens.operators import flatten
 from fundlens.operators.sizing import persisted_and_sized
 from fundlens.operators.investors import investor_model
-from fundlens.plans.network import coinvestment_weights, round_investor_sets
+from fundlens.plans.network import round_investor_sets
 from fundlens.sources.documents import current_company_docs, current_finorg_docs, current_person_docs
 
 FORECAST_FEATURES = [
@@ -137,6 +137,7 @@ CLUSTER_FEATURES = [
     "log_rounds",
     "log_companies",
     "first_year",
+    "undated",
     "year_span",
     "mean_log_amount",
     "unknown_amount_share",
@@ -168,8 +169,11 @@ def investor_features(
         F.avg(F.col("amount").isNull().cast("double")).alias("unknown_amount_share"),
         F.avg(F.col("syn").cast("double")).alias("mean_syndicate"),
     )
-    partners = coinvestment_weights(ri).groupBy(F.col("src").alias("investor")).agg(
-        F.log1p(F.count(F.lit(1)).cast("double")).alias("log_coinvestors")
+    # A sketch of each round's investors, merged over an investor's rounds, counts
+    # its partners and itself without any pair of investors.
+    sketches = ri.groupBy("permalink", "round_index").agg(F.hll_sketch_agg("investor").alias("sketch"))
+    partners = ri.join(sketches, ["permalink", "round_index"]).groupBy("investor").agg(
+        F.log(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double")).alias("log_coinvestors")
     )
     totals = investor_model(current_company, current_person, current_finorg).totals().select(
         F.col("permalink").alias("investor"),
@@ -177,6 +181,10 @@ def investor_features(
         F.log1p(F.coalesce(F.col("total"), F.lit(0)).cast("double")).alias("log_portfolio_total"),
     )
     feats = behaviour.join(partners, "investor", "left").join(totals, "investor", "left")
+    # Investors without a dated round take the mean year, so that it tells nothing
+    # about them, and a flag.
+    mean_year = behaviour.agg(F.avg("first_year")).first()[0] or 0.0
+    feats = feats.withColumn("undated", F.col("first_year").isNull().cast("double")).fillna(mean_year, subset=["first_year"])
     return feats.fillna(0.0, subset=CLUSTER_FEATURES)
 
 

@@ -9,11 +9,14 @@ from fundlens.plans import (
     investor_reports,
     loads,
     market,
+    migration,
     network,
     pipeline,
     portfolio_links,
     quality,
+    refresh,
     round_details,
+    round_sources,
     search,
     staged,
 )
@@ -98,6 +101,10 @@ WITH_SQL = {
     "link_portfolio_entries": (portfolio_links.link_portfolio_entries, "portfolio_links"),
     "match_misspelled_portfolio_names": (portfolio_links.match_misspelled_portfolio_names, "misspelled_portfolio_names"),
     "round_values_in_dollars": (round_details.round_values_in_dollars, "round_values"),
+    "refresh_growth_ranking": (refresh.refresh_growth_ranking, "refreshed_growth"),
+    "funding_known_over_time": (refresh.funding_known_over_time, "known_funding"),
+    "merge_round_sources": (round_sources.merge_round_sources, "merged_rounds"),
+    "migrate_staged_companies": (migration.migrate_staged_companies, "migrated_companies"),
     "stream_new_round_alerts": (feed_streams.stream_new_round_alerts, "new_round_alerts"),
     "feed_fetch_bursts": (feed_streams.feed_fetch_bursts, "fetch_bursts"),
     "search_descriptions": (search.search_descriptions, "description_search"),

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundlens import schemas
-from fundlens.operators import flatten, similarity
+from fundlens.operators import flatten, graph, similarity
 from fundlens.plans import approx, models, network
 from fundlens.sources.documents import current_company_docs, current_finorg_docs, current_person_docs, seed_keys
 from fundlens.sources.tables import read_table
@@ -172,6 +172,32 @@ def test_pagerank_fixed_point(spark, sf001):
         assert abs(got[v] - x[idx[v]]) < 1e-9
 
 
+def test_pagerank_of_a_very_large_round(spark):
+    """5,000 members of one group and one more link: 25 million pairs, none built."""
+    members = spark.range(5000).selectExpr("0 as group", "id as node").union(spark.sql("select 1, id from range(2)"))
+    scores = {r.node: r.score for r in graph.shared_group_pagerank(members).collect()}
+    assert len(scores) == 5000 and abs(sum(scores.values()) - 1.0) < 1e-9
+    assert abs(scores[0] - scores[1]) < 1e-15 and scores[0] > scores[2]
+    assert max(scores[n] for n in range(2, 5000)) - min(scores[n] for n in range(2, 5000)) < 1e-15
+
+
+def test_partners_and_unknown_years_of_clustered_investors(spark, sf001):
+    partners, dated = defaultdict(set), defaultdict(list)
+    rounds = defaultdict(set)
+    for company, place, investor, _, year in edges_of(spark, sf001):
+        if investor is not None:
+            rounds[company, place].add(investor)
+            dated[investor].append(year)
+    for members in rounds.values():
+        for investor in members:
+            partners[investor] |= members
+    docs = (current_company_docs(spark, sf001), current_person_docs(spark, sf001), current_finorg_docs(spark, sf001))
+    for row in models.investor_features(*docs).collect():
+        assert abs(math.exp(row.log_coinvestors) / len(partners[row.investor]) - 1) < 0.05
+        assert row.undated == float(all(year is None for year in dated[row.investor]))
+        assert row.first_year > 1900
+
+
 def _jaccard_brute(sets, min_size=3):
     keys = sorted(k for k, s in sets.items() if len(s) >= min_size)
     out = {}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from fundlens.functions.json_cells import unwrap_decimal, unwrap_int, unwrap_string
 from fundlens.operators import flatten
 from fundlens.plans import feed_jobs, quality, staged
+from fundlens.schemas import TABLES
 from fundlens.sources.documents import current_company_docs, scan_json_docs
 from fundlens.sources.tables import read_table
 
@@ -65,9 +66,11 @@ def test_validation_splits_documents(spark, odd):
 def test_ingested_feed_by_kind(spark, odd):
     outcomes = feed_jobs.ingest_doc_feed(spark, odd)
     counts = {r.outcome: r["count"] for r in outcomes.groupBy("outcome").count().collect()}
-    quarantined = feed_jobs.feed_quarantine(spark).count()
+    quarantined = feed_jobs.feed_quarantine(spark, odd).count()
     assert quarantined == sum(v for k, v in counts.items() if k != "ok")
-    docs = feed_jobs.feed_documents(spark, "company")
+    docs = feed_jobs.feed_documents(spark, odd, "company")
+    assert {*docs.columns} == {*TABLES["company_docs"].names, "response_id"}
+    assert "degrees" in feed_jobs.feed_documents(spark, odd, "person").columns
     ok_company = outcomes.where((F.col("outcome") == "ok") & (F.col("kind") == "company")).count()
     assert docs.count() == ok_company
     assert docs.where(F.col("permalink").isNull() | (F.col("permalink") == "")).count() == 0
