@@ -36,7 +36,6 @@ from fundlens.llm.words import text_slices
 from fundlens.sources.tables import read_table
 
 TRAINING_DOCUMENTS = 10_000
-TERMS = 2_000
 # A term has to be toxic in more than half of its documents, by so many
 # standard errors.
 CERTAINTY = 2.5
@@ -221,10 +220,9 @@ def learn_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     sample: int = TRAINING_DOCUMENTS,
-    terms: int = TERMS,
 ) -> ToxicityModel:
-    """Learn from so many labelled documents (label 0 or 1) at most; the
-    lexicon gets so many terms at most."""
+    """Learn from so many labelled documents (label 0 or 1) at most. Their number
+    also bounds the lexicon, which gets every term that is toxic for certain."""
     chosen = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("toxic"))
     chosen = bounded_sample(chosen, "id", sample)
     training = stored(documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id").select("text", "toxic"))
@@ -234,7 +232,7 @@ def learn_toxicity(
     n, z = F.col("documents"), CERTAINTY
     share = F.col("toxic") / n
     lower = (share + z * z / (2 * n) - z * F.sqrt(share * (1 - share) / n + z * z / (4 * n * n))) / (1 + z * z / n)
-    found = counted.where(lower > 0.5).orderBy(F.desc("toxic"), "term", "stem").limit(terms).select("term", "stem", "toxic").collect()
+    found = counted.where(lower > 0.5).select("term", "stem", "toxic").collect()
     words, stems = choose_terms([tuple(row) for row in found])
     lexicon = Lexicon(words, stems)
     near = {word[:k] + word[k + 1 :] for word in words if len(word) >= EDITED_LETTERS for k in range(len(word))}
@@ -243,7 +241,7 @@ def learn_toxicity(
     match = F.broadcast(documents.sparkSession.createDataFrame([(x,) for x in sorted(near)] or [("",)], "part string"))
     # One edit apart means that both give the same rest without one letter, or that one is such a rest.
     rests = F.explode(F.concat(F.array("term"), F.transform(F.sequence(F.lit(1), F.length("term")), lambda k: F.concat(F.col("term").substr(F.lit(1), k - 1), F.col("term").substr(k + 1, F.length("term"))))))
-    close = clean.select("term", rests.alias("part")).join(match, "part").select("term").distinct().limit(terms * 100).collect()
+    close = clean.select("term", rests.alias("part")).join(match, "part").select("term").distinct().collect()
     lexicon = Lexicon(words, stems, (row.term for row in close))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
