@@ -3,8 +3,8 @@
 Training counts each language's letter trigrams. A trigram belongs to every
 language in which it is about as frequent as where it is most frequent. All
 languages share one Bloom filter whose cells are bit masks, one bit per
-language, so a few look-ups and an AND return every language that has the
-trigram. A text's hits are counted per language. A filter with more bits set
+language in as many 64-bit words as they need, so a few look-ups and an AND
+return every language that has the trigram. The filter grows with the trigrams. A text's hits are counted per language. A filter with more bits set
 also answers yes more often by chance; the counts are corrected for that, and
 the largest decides.
 
@@ -31,11 +31,11 @@ from fundlens.sources.tables import read_table
 
 UNDETERMINED = "und"
 TRAINING_DOCUMENTS = 20_000
-TRIGRAMS = 400_000  # the most frequent pairs of a language and a trigram
-FILTER_BITS, LOOKUPS = 20, 2
+LEAST_FILTER_BITS, LOOKUPS = 20, 2
+CELLS_PER_TRIGRAM = 4
 LEAST_COUNT = 3
 BELONGS_SHARE = 0.3
-MOST_LANGUAGES = 64
+MASK_BITS = np.uint64(64)
 
 _SPACE = np.uint32(32)
 _LETTERS = np.zeros(0x110000, bool)
@@ -75,21 +75,25 @@ class LanguageFilter:
     """The bit-sliced filter of all languages."""
 
     def __init__(self, languages: list[str], keys: np.ndarray, masks: np.ndarray):
-        """masks: for each trigram, the bits of the languages that have it."""
+        """masks: for each trigram, the words of bits of the languages that have it."""
         self.languages = languages
-        self.cells = np.zeros(1 << FILTER_BITS, np.uint64)
+        self.bits = max(LEAST_FILTER_BITS, (CELLS_PER_TRIGRAM * len(keys)).bit_length())
+        self.cells = np.zeros((1 << self.bits, masks.shape[1]), np.uint64)
         for cells in self._places(keys):
             np.bitwise_or.at(self.cells, cells, masks)
-        bits = np.array([np.mean(self.cells >> np.uint64(k) & np.uint64(1)) for k in range(len(languages))])
-        self.by_chance = bits**LOOKUPS
+        self.by_chance = np.array([self._bit(self.cells, k).mean() for k in range(len(languages))]) ** LOOKUPS
 
     @staticmethod
-    def _places(keys: np.ndarray) -> list[np.ndarray]:
-        last = np.uint64((1 << FILTER_BITS) - 1)
-        return [keys >> np.uint64(FILTER_BITS * k) & last for k in range(LOOKUPS)]
+    def _bit(masks: np.ndarray, language: int) -> np.ndarray:
+        word, bit = divmod(np.uint64(language), MASK_BITS)
+        return masks[:, word] >> bit & np.uint64(1)
+
+    def _places(self, keys: np.ndarray) -> list[np.ndarray]:
+        last = np.uint64((1 << self.bits) - 1)
+        return [keys >> np.uint64(self.bits * k) & last for k in range(LOOKUPS)]
 
     def languages_of(self, keys: np.ndarray) -> np.ndarray:
-        """The bit mask of the languages that have each trigram."""
+        """The bit masks of the languages that have each trigram."""
         first, *rest = self._places(keys)
         masks = self.cells[first]
         for cells in rest:
@@ -103,7 +107,7 @@ class LanguageFilter:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         counts = np.empty((len(self.languages), len(texts)))
         for k, chance in enumerate(self.by_chance):
-            hits = np.bincount(found.text, masks >> np.uint64(k) & np.uint64(1), len(texts))
+            hits = np.bincount(found.text, self._bit(masks, k), len(texts))
             counts[k] = np.maximum(0, (hits - total * chance) / (1 - chance)) if chance < 1 else 0
         best, every = counts.argmax(axis=0), counts.sum(axis=0)
         scores = np.divide(counts.max(axis=0), every, out=np.full(len(texts), 1 / len(self.languages)), where=every > 0)
@@ -132,19 +136,16 @@ def learn_filter(
     text_col: str = "text",
     language_col: str = "lang",
     documents: int = TRAINING_DOCUMENTS,
-    most: int = TRIGRAMS,
 ) -> LanguageFilter:
-    """Learn from the texts whose language is given, from so many documents
-    and so many pairs of language and trigram at most."""
+    """Learn from the texts whose language is given, from so many documents at
+    most. Their number also bounds the filter, which gets all of their trigrams."""
     known = labelled.where(F.col(language_col).isNotNull() & F.col(text_col).isNotNull())
     sample = bounded_sample(known.select(F.col(id_col).alias("id")).distinct(), "id", documents)
     rows = known.select(F.col(id_col).alias("id"), F.col(language_col).alias("language"), F.col(text_col).alias("text"))
     counted = rows.join(sample, "id").select("language", "text").mapInArrow(_count_trigrams, "language string, trigram long, count long")
     counted = counted.groupBy("language", "trigram").agg(F.sum("count").alias("count")).where(F.col("count") >= LEAST_COUNT)
-    table = counted.orderBy(F.desc("count"), "language", "trigram").limit(most).toArrow()
+    table = counted.toArrow()
     languages = sorted(pc.unique(table["language"]).to_pylist())
-    if len(languages) > MOST_LANGUAGES:
-        raise ValueError(f"a filter holds {MOST_LANGUAGES} languages at most")
     code = np.searchsorted(np.array(languages, object), table["language"].to_numpy()).astype(np.int64) if languages else np.zeros(0, np.int64)
     count = table["count"].to_numpy().astype(float)
     share = count / np.maximum(1, np.bincount(code, count, len(languages)))[code]
@@ -152,8 +153,9 @@ def learn_filter(
     top = np.zeros(len(keys))
     np.maximum.at(top, place, share)
     own = share >= BELONGS_SHARE * top[place]
-    masks = np.zeros(len(keys), np.uint64)
-    np.bitwise_or.at(masks, place[own], np.uint64(1) << code[own].astype(np.uint64))
+    word, bit = divmod(code[own].astype(np.uint64), MASK_BITS)
+    masks = np.zeros((len(keys), 1 + len(languages) // int(MASK_BITS)), np.uint64)
+    np.bitwise_or.at(masks, (place[own], word), np.uint64(1) << bit)
     return LanguageFilter(languages, keys, masks)
 
 
