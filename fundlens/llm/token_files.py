@@ -34,7 +34,7 @@ from fundlens.session import fresh_output_dir
 from fundlens.sources.tables import read_table
 
 END_ID = 1
-DOCUMENTS_PER_FILE = 16_000
+BYTES_PER_FILE = 32 << 20  # of text, on average
 
 EMPTY_FRAME = struct.pack("<II", 0x184D2A50, 0)
 TABLE_MAGIC = 0x184D2A5E
@@ -60,11 +60,12 @@ def write_token_files(
     id_col: str = "doc_id",
     text_col: str = "text",
     end_id: int = END_ID,
-    documents_per_file: int = DOCUMENTS_PER_FILE,
+    bytes_per_file: int = BYTES_PER_FILE,
 ) -> None:
     """Encode all documents and write them to a new folder; files follow each
-    other in the order of their names. Ids are whole numbers."""
-    files = max(1, -(-documents.count() // documents_per_file))
+    other by the numbers in their names. Ids are whole numbers."""
+    size = documents.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    files = max(1, -(-size // bytes_per_file))
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,8 +93,9 @@ def write_token_files(
 
     (
         documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-        .repartitionByRange(files, "id")
-        .sortWithinPartitions("id")
+        # The many rows of one id, or without any, are split by their texts.
+        .repartitionByRange(files, F.col("id"), F.xxhash64("text"))
+        .sortWithinPartitions(F.col("id"), F.xxhash64("text"))
         .mapInArrow(frames, "frame binary")
         .select(F.col("frame").cast("string").alias("frame"))
         .write.option("lineSep", EMPTY_FRAME.decode("ascii"))
@@ -142,7 +144,9 @@ def with_corpus_starts(documents: DataFrame) -> DataFrame:
     """Add start, the ids of all documents before each, from the rows of all
     files. Only one row per file goes through one task."""
     totals = documents.groupBy("file").agg(F.sum("tokens").alias("total"))
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # Numbers in names have no fixed width: as text, part-100000 would come before part-99999.
+    number = F.regexp_extract("file", r"part-(\d+)[^/]*$", 1).cast("long")
+    earlier = Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("earlier"))
     return documents.join(totals, "file").withColumn("start", F.col("earlier") + F.col("before")).drop("earlier")
 

@@ -130,7 +130,7 @@ def test_packing(docs, nothing):
 
 def test_token_files(spark, docs, nothing, tmp_path):
     path = str(tmp_path / "tokens")
-    token_files.write_token_files(docs, path, tokenizer_file(), documents_per_file=9)
+    token_files.write_token_files(docs, path, tokenizer_file(), bytes_per_file=3000)
     found = token_files.with_corpus_starts(token_files.read_token_files(spark, path)).orderBy("start").collect()
     assert [r.id for r in found] == list(range(len(corpus())))
     assert [np.frombuffer(r.ids, "<u4").tolist() for r in found] == [reference_ids(t) + [1] for t in corpus()]
@@ -140,6 +140,25 @@ def test_token_files(spark, docs, nothing, tmp_path):
     assert token_files.read_token_files(spark, path + "-none").count() == 0
 
 
+def test_token_files_of_repeated_and_missing_ids(spark, tmp_path):
+    """The rows of one id are split over several files, in one order overall."""
+    rows = [(None if k % 3 else 7, f"text {k}") for k in range(300)] + [(9, "last")]
+    path = str(tmp_path / "tokens")
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), path, tokenizer_file(), bytes_per_file=300)
+    found = token_files.with_corpus_starts(token_files.read_token_files(spark, path)).orderBy("start").collect()
+    assert [r.id for r in found] == [None] * 200 + [7] * 100 + [9]
+    assert [r.start for r in found] == [0, *np.cumsum([r.tokens for r in found]).tolist()][:-1]
+    assert sorted(bytes(r.ids) for r in found) == sorted(np.array([*reference_ids(text), 1], "<u4").tobytes() for _, text in rows)
+    assert len({r.file for r in found if r.id is None}) > 2
+
+
+def test_starts_follow_the_numbers_of_files(spark):
+    rows = spark.createDataFrame([(f"s/part-{n}-x.txt", 0, 5) for n in (99999, 100000, 100001)], "file string, before long, tokens long")
+    assert {r.file: r.start for r in token_files.with_corpus_starts(rows).collect()} == {
+        "s/part-99999-x.txt": 0, "s/part-100000-x.txt": 5, "s/part-100001-x.txt": 10
+    }
+
+
 def test_byte_bpe(docs, nothing):
     import tiktoken
 
@@ -201,6 +220,44 @@ def test_language(spark, nothing):
     assert language.predict_language(nothing, language.learn_filter(nothing)).count() == 0
 
 
+def test_more_languages_than_bits_in_a_word_and_a_rare_one(spark):
+    alphabets = [chr(0x4E00 + 10 * k) + "".join(chr(0x4E00 + 10 * k + n) for n in range(1, 6)) for k in range(70)]
+    pick = random.Random(6)
+    rows = [(k, " ".join("".join(pick.choices(alphabets[k % 70], k=6)) for _ in range(40)), f"l{k % 70:02}") for k in range(210) if k % 70 != 69 or k < 70]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn_filter(texts)
+    assert {r.id: r.language for r in language.predict_language(texts, model).collect()} == {k: name for k, _, name in rows}
+
+
+def test_filter_returns_all_languages_of_each_trigram():
+    """Against exact sets: nothing is missed, and hardly anything is added."""
+    pick = np.random.default_rng(3)
+    keys = pick.integers(0, 2**63, 50_000).astype(np.uint64)
+    masks = pick.integers(0, 2**63, (50_000, 2)).astype(np.uint64) & pick.integers(0, 2**63, (50_000, 2)).astype(np.uint64)
+    found = language.LanguageFilter([f"l{k}" for k in range(128)], keys, masks).languages_of(keys)
+    assert (found & masks == masks).all()
+    assert (found != masks).any(axis=1).mean() < 0.05
+
+
+def edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, before = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[j - 1] + 1, before[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_automaton_equals_edit_distance():
+    pick = random.Random(4)
+    terms = {"".join(pick.choices("abc", k=pick.randrange(2, 9))) for _ in range(25)}
+    lexicon = toxicity.Lexicon(terms)
+    for _ in range(1500):
+        word = "".join(pick.choices("abc", k=pick.randrange(1, 10)))
+        near = any(len(term) >= toxicity.EDITED_LETTERS and edit_distance(word, term) == 1 for term in terms)
+        assert lexicon.match(word) == (1 if word in terms else 2 if near else 0), word
+
+
 def test_lexicon_finds_terms_one_edit_away():
     lexicon = toxicity.Lexicon(["villain", "rat"], stems=["nast"], clean=["villains"])
     terms = {"villain": 1, "vilain": 2, "vxllain": 2, "villlain": 2, "vilan": 0, "villains": 0, "rat": 1, "rot": 0, "nasty": 1, "nas": 0, "": 0}
