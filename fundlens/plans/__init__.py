@@ -16,6 +16,14 @@
 ``network``           components, PageRank, hops, portfolio similarity,
                       anchor investors, cohorts
 ``models``            next-year raise forecast and investor clusters
+``recommendations``   companies an investor may back next
+``refresh``           growth ranking after new documents, funding known over time
+``round_details``     rounds in dollars, shares, waits for the next round
+``round_sources``     rounds of two sources merged into one table
+``portfolio_links``   companies behind portfolio names, misspelled ones too
+``response_fields``   fields and types of the raw responses
+``search``            word search over descriptions
+``migration``         legacy staging rows back into documents
 ``building_blocks``   single flattening and flagging steps as jobs
 
 Beside the modules, ``<name>.sql`` files state the result of many jobs in
