@@ -3,8 +3,6 @@ document-table merge, per-key fetch outcomes and delivery lateness."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from fundlens.operators import feed as feed_ops
 from fundlens.schemas import FEED_KIND_SCHEMAS
 from fundlens.session import checkpointed, dataset_tag, output_root
 from fundlens.sources.documents import latest_per_key
-from fundlens.sources.sinks import commit_version, latest_version, read_version, table_location, write_table
+from fundlens.sources.sinks import commit_changes, latest_commit, merged_table, table_location, write_table
 from fundlens.sources.tables import read_table
 
 OUTCOME_COLUMNS = ["response_id", "kind", "fetched_at", "http_status", "outcome", "permalink"]
@@ -77,7 +75,7 @@ def feed_candidates(feed: DataFrame) -> DataFrame:
 
 def merge_latest(candidates: DataFrame) -> DataFrame:
     """One row per permalink: latest fetch; on a tie the feed beats the
-    snapshot, then the larger response id wins."""
+    snapshot, then the larger response id wins, then the row already stored."""
     return latest_per_key(
         candidates,
         ["permalink"],
@@ -85,6 +83,7 @@ def merge_latest(candidates: DataFrame) -> DataFrame:
             F.col("fetched_at").desc(),
             F.when(F.col("source") == "feed", 0).otherwise(1).asc(),
             F.col("response_id").desc_nulls_last(),
+            F.col("stored").desc(),
         ],
     )
 
@@ -102,16 +101,17 @@ MERGED_COLUMNS = [
 
 def upsert_company_documents(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge the company_docs snapshot and the feed's company documents into
-    the stored company document table (a new version per merge).  A rerun
-    with the same input leaves the rows as they are."""
-    path = f"{(root or output_root(spark)).rstrip('/')}/company_documents/{dataset_tag(data_dir)}"
+    the stored company document table. Only rows that differ from the stored
+    ones are written, so a rerun with the same input writes none."""
+    path = f"{(root or output_root(spark)).rstrip('/')}/current_company_documents/{dataset_tag(data_dir)}"
     feed = read_table(spark, data_dir, "doc_feed")
-    candidates = snapshot_candidates(read_table(spark, data_dir, "company_docs")).unionByName(feed_candidates(feed))
-    current = latest_version(spark, path)
-    if current is not None:
-        candidates = candidates.unionByName(read_version(spark, path, current))
-    merged = merge_latest(candidates).select(*MERGED_COLUMNS, "response_id")
-    return commit_version(merged, path, (current or 0) + 1).select(*MERGED_COLUMNS)
+    fetched = snapshot_candidates(read_table(spark, data_dir, "company_docs")).unionByName(feed_candidates(feed))
+    fetched = fetched.select(*MERGED_COLUMNS, "response_id")
+    stored = merged_table(spark, path, ["permalink"], fetched.schema)
+    latest = merge_latest(fetched.withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True))))
+    last = latest_commit(spark, path)
+    commit_changes(latest.where("not stored").drop("stored"), path, 0 if last is None else last + 1, ["permalink"])
+    return merged_table(spark, path, ["permalink"], fetched.schema).select(*MERGED_COLUMNS)
 
 
 def feed_fetch_outcomes_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,32 +132,24 @@ def utc_day(ts: F.Column) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def late_arrivals(responses: DataFrame, rows_per_bucket: int = 2_000_000) -> DataFrame:
+def late_arrivals(responses: DataFrame) -> DataFrame:
     """Mark each response late when its fetch time is earlier than the
     largest fetch time among responses with a smaller response id.
 
     The running maximum over delivery order is computed without a global
-    sort: responses are cut into response-id ranges; each range's maximum
-    is known from one aggregate, the maxima of all earlier ranges come from
-    a prefix over that small per-range table (broadcast, one row per
-    range), and the running maximum inside a range is a window partitioned
-    by the range.
+    sort: responses are dealt out in ranges of the response id that hold about
+    equally many, and stored, so they stay where they are. The maxima of all
+    earlier ranges come from a prefix over one row per range (broadcast), and
+    the running maximum inside a range is a window partitioned by the range.
     """
-    r = responses.select("response_id", "fetched_at")
-    lo, hi, n = r.agg(F.min("response_id"), F.max("response_id"), F.count(F.lit(1))).collect()[0]
-    if n == 0:
-        lo, hi = 0, 0
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    b = r.withColumn("bucket", F.floor((F.col("response_id") - F.lit(lo)) / F.lit(width)).cast("long"))
-    per_bucket = b.groupBy("bucket").agg(F.max("fetched_at").alias("bucket_max"))
-    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select("bucket", F.max("bucket_max").over(earlier).alias("before_bucket"))
-    inside = Window.partitionBy("bucket").orderBy("response_id").rowsBetween(Window.unboundedPreceding, -1)
-    marked = b.withColumn("before_inside", F.max("fetched_at").over(inside)).join(
-        F.broadcast(prefix), "bucket", "left"
-    )
-    before = F.greatest(F.col("before_bucket"), F.col("before_inside"))
+    ranges = checkpointed(responses.select("response_id", "fetched_at").repartitionByRange("response_id"))
+    ranges = ranges.withColumn("part", F.spark_partition_id())
+    latest = ranges.groupBy("part").agg(F.max("fetched_at").alias("latest"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = latest.select("part", F.max("latest").over(earlier).alias("before_part"))
+    inside = Window.partitionBy("part").orderBy("response_id").rowsBetween(Window.unboundedPreceding, -1)
+    marked = ranges.withColumn("before_inside", F.max("fetched_at").over(inside)).join(F.broadcast(prefix), "part", "left")
+    before = F.greatest(F.col("before_part"), F.col("before_inside"))
     late = F.coalesce(F.col("fetched_at") < before, F.lit(False))
     lateness = F.floor((F.unix_micros(before) - F.unix_micros(F.col("fetched_at"))) / F.lit(1_000_000))
     return marked.select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fundlens.session import output_root
 
@@ -74,33 +74,73 @@ def read_back(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.parquet(path)
 
 
-# ---- versioned tables ------------------------------------------------------
+# ---- tables that are merged into --------------------------------------------
 #
-# A table that is merged into (rather than rewritten from scratch) keeps each
-# committed state in its own folder ``<path>/version=<n>``.  A merge reads
-# the latest version and writes the next one, so it never overwrites a path
-# it is reading, and a replayed commit of the same version rewrites the same
-# folder with the same rows.
+# Each commit writes only the rows that it adds or replaces, to
+# ``<path>/state=changed/commit=<n>``. Readers take the newest row of each key.
+# Once these changes outweigh the rows they build on, or are many, the whole
+# table is written to ``<path>/state=whole/commit=<n>``, and later changes build
+# on that. A merge therefore costs in proportion to what it changes. It never
+# overwrites what it reads, and a repeated commit writes the same folders again.
 
+CHANGES_KEPT = 50
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Highest committed version of the table at ``path``, or None.  A folder
-    without the marker that Spark writes last is unfinished and does not count."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
+
+def _parts(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """(commit, folder) of the last whole state and the changes since, in order.
+    A folder without the marker that Spark writes last is unfinished and does
+    not count."""
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/state=*/commit=*/_SUCCESS")
     found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
-    versions = [int(status.getPath().getParent().getName().removeprefix("version=")) for status in found or []]
-    return max(versions, default=None)
+    folders = [status.getPath().getParent() for status in found or []]
+    parts = [(int(f.getName().removeprefix("commit=")), f.getParent().getName().removeprefix("state=")) for f in folders]
+    whole = max((commit for commit, state in parts if state == "whole"), default=-1)
+    live = [(commit, state) for commit, state in parts if commit > whole or (commit, state) == (whole, "whole")]
+    return [(commit, f"{path}/state={state}/commit={commit}") for commit, state in sorted(live)]
+
+
+def _size(spark: SparkSession, folder: str) -> int:
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(place).getLength()
+
+
+def latest_commit(spark: SparkSession, path: str) -> int | None:
+    """Number of the last finished commit to the table at ``path``, or None."""
+    return max((commit for commit, _ in _parts(spark, path)), default=None)
+
+
+def merged_table(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> DataFrame:
+    """The table at ``path`` as of its last commit: the newest row of each key
+    (unknown key values equal each other). No rows if nothing was committed."""
+    parts = _parts(spark, path)
+    if not parts:
+        return spark.createDataFrame([], schema)
+    stored = StructType([*schema.fields, StructField("commit", LongType())])
+    rows = spark.read.schema(stored).option("basePath", path).parquet(*(folder for _, folder in parts))
+    values = [name for name in schema.names if name not in keys]
+    if len(parts) > 1:
+        rows = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "commit").alias("newest")).select(*keys, "newest.*")
+    return rows.select(*schema.names)
+
+
+def commit_changes(
+    changes: DataFrame, path: str, commit: int, keys: list[str], partition_by: list[str] | None = None
+) -> None:
+    """Add ``changes``, one row per key, to the table at ``path``."""
+    spark = changes.sparkSession
+    _write_state(changes, f"{path}/state=changed/commit={commit}", partition_by)
+    (_, oldest), *later = _parts(spark, path)
+    if len(later) > CHANGES_KEPT or sum(_size(spark, folder) for _, folder in later) > _size(spark, oldest):
+        commit_whole(merged_table(spark, path, keys, changes.schema), path, commit, partition_by)
 
 
-def read_version(spark: SparkSession, path: str, version: int, schema: StructType | None = None) -> DataFrame:
-    return read_back(spark, f"{path}/version={version}", schema)
+def commit_whole(rows: DataFrame, path: str, commit: int, partition_by: list[str] | None = None) -> None:
+    """Replace all rows of the table at ``path``."""
+    _write_state(rows, f"{path}/state=whole/commit={commit}", partition_by)
 
 
-def commit_version(df: DataFrame, path: str, version: int) -> DataFrame:
-    """Write ``df`` as ``version`` of the table at ``path`` and read it back."""
-    target = f"{path}/version={version}"
-    df.write.mode("overwrite").parquet(target)
-    return read_back(df.sparkSession, target, df.schema)
+def _write_state(rows: DataFrame, folder: str, partition_by: list[str] | None) -> None:
+    rows.write.mode("overwrite").partitionBy(*(partition_by or [])).parquet(folder)
 
 
 def create_table(spark: SparkSession, name: str, schema: StructType, root: str | None = None) -> DataFrame:

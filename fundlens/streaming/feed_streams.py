@@ -3,11 +3,10 @@
 Every job reads the feed as a file stream, keeps its progress and state in
 a checkpoint folder beside its output (below the shared output root, which
 defaults to a folder in ``spark.checkpoint.dir``), and writes
-its result through ``foreachBatch`` into a versioned table: micro-batch
-``n`` merges its updated keys into version ``n`` and writes version
-``n + 1``.  A replayed batch (after a failure or restart) rewrites the same
-version from the same inputs, so a restart neither loses nor repeats
-responses.
+its result through ``foreachBatch`` into a table that is merged into:
+micro-batch ``n`` writes its updated keys as commit ``n``.  A replayed batch
+(after a failure or restart) writes the same commit again from the same inputs,
+so a restart neither loses nor repeats responses.
 
 For current documents and round totals, late responses are handled by the
 aggregation state, not by a watermark: the latest version of a key is a
@@ -21,7 +20,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +29,7 @@ from fundlens.operators.flatten import funding_rounds
 from fundlens.schemas import DOC_FEED
 from fundlens.session import checkpointed, dataset_tag, ensure_checkpoint_dir, output_root
 from fundlens.sources.documents import seed_keys
-from fundlens.sources.sinks import read_back
+from fundlens.sources.sinks import commit_changes, commit_whole, merged_table
 from fundlens.sources.tables import read_table
 
 
@@ -61,61 +59,31 @@ def _valid(stream: DataFrame) -> DataFrame:
     )
 
 
-# ---- versioned upsert sink -------------------------------------------------
-
-
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    try:
-        rows = spark.read.parquet(path).select("version").distinct().collect()
-    except AnalysisException:
-        return []
-    return sorted(int(r[0]) for r in rows)
+# ---- sinks -------------------------------------------------------------------
 
 
 def upsert_sink(
     path: str, keys: list[str], partition_by: list[str] | None = None
 ) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function: replace the rows of ``keys`` found in the batch
-    (full new values from an update-mode aggregation) and write the next
-    version of the table at ``path`` (optionally partitioned, e.g. by kind)."""
+    """foreachBatch function: add the rows of ``keys`` found in the batch (full
+    new values from an update-mode aggregation) to the table at ``path``, in
+    place of earlier ones (optionally partitioned, e.g. by kind)."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = [v for v in _versions(spark, path) if v <= batch_id]
-        if earlier:
-            stored = read_back(spark, f"{path}/version={earlier[-1]}").select(*batch.columns)
-            # Unknown key values equal each other.
-            replaced = [stored[key].eqNullSafe(batch[key]) for key in keys]
-            merged = stored.join(batch, replaced, "left_anti").unionByName(batch)
-        else:
-            merged = batch
-        writer = merged.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{path}/version={batch_id + 1}")
+        commit_changes(batch, path, batch_id, keys, partition_by)
 
     return merge
 
 
 def replace_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function for complete results: each is the next version."""
+    """foreachBatch function for complete results: each replaces the one before."""
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/version={batch_id + 1}")
+        commit_whole(batch, path, batch_id)
 
     return replace
 
 
-def current_table(updates: DataFrame, path: str) -> DataFrame:
-    """The latest committed version of a streamed table, with the columns of its
-    updates; no rows if nothing has arrived yet."""
-    spark = updates.sparkSession
-    versions = _versions(spark, path)
-    if not versions:
-        return spark.createDataFrame([], updates.schema)
-    return spark.read.parquet(f"{path}/version={versions[-1]}").select(*updates.columns)
-
-
 def run_available(
     updates: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None], mode: str = "update"
 ) -> None:
@@ -135,7 +103,7 @@ def _state_paths(spark: SparkSession, name: str, tag: str) -> tuple[str, str]:
     lives inside the table folder (an underscore folder, which table reads
     skip), so progress and committed output always move together."""
     ensure_checkpoint_dir(spark)
-    table = f"{output_root(spark)}/streams/{name}/{tag}"
+    table = f"{output_root(spark)}/feed_streams/{name}/{tag}"
     return f"{table}/_checkpoint", table
 
 
@@ -168,7 +136,7 @@ def run_current_documents(
     ckpt, table = _state_paths(spark, "current_documents", state_tag)
     updates = current_document_updates(feed_stream(spark, feed_path, max_files_per_trigger))
     run_available(updates, ckpt, upsert_sink(table, ["kind", "permalink"], partition_by=["kind"]))
-    return current_table(updates, table)
+    return merged_table(spark, table, ["kind", "permalink"], updates.schema)
 
 
 def stream_current_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +165,7 @@ def run_hourly_counts(
     ckpt, table = _state_paths(spark, "hourly_fetch_counts", state_tag)
     updates = hourly_counts(feed_stream(spark, feed_path, max_files_per_trigger))
     run_available(updates, ckpt, upsert_sink(table, ["window_start", "kind"]))
-    return current_table(updates, table)
+    return merged_table(spark, table, ["window_start", "kind"], updates.schema)
 
 
 def feed_hourly_fetch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,7 +212,7 @@ def run_round_totals(
     ckpt, table = _state_paths(spark, "company_round_totals", state_tag)
     updates = round_total_updates(feed_stream(spark, feed_path, max_files_per_trigger))
     run_available(updates, ckpt, upsert_sink(table, ["permalink"]))
-    return current_table(updates, table)
+    return merged_table(spark, table, ["permalink"], updates.schema)
 
 
 def stream_company_round_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,8 +252,9 @@ def run_new_round_alerts(
     stored = funding_rounds(read_table(spark, data_dir, "company_docs").join(watched, "permalink", "left_semi"))
     stored = stored.select("permalink", whole_units(F.col("raised_amount")).alias("raised_amount"), "funded_year")
     updates = new_round_updates(feed_stream(spark, feed_path, max_files_per_trigger), watched, checkpointed(stored.distinct()))
-    run_available(updates, ckpt, upsert_sink(table, ["permalink", "raised_amount", "funded_year"]))
-    return current_table(updates, table)
+    key = ["permalink", "raised_amount", "funded_year"]
+    run_available(updates, ckpt, upsert_sink(table, key))
+    return merged_table(spark, table, key, updates.schema)
 
 
 def stream_new_round_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,7 +288,7 @@ def run_fetch_bursts(
     updates = fetch_bursts(feed_stream(spark, feed_path, max_files_per_trigger))
     # Bursts that joined must go, so every result replaces the one before.
     run_available(updates, ckpt, replace_sink(table), mode="complete")
-    return current_table(updates, table)
+    return merged_table(spark, table, ["burst_start", "kind"], updates.schema)
 
 
 def feed_fetch_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

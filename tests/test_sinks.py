@@ -1,5 +1,5 @@
 """Sinks and lookups: overwrite is idempotent, append keeps rows and fills
-missing columns with typed NULLs, declared tables start empty, versioned
+missing columns with typed NULLs, declared tables start empty, merged
 commits read back, and type routing never falls back to another type."""
 
 from pyspark.sql import functions as F
@@ -10,10 +10,11 @@ from fundlens.plans.feed_jobs import upsert_company_documents
 from fundlens.sources.documents import current_documents, lookup_docs_by_seed, lookup_docs_by_type
 from fundlens.sources.sinks import (
     append_rows,
-    commit_version,
+    commit_changes,
+    commit_whole,
     create_table,
-    latest_version,
-    read_version,
+    latest_commit,
+    merged_table,
     write_table,
 )
 from fundlens.sources.tables import read_table
@@ -42,13 +43,35 @@ def test_create_table_is_empty_with_schema(spark, tmp_path):
     assert t.count() == 0 and t.schema.names == ["investor", "investor_type"]
 
 
-def test_versioned_commits(spark, tmp_path):
-    path = str(tmp_path / "merged")
-    assert latest_version(spark, path) is None
-    commit_version(spark.createDataFrame([("a", 1)], "k string, v int"), path, 1)
-    commit_version(spark.createDataFrame([("a", 2)], "k string, v int"), path, 2)
-    assert latest_version(spark, path) == 2
-    assert [tuple(r) for r in read_version(spark, path, 2).collect()] == [("a", 2)]
+def test_merged_commits(spark, tmp_path):
+    """Equal to a dictionary that takes each commit in turn: new, replaced and
+    unknown keys, a commit of nothing, and one that is repeated."""
+    path, expected, written = str(tmp_path / "merged"), {}, []
+    schema = "k string, v int, kind string"
+    assert latest_commit(spark, path) is None
+    batches = [[("a", 1), ("b", 1), (None, 1)], [("a", 2)], [], [("c", 3), (None, 3), ("b", None)], [("d", 4), ("a", 4)]]
+    for number, batch in enumerate(batches):
+        rows = spark.createDataFrame([(k, v, "even" if (v or 0) % 2 == 0 else "odd") for k, v in batch], schema)
+        for _ in range(2):
+            commit_changes(rows, path, number, ["k"], partition_by=["kind"])
+            expected |= dict(batch)
+            table = merged_table(spark, path, ["k"], rows.schema)
+            assert table.columns == ["k", "v", "kind"]
+            assert sorted(map(repr, table.select("k", "v").collect())) == sorted(repr(r) for r in spark.createDataFrame(list(expected.items()), "k string, v int").collect())
+            assert latest_commit(spark, path) == number
+        written.append(sorted(p.name for p in (tmp_path / "merged" / "state=whole").glob("*")))
+    # Whole states are written now and then only.
+    assert written[0] == [] and 0 < len(written[-1]) < len(batches) - 1
+    commit_whole(rows.limit(1), path, len(batches), partition_by=["kind"])
+    assert merged_table(spark, path, ["k"], rows.schema).count() == 1
+
+
+def test_merge_writes_only_what_changed(spark, sf001, tmp_path):
+    first = upsert_company_documents(spark, sf001, str(tmp_path)).collect()
+    again = upsert_company_documents(spark, sf001, str(tmp_path)).collect()
+    assert sorted(map(repr, again)) == sorted(map(repr, first))
+    (folder,) = (tmp_path / "current_company_documents").glob("*")
+    assert [spark.read.parquet(f"{folder}/state=changed/commit={n}").count() for n in (0, 1)] == [len(first), 0]
 
 
 def test_lookups(spark, sf001):
@@ -81,11 +104,13 @@ def test_salted_join_equals_plain_join(spark):
             assert plain == sorted(tuple(r) for r in salted.select("k", "other", "v").collect())
 
 
-def test_unfinished_version_does_not_count(spark, tmp_path):
+def test_unfinished_commit_does_not_count(spark, tmp_path):
     path = str(tmp_path / "merged")
-    commit_version(spark.range(3), path, 1)
-    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/version=2")
-    assert latest_version(spark, path) == 1
+    commit_changes(spark.range(3), path, 1, ["id"])
+    unfinished = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unfinished.parquet(f"{path}/state=changed/commit=2")
+    assert latest_commit(spark, path) == 1
+    assert merged_table(spark, path, ["id"], spark.range(1).schema).count() == 3
 
 
 def test_merge_reads_a_grown_snapshot(spark, sf001, tmp_path):
