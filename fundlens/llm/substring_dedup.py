@@ -15,8 +15,10 @@ count-min sketch says first which ones can be repeated:
 3. The texts meet their own overestimated places, and every word that a truly
    repeated window covers is cut out.
 
-The sketch has a fixed size whatever the corpus. A fuller sketch sends more
-windows to the exact step and changes no result.
+The sketch grows with the corpus, so that about the same share of windows goes
+to the exact step, up to a size that every task can hold (128 MB, for some 4 GB
+of text). Beyond that it fills up: more windows go to the exact step, and no
+result changes.
 
 Defined results: a null text has no words and stays null; a text below 35 words
 stays as it is; of a cut word, the white space after it goes too. Places belong
@@ -41,8 +43,9 @@ from fundlens.sources.tables import read_table
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 16
 SKETCH_ROWS = 2
-SKETCH_BITS = 26  # each sketch row has 2**26 cells
-SLICE_BITS = 18  # cells are merged in slices of 2**18
+BYTES_PER_CELL = 8  # of text; an anchor comes every 60 bytes or so
+MOST_BITS = 29  # each sketch row has 2**29 cells at most
+SLICE_BITS = 18  # cells are merged in slices of 2**18, the least size of a row
 HELD_ANCHORS = 2_000_000
 
 _ANCHORS, _FIRST, _SECOND = Powers(0x8EBC6AF09C88C6E3), Powers(0x589965CC75374CC3), Powers(0x1D8E4E27C47D124F)
@@ -77,17 +80,22 @@ class Windows:
         self.begin, self.anchor, self.anchors = np.flatnonzero(whole), least[whole], runs[chosen]
 
 
-def _cells(anchors: np.ndarray) -> list[np.ndarray]:
+def sketch_bits(text_bytes: int) -> int:
+    """The sketch of so much text has two to the power of this cells a row."""
+    return min(max((text_bytes // BYTES_PER_CELL).bit_length(), SLICE_BITS), MOST_BITS)
+
+
+def _cells(anchors: np.ndarray, bits: int) -> list[np.ndarray]:
     """The anchors' cells, row by row of the sketch."""
-    shift = np.uint64(64 - SKETCH_BITS)
-    return [(mixed(anchors + np.uint64(row)) >> shift) + np.uint64(row << SKETCH_BITS) for row in range(SKETCH_ROWS)]
+    shift = np.uint64(64 - bits)
+    return [(mixed(anchors + np.uint64(row)) >> shift) + np.uint64(row << bits) for row in range(SKETCH_ROWS)]
 
 
-def _partition_sketch(length: int):
+def _partition_sketch(length: int, bits: int):
     """Count anchors: slice, and its cells with their counts (1, or 2 for more)."""
 
     def sliced(held: list[np.ndarray]) -> pa.RecordBatch:
-        cells, counts = np.unique(np.concatenate(_cells(np.concatenate(held))), return_counts=True)
+        cells, counts = np.unique(np.concatenate(_cells(np.concatenate(held), bits)), return_counts=True)
         slices, starts = np.unique(cells >> np.uint64(SLICE_BITS), return_index=True)
         within = (cells & np.uint64((1 << SLICE_BITS) - 1)) << np.uint64(1) | (counts > 1)
         parts = np.split(within.astype("<u4"), starts[1:])
@@ -124,20 +132,22 @@ def _merge_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def repeated_cells(texts: DataFrame, length: int) -> np.ndarray:
-    """The merged sketch of a table (text), as one bit per cell: 16 MB."""
+    """The merged sketch of a table (text), as one bit per cell."""
+    bits = sketch_bits(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     schema = "slice int, cells binary"
-    parts = texts.mapInArrow(_partition_sketch(length), schema).repartition("slice").mapInArrow(_merge_slices, schema)
-    sketch = np.zeros(SKETCH_ROWS << SKETCH_BITS - 3, np.uint8)
+    parts = texts.mapInArrow(_partition_sketch(length, bits), schema).repartition("slice").mapInArrow(_merge_slices, schema)
+    sketch = np.zeros(SKETCH_ROWS << bits - 3, np.uint8)
     size = 1 << SLICE_BITS - 3
-    for key, bits in parts.collect():
-        sketch[key * size : (key + 1) * size] = np.frombuffer(bits, np.uint8)
+    for key, cells in parts.collect():
+        sketch[key * size : (key + 1) * size] = np.frombuffer(cells, np.uint8)
     return sketch
 
 
 def maybe_repeated(windows: Windows, sketch: np.ndarray) -> np.ndarray:
     """For each window whether the sketch estimates more than one."""
     found = np.ones(len(windows.anchor), bool)
-    for cells in _cells(windows.anchor):
+    bits = (8 * len(sketch) // SKETCH_ROWS).bit_length() - 1
+    for cells in _cells(windows.anchor, bits):
         found &= sketch[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8) & 1 == 1
     return found
 

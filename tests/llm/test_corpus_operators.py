@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fundlens.llm import (
@@ -23,6 +24,7 @@ from fundlens.llm import (
     url_rules,
 )
 from fundlens.llm.tokens import tokenizer_file
+from fundlens.llm.words import hash_words
 from fundlens.operators import similarity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, digest int, place int"
@@ -94,7 +96,12 @@ def test_near_copies(docs, nothing, few, monkeypatch):
     assert near_dedup.near_duplicate_groups(nothing).count() == 0
 
 
-def test_repeated_passages(docs, nothing):
+@pytest.mark.parametrize("full", [False, True])
+def test_repeated_passages(docs, nothing, full, monkeypatch):
+    """full: also when the sketch takes every window for repeated."""
+    if full:
+        cells = np.full(substring_dedup.SKETCH_ROWS << substring_dedup.SLICE_BITS - 3, 255, np.uint8)
+        monkeypatch.setattr(substring_dedup, "repeated_cells", lambda texts, length: cells)
     texts = [(text or "").split() for text in corpus()]
     length = substring_dedup.WINDOW_WORDS
     seen = Counter(tuple(t[k : k + length]) for t in texts for k in range(len(t) - length + 1))
@@ -109,6 +116,18 @@ def test_repeated_passages(docs, nothing):
     assert substring_dedup.remove_repeated_passages(nothing).count() == 0
 
 
+def test_sketch_keeps_up_with_the_corpus(spark):
+    """Of texts without repeats hardly a window is taken for repeated, and on
+    ten times as many about the same share."""
+    length, shares = substring_dedup.WINDOW_WORDS, []
+    for count in (400, 4000):
+        texts = [" ".join(words(k, 300, 10**9)) for k in range(count)]
+        sketch = substring_dedup.repeated_cells(spark.createDataFrame([(t,) for t in texts], "text string"), length)
+        windows = substring_dedup.Windows(hash_words(pa.array(texts)), length)
+        shares.append(substring_dedup.maybe_repeated(windows, sketch).mean())
+    assert max(shares) < 0.05 and abs(shares[0] - shares[1]) < 0.03
+
+
 def reference_ids(text: str | None) -> list[int]:
     from tokenizers import Tokenizer
 
