@@ -39,19 +39,25 @@ def _seeded_hash(value: Column, seed: int) -> Column:
 
 
 def signatures_from_members(members: DataFrame, id_col: str, member_col: str, num_hashes: int) -> DataFrame:
-    """(id, sig: array<bigint>) with sig[i] = min over members of h_i(member)."""
+    """(id, n, sig: array<bigint>): the number of the set's distinct members, each
+    given once, and sig[i] = min over members of h_i(member)."""
     hashed = members.select(
         id_col, *[_seeded_hash(F.col(member_col), i).alias(f"h{i}") for i in range(num_hashes)]
     )
-    sig = hashed.groupBy(id_col).agg(*[F.min(f"h{i}").alias(f"h{i}") for i in range(num_hashes)])
-    return sig.select(id_col, F.array(*[F.col(f"h{i}") for i in range(num_hashes)]).alias("sig"))
+    minima = [F.min(f"h{i}").alias(f"h{i}") for i in range(num_hashes)]
+    sig = hashed.groupBy(id_col).agg(F.count(F.lit(1)).alias("n"), *minima)
+    return sig.select(id_col, "n", F.array(*[F.col(f"h{i}") for i in range(num_hashes)]).alias("sig"))
 
 
-def lsh_candidates(signatures: DataFrame, id_col: str, bands: int, rows: int) -> DataFrame:
+def lsh_candidates(signatures: DataFrame, id_col: str, bands: int, rows: int, least: float) -> DataFrame:
     """Distinct candidate pairs (a, b), a < b, that agree on all ``rows``
-    minhashes of at least one band."""
+    minhashes of at least one band.
+
+    Two sets can only reach the similarity ``least`` if the smaller one has that
+    share of the larger one's members; other pairs are dropped where they meet."""
     banded = signatures.select(
         id_col,
+        "n",
         F.explode(
             F.array(
                 *[
@@ -60,10 +66,11 @@ def lsh_candidates(signatures: DataFrame, id_col: str, bands: int, rows: int) ->
                 ]
             )
         ).alias("bk"),
-    ).select(id_col, F.col("bk.band").alias("band"), F.col("bk.key").alias("key"))
-    left = banded.select(F.col(id_col).alias("a"), "band", "key")
-    right = banded.select(F.col(id_col).alias("b"), "band", "key")
-    return left.join(right, ["band", "key"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    ).select(id_col, "n", F.col("bk.band").alias("band"), F.col("bk.key").alias("key"))
+    left = banded.select(F.col(id_col).alias("a"), F.col("n").alias("na"), "band", "key")
+    right = banded.select(F.col(id_col).alias("b"), F.col("n").alias("nb"), "band", "key")
+    alike = F.least("na", "nb") >= F.lit(str(least)).cast("decimal(12,10)") * F.greatest("na", "nb")
+    return left.join(right, ["band", "key"]).where((F.col("a") < F.col("b")) & alike).select("a", "b").distinct()
 
 
 def exact_jaccard_members(candidates: DataFrame, members: DataFrame, id_col: str, member_col: str,

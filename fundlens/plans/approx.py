@@ -115,23 +115,21 @@ def profile_description_near_duplicates(
         companies.unionByName(orgs)
         .select("entity", words_of(F.col("description")).alias("words"))
         .where(F.size("words") > 0)
-        .withColumn("fp", F.xxhash64("words"))
-        .withColumn("len", F.size("words"))
+        .withColumn("digest", F.sha2(F.array_join("words", " "), 256))
     )
-    # Identical texts: same 64-bit fingerprint and length.
-    groups = words.groupBy("fp", "len").agg(F.min("entity").alias("rep"))
-    tagged = words.join(groups, ["fp", "len"])
+    groups = words.groupBy("digest").agg(F.min("entity").alias("rep"))
+    tagged = words.join(groups, "digest")
     copies = tagged.where(F.col("entity") != F.col("rep")).select(
         F.col("rep").alias("a"), F.col("entity").alias("b"), F.lit(1.0).alias("jaccard")
     )
     reps = tagged.where(F.col("entity") == F.col("rep")).select("entity", "words")
-    members = shingle_rows(reps, "entity", "words")
+    members = shingle_rows(reps, "entity", "words").distinct()
     # Signatures: a code-generated min aggregate per seed over the shingle
     # rows, partially aggregated within each task.
     bands = similarity.bands_for(threshold, TEXT_ROWS)
     sigs = similarity.signatures_from_members(members, "entity", "shingle", bands * TEXT_ROWS)
-    cands = similarity.lsh_candidates(sigs, "entity", bands, TEXT_ROWS)
-    sizes = members.distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n"))
+    cands = similarity.lsh_candidates(sigs, "entity", bands, TEXT_ROWS, threshold)
+    sizes = members.groupBy("entity").agg(F.count(F.lit(1)).alias("n"))
     near = similarity.exact_jaccard_members(cands, members, "entity", "shingle", sizes)
     return (
         copies.unionByName(near)

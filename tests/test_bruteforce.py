@@ -238,7 +238,7 @@ def test_similar_portfolios_made_up_overlaps(spark):
     members = spark.createDataFrame([(i, c) for i, cs in portfolios.items() for c in cs], "investor string, company string")
     sizes = members.groupBy("investor").agg(F.count(F.lit(1)).alias("n"))
     sigs = similarity.signatures_from_members(members, "investor", "company", 150)
-    cands = similarity.lsh_candidates(sigs, "investor", 50, 3)
+    cands = similarity.lsh_candidates(sigs, "investor", 50, 3, least=0.4)
     scored = similarity.exact_jaccard_members(cands, members, "investor", "company", sizes)
     got = {(r.a, r.b): r.jaccard for r in scored.where(F.col("jaccard") >= 0.6).collect()}
     brute = _jaccard_brute({k: set(v) for k, v in portfolios.items()})
