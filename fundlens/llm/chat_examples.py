@@ -1,12 +1,8 @@
 """Training examples from conversations, one for each assistant reply.
 
 The example of a reply has all turns before it as context, and only the reply
-is trainable. The contexts of one conversation are prefixes of each other, so
-they are not copied: each example holds what it adds to the one before (the
-turns since the last reply, and its own), and how many characters come before
-that. Its whole text is its own behind those of the earlier examples of the
-conversation; ``with_context`` writes them out that way, which makes a long
-conversation as large as the square of its length.
+is trainable. So a conversation of n replies is written n times, each time up to
+another reply, and a long one becomes as large as the square of its length.
 
 A turn is written as ``<|start|>role<|message|>text<|end|>``. Where a role or
 text itself holds a control string, of this format or of other common ones, a
@@ -16,13 +12,13 @@ gives back exactly what was there.
 
 Defined results: null roles and texts count as empty. Turns with equal numbers
 sort by role, then text; null numbers come first. Rows without a conversation
-id are one conversation. Turns behind the last reply make an example without a
-trainable part. An empty table gives an empty result.
+id are one conversation. Turns behind the last reply make an example of the whole
+conversation without a trainable part. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, MESSAGE, END = "<|start|>", "<|message|>", "<|end|>"
@@ -42,64 +38,52 @@ def unescaped(text: Column) -> Column:
 
 
 def reply_examples(conversations: DataFrame) -> DataFrame:
-    """One row per example: conv_id, example (from 0), context_chars (held by
-    earlier examples), text, loss_start and loss_chars (the trainable part of
-    text, null if there is none)."""
+    """One row per example: conv_id, example (from 0), text (the context and the
+    reply), loss_start and loss_chars (the trainable part of text, null if there
+    is none)."""
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     turns = conversations.select("conv_id", "turn", role.alias("role"), text.alias("text"))
-    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    replied = F.col("role") == ASSISTANT
     message = escaped(F.col("text"))
-    turns = turns.select(
-        "conv_id",
-        F.row_number().over(in_order).alias("place"),
-        F.coalesce(F.count_if(replied).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("example"),
+    turn = F.struct(
+        "turn",
+        "role",
+        "text",
         F.concat(F.lit(START), escaped(F.col("role")), F.lit(MESSAGE), message, F.lit(END)).alias("written"),
-        F.when(replied, F.length(message)).alias("loss_chars"),
-    )
-    examples = turns.groupBy("conv_id", "example").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("place", "written")))["written"], "").alias("text"),
-        F.max("loss_chars").alias("loss_chars"),
+        F.when(F.col("role") == ASSISTANT, F.length(message)).alias("loss_chars"),
     )
-    earlier = Window.partitionBy("conv_id").orderBy("example").rowsBetween(Window.unboundedPreceding, -1)
-    return examples.select(
+    whole = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    whole = whole.select("conv_id", F.col("turns.written").alias("written"), F.col("turns.loss_chars").alias("loss_chars"))
+    # An example ends at each reply, and at the last turn.
+    places = F.sequence(F.lit(1), F.size("written"))
+    ends = F.filter(places, lambda place: F.get("loss_chars", place - 1).isNotNull() | (place == F.size("written")))
+    examples = whole.select("conv_id", "written", "loss_chars", F.posexplode(ends).alias("example", "end"))
+    examples = examples.select(
         "conv_id",
         "example",
-        F.coalesce(F.sum(F.length("text")).over(earlier), F.lit(0)).alias("context_chars"),
-        "text",
-        (F.length("text") - len(END) - F.col("loss_chars")).alias("loss_start"),
-        "loss_chars",
-    )
-
-
-def with_context(examples: DataFrame) -> DataFrame:
-    """The trainable examples written out: conv_id, example, text (its whole
-    context and the reply), loss_start, loss_chars."""
-    upto = Window.partitionBy("conv_id").orderBy("example").rowsBetween(Window.unboundedPreceding, 0)
-    whole = examples.withColumn("text", F.array_join(F.collect_list("text").over(upto), ""))
-    return whole.where("loss_chars is not null").select(
-        "conv_id", "example", "text", (F.col("context_chars") + F.col("loss_start")).alias("loss_start"), "loss_chars"
+        F.array_join(F.slice("written", F.lit(1), F.col("end")), "").alias("text"),
+        F.get("loss_chars", F.col("end") - 1).alias("loss_chars"),
     )
+    return examples.select("conv_id", "example", "text", (F.length("text") - len(END) - F.col("loss_chars")).alias("loss_start"), "loss_chars")
 
 
 def read_back(examples: DataFrame) -> DataFrame:
     """What the examples of each conversation say, to compare with its source:
-    turns and trainable replies are parsed out of the written text."""
+    the turns are parsed out of the last example, which has them all, and the
+    trainable replies out of every one. formatted_chars counts all examples."""
+    reply = F.coalesce(F.col("text").substr(F.col("loss_start") + 1, F.col("loss_chars")), F.lit(""))
+    read = examples.groupBy("conv_id").agg(
+        F.max_by("text", "example").alias("text"),
+        F.sort_array(F.collect_list(F.struct("example", unescaped(reply).alias("reply")))).alias("parts"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+    )
     text = F.col("text")
     said = F.replace(F.replace(F.replace(text, F.lit(START), F.lit("")), F.lit(MESSAGE), F.lit("\n")), F.lit(END), F.lit("\n"))
-    reply = F.coalesce(text.substr(F.col("loss_start") + 1, F.col("loss_chars")), F.lit(""))
     ends = F.length(text) - F.length(F.replace(text, F.lit(END), F.lit("")))
-    part = F.struct("example", unescaped(said).alias("turns"), unescaped(reply).alias("reply"))
-    read = examples.groupBy("conv_id").agg(
-        F.sum((ends / len(END)).cast("long")).alias("n_turns"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
-        F.sum(F.length(text)).alias("formatted_chars"),
-    )
     replies = F.array_join("parts.reply", "")
     return read.select(
         "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
+        (ends / len(END)).cast("long").alias("n_turns"),
+        F.sha2(unescaped(said), 256).alias("turns_sha256"),
         F.length(replies).cast("long").alias("loss_chars"),
         F.sha2(replies, 256).alias("loss_sha256"),
         "formatted_chars",

@@ -60,7 +60,7 @@ def written(role: str, text: str) -> str:
 
 def test_each_reply_has_all_turns_before_it_as_context(examples):
     found = {}
-    for row in chat_examples.with_context(examples).collect():
+    for row in examples.where("loss_chars is not null").collect():
         found.setdefault(row.conv_id, []).append((row.text, row.text[row.loss_start : row.loss_start + row.loss_chars]))
     for conv_id in (1, 2, 3, 4, 5):
         turns = in_order(conv_id)
