@@ -60,21 +60,24 @@ def recurring_groups(memberships: DataFrame, min_size: int, min_baskets: int) ->
     searched = baskets.select("*", F.posexplode("members").alias("place", "rarest")).where(F.col("place") >= min_size - 1)
     searched = searched.select("owner", "basket", "year", "rarest", F.slice("members", 1, F.col("place") + 1).alias("members"))
 
-    def search(found: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for group, places in closed_groups([frozenset(members) for members in found["members"]], min_baskets):
-            if len(group) >= min_size:
-                held = found.iloc[sorted(places)]
-                names = sorted(zip(held["owner"], held["basket"]))
-                years = held["year"].dropna()
-                first, last = (int(years.min()), int(years.max())) if len(years) else (None, None)
-                key = hashlib.sha256(repr(names).encode()).hexdigest()
-                rows.append((key, sorted(group), len(held), held["owner"].nunique(), first, last))
-        return pd.DataFrame(rows, columns=names_of_columns).astype({"first_year": "Int32", "last_year": "Int32"})
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for held in batch["baskets"]:
+                for group, places in closed_groups([frozenset(basket["members"]) for basket in held], min_baskets):
+                    if len(group) >= min_size:
+                        found = [held[place] for place in places]
+                        names = sorted((basket["owner"], basket["basket"]) for basket in found)
+                        years = [basket["year"] for basket in found if basket["year"] is not None]
+                        key = hashlib.sha256(repr(names).encode()).hexdigest()
+                        rows.append((key, sorted(group), len(found), len({owner for owner, _ in names}), min(years, default=None), max(years, default=None)))
+            yield pd.DataFrame(rows, columns=names_of_columns).astype({"first_year": "Int32", "last_year": "Int32"})
 
     names_of_columns = ["key", "members", "baskets", "owners", "first_year", "last_year"]
     schema = "key string, members array<string>, baskets long, owners long, first_year int, last_year int"
-    found = searched.groupBy("rarest").applyInPandas(search, schema)
+    # Most members are the rarest of a single basket, which holds nothing that recurs.
+    together = searched.groupBy("rarest").agg(F.collect_list(F.struct("owner", "basket", "year", "members")).alias("baskets"))
+    found = together.where(F.size("baskets") >= min_baskets).select("baskets").mapInPandas(search, schema)
     # A further member may be rarer than those searched with. The largest group
     # with the same baskets has them all.
     largest = F.max_by(F.struct(*names_of_columns[1:]), F.size("members"))

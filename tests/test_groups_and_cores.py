@@ -105,3 +105,9 @@ def test_names_one_error_apart(spark):
     frames = (spark.createDataFrame([(name,) for name in side] * 2, "name string") for side in (left, right))
     found = [tuple(r) for r in one_error_apart(*frames).collect()]
     assert sorted(found) == sorted((a, b) for a in left for b in right if one_error(a, b))
+
+
+def test_groups_are_searched_many_at_a_time(spark, sf001):
+    """A call for each member would take most of the time, as most are the rarest of one basket only."""
+    plan = network.recurring_syndicates(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan
