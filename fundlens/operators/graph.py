@@ -13,13 +13,14 @@ lets a lost executor recompute from the last checkpoint.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.operators.components import star_components
 from fundlens.operators.metrics import salted_join
+from fundlens.operators.numbering import identified
 from fundlens.operators.sizing import partitions_for, shuffle_partitions
-from fundlens.session import ensure_checkpoint_dir
+from fundlens.session import ensure_checkpoint_dir, release_unused
 
 # Member rows per partition in PageRank rounds.
 ROWS_PER_ROUND_PARTITION = 50_000
@@ -111,7 +112,6 @@ def shared_group_pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_rounds: int = 500,
-    check_every: int = 6,
 ) -> DataFrame:
     """PageRank of nodes that are linked once for each group they share; nodes
     that share none spread their score evenly. ``members``: distinct (group,
@@ -121,56 +121,67 @@ def shared_group_pagerank(
     along each of its links, so what a member receives from a group is the sum
     of all members' parts less its own, and a group of n members costs n rows.
 
-    Iterates y <- (1 - d)/n + d * P'y, where the score of nodes without links is
-    dropped instead of spread. That system's fixed point is proportional to the
-    PageRank vector with the dropped score spread evenly, so one normalization
-    at the end gives the exact answer and no round needs a global aggregate. The
-    L1 change is checked every ``check_every`` rounds against ``tol``.
-
-    The members are hash-partitioned by node like the scores, so each round joins
-    them without moving either; then they move once to their groups and back.
+    Solves y = (1 - d)/n + d * P'y, where the score of nodes without links is
+    dropped instead of spread. Its solution is proportional to the PageRank
+    vector with the dropped score spread evenly, so one normalization at the end
+    gives the exact answer. Links count the same both ways, so the eigenvalues of
+    d * P' are real and within d of 0. For such systems Chebyshev's iteration,
+    which also weighs in the scores of two rounds before, needs about a quarter
+    of the rounds. It ends when the L1 change of a round is below ``tol``.
+
+    Nodes and groups are numbered, and the members stay where they are, once
+    dealt out by node and once by group: a round moves only the parts to the
+    groups and their sums back.
     """
     spark = members.sparkSession
-    sizes = members.groupBy("group").agg((F.count(F.lit(1)) - 1).alias("others"))
-    members = members.join(sizes, "group")
-    links = members.groupBy("node").agg(F.sum("others").alias("links"))
-    members = salted_join(members, links, "node", spread="group").select("group", "node", "links")
     members = members.persist(StorageLevel.MEMORY_AND_DISK)
+    groups = members.groupBy("group").agg((F.count(F.lit(1)) - 1).alias("others")).where(F.col("others") > 0)
+    groups = identified(groups, "group_id")
+    names = identified(members.select("node").distinct(), "id")
+    n = names.count()
+    if n == 0:
+        members.unpersist()
+        return names.select("node", F.lit(None).cast("double").alias("score"))
+    # Groups of one link nobody.
+    linked = salted_join(members.join(groups, "group").select("group_id", "others", "node"), names, "node", spread="group_id")
+    linked = linked.select("group_id", "id", "others").persist(StorageLevel.MEMORY_AND_DISK)
     # Size the partitions from the row count (the session setting may be far too
     # high or low).
-    parts = partitions_for(members.count(), ROWS_PER_ROUND_PARTITION)
-    placed = members.repartition(parts, "node").persist(StorageLevel.MEMORY_AND_DISK)
-    placed.count()
+    parts = partitions_for(linked.count(), ROWS_PER_ROUND_PARTITION)
     members.unpersist()
+    by_node, by_group = (
+        linked.select("group_id", "id").repartition(parts, key).persist(StorageLevel.MEMORY_AND_DISK) for key in ("id", "group_id")
+    )
+    totals = linked.groupBy("id").agg(F.sum("others").alias("links"), F.count(F.lit(1)).alias("groups"))
+    nodes = names.select("id").join(totals, "id", "left").repartition(parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
+    kept = [by_node, by_group, nodes]
+    for table in kept:
+        table.count()
+    linked.unpersist()
     with shuffle_partitions(spark, parts):
         it = _Iteration(spark)
-        state = it.keep(placed.select("node").distinct())
-        n = state.count()
-        if n == 0:
-            placed.unpersist()
-            return state.select("node", F.lit(None).cast("double").alias("score"))
-        state = state.select("node", F.lit(1.0 / n).alias("score"), F.lit(None).cast("double").alias("old"))
-        teleport = (1.0 - damping) / n
-        sent = F.when(F.col("links") > 0, F.col("score") / F.col("links")).otherwise(0.0)
-        received = F.sum("sent").over(Window.partitionBy("group")) - F.col("sent")
+        base = F.lit((1.0 - damping) / n)
+        state = nodes.select("id", "links", "groups", F.lit(1.0 / n).alias("score"), F.lit(0.0).alias("old"))
+        part = F.col("score") / F.col("links")
+        weight = 1.0
         for r in range(1, max_rounds + 1):
-            state = (
-                placed.join(state.select("node", "score"), "node")
-                .select("group", "node", "score", sent.alias("sent"))
-                .select("node", "score", received.alias("received"))
-                .groupBy("node")
-                .agg(F.sum("received").alias("inflow"), F.first("score").alias("old"))
-                .select("node", (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("score"), "old")
+            sent = state.where("links > 0").select("id", part.alias("part"))
+            sums = by_node.join(sent, "id").groupBy("group_id").agg(F.sum("part").alias("sum"))
+            back = by_group.join(sums, "group_id").groupBy("id").agg(F.sum("sum").alias("sum"))
+            received = F.coalesce(F.col("sum") - F.col("groups") * part, F.lit(0.0))
+            plain = base + F.lit(damping) * received
+            state = it.keep(
+                state.join(back, "id", "left").select(
+                    "id", "links", "groups", (F.lit(weight) * (plain - F.col("old")) + F.col("old")).alias("score"), F.col("score").alias("old")
+                )
             )
-            if r % check_every == 0:
-                state = it.keep(state)
-                delta = state.agg(F.sum(F.abs(F.col("score") - F.col("old")))).collect()[0][0]
-                if delta < tol:
-                    break
-        else:
-            placed.unpersist()
+            delta, total = state.agg(F.sum(F.abs(F.col("score") - F.col("old"))), F.sum("score")).first()
+            release_unused(spark)
+            if delta < tol:
+                break
+            weight = 1 / (1 - damping**2 * weight / (2 if r == 1 else 4))
+        for table in kept:
+            table.unpersist()
+        if delta >= tol:
             raise RuntimeError(f"scores still change after {max_rounds} rounds; allow more rounds or a larger tolerance")
-        state = it.keep(state)
-        total = state.agg(F.sum("score")).collect()[0][0]
-        placed.unpersist()
-        return state.select("node", (F.col("score") / F.lit(total)).alias("score"))
+        return names.join(state, "id").select("node", (F.col("score") / F.lit(total)).alias("score"))

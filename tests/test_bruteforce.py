@@ -254,6 +254,18 @@ def test_portfolios_just_similar_enough(spark, monkeypatch):
     assert [tuple(r) for r in network.similar_investor_portfolios(spark, "").collect()] == [("a", "b", 0.6)]
 
 
+def test_pagerank_of_a_long_chain_takes_few_rounds(spark):
+    # Made-up nodes, each in a group with the next one.
+    count = 40
+    links = [[k for k in (node - 1, node + 1) if 0 <= k < count] for node in range(count)]
+    expected = [1 / count] * count
+    for _ in range(300):
+        expected = [0.15 / count + 0.85 * sum(expected[k] / len(links[k]) for k in near) for near in links]
+    members = spark.createDataFrame([(k, node) for k in range(count - 1) for node in (k, k + 1)], "group int, node int")
+    found = {r.node: r.score for r in graph.shared_group_pagerank(members, max_rounds=50).collect()}
+    assert [found[node] for node in range(count)] == pytest.approx(expected, abs=1e-9)
+
+
 def test_description_near_duplicates_made_up(spark, tmp_path):
     # Made-up descriptions: a, b are near copies; c shares a few words.
     text = ("Builds solar inverters and battery storage for homes and small offices across the northern "
