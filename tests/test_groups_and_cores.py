@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from fundlens.operators import cores
 from fundlens.operators.cores import core_numbers
 from fundlens.operators.spelling import one_error_apart
 from fundlens.operators.syndicates import closed_groups
@@ -111,3 +112,12 @@ def test_groups_are_searched_many_at_a_time(spark, sf001):
     """A call for each member would take most of the time, as most are the rarest of one basket only."""
     plan = network.recurring_syndicates(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_core_rounds_move_numbers_only(spark, monkeypatch):
+    """The names of nodes may be long, and every round would move them."""
+    stored, keep = [], cores.checkpointed
+    monkeypatch.setattr(cores, "checkpointed", lambda rows: stored.append(rows.dtypes) or keep(rows))
+    links = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "c"), ("c", "b")], "node string, other string")
+    assert {r.node: (r.neighbours, r.core) for r in core_numbers(links).collect()} == {"a": (1, 1), "b": (2, 1), "c": (1, 1)}
+    assert stored and all(kind == "bigint" for columns in stored for _, kind in columns)
