@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.money import whole_units
 from fundlens.operators import flatten, similarity
+from fundlens.session import checkpointed
 from fundlens.sources.documents import current_company_docs, current_finorg_docs
 
 # log2 of the HLL sketch's register count (2^14: about 0.8 % standard
@@ -80,16 +81,11 @@ def words_of(text) -> F.Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def shingle_rows(docs: DataFrame, id_col: str, words_col: str) -> DataFrame:
-    """(id, shingle) rows: every word 3-shingle of every text (a text shorter
-    than three words is one shingle).  Built from ``posexplode`` of the word
-    array and a slice at each position, so each text is split once."""
-    n = F.size(F.col(words_col))
-    at = docs.select(id_col, words_col, F.posexplode(words_col).alias("pos", "w"))
-    keep = (F.col("pos") <= n - SHINGLE_WORDS) | ((n < SHINGLE_WORDS) & (F.col("pos") == 0))
-    return at.where(keep).select(
-        id_col, F.array_join(F.slice(F.col(words_col), F.col("pos") + 1, F.lit(SHINGLE_WORDS)), " ").alias("shingle")
-    )
+def shingles_of(words: F.Column) -> F.Column:
+    """The distinct word 3-shingles of an array of words (fewer than three words
+    are one shingle)."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice(words, start, SHINGLE_WORDS), " ")))
 
 
 def profile_description_near_duplicates(
@@ -111,26 +107,24 @@ def profile_description_near_duplicates(
     orgs = current_finorg_docs(spark, data_dir).select(
         F.concat(F.lit("financial-organization/"), "permalink").alias("entity"), "description"
     )
-    words = (
+    # Stored, so that the steps below start from plain columns: each text is split
+    # once, and no plan holds the reading of the documents several times over.
+    words = checkpointed(
         companies.unionByName(orgs)
         .select("entity", words_of(F.col("description")).alias("words"))
         .where(F.size("words") > 0)
         .withColumn("digest", F.sha2(F.array_join("words", " "), 256))
     )
     groups = words.groupBy("digest").agg(F.min("entity").alias("rep"))
-    tagged = words.join(groups, "digest")
-    copies = tagged.where(F.col("entity") != F.col("rep")).select(
+    copies = words.select("entity", "digest").join(groups, "digest").where(F.col("entity") != F.col("rep")).select(
         F.col("rep").alias("a"), F.col("entity").alias("b"), F.lit(1.0).alias("jaccard")
     )
-    reps = tagged.where(F.col("entity") == F.col("rep")).select("entity", "words")
-    members = shingle_rows(reps, "entity", "words").distinct()
-    # Signatures: a code-generated min aggregate per seed over the shingle
-    # rows, partially aggregated within each task.
+    reps = checkpointed(words.join(groups.select(F.col("rep").alias("entity")), "entity", "left_semi").select("entity", "words"))
     bands = similarity.bands_for(threshold, TEXT_ROWS)
-    sigs = similarity.signatures_from_members(members, "entity", "shingle", bands * TEXT_ROWS)
-    cands = similarity.lsh_candidates(sigs, "entity", bands, TEXT_ROWS, threshold)
-    sizes = members.groupBy("entity").agg(F.count(F.lit(1)).alias("n"))
-    near = similarity.exact_jaccard_members(cands, members, "entity", "shingle", sizes)
+    sets = reps.select("entity", shingles_of(F.col("words")).alias("shingles"))
+    sigs = similarity.signatures_from_sets(sets, "entity", "shingles", bands * TEXT_ROWS)
+    cands = checkpointed(similarity.lsh_candidates(sigs, "entity", bands, TEXT_ROWS, threshold))
+    near = similarity.exact_jaccard_sets(cands, reps, "entity", "words", shingles_of)
     return (
         copies.unionByName(near)
         .where(F.col("jaccard") >= threshold)

@@ -31,6 +31,12 @@ def test_pair_jobs_use_equi_joins(spark, sf001, job):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
+def test_near_duplicates_read_the_documents_once(spark, sf001):
+    """Each further reading would make the plan, and the memory it takes, several times larger."""
+    text = plan_text(approx.profile_description_near_duplicates(spark, sf001))
+    assert "FileScan" not in text and text.count("Exchange") <= 20
+
+
 def test_reports_use_bounded_top_k(spark, sf001):
     for job in (company_reports.report_company_growth, company_reports.report_top_companies):
         assert "TakeOrderedAndProject" in plan_text(job(spark, sf001))
