@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from fundlens.llm.shared import stored
+from fundlens.llm.tokens import word_tokenizer
 from fundlens.llm.words import Powers, hash_runs, hash_words, mixed, text_slices
 from fundlens.operators.components import star_components
 from fundlens.operators.metrics import salted_join
@@ -50,6 +51,7 @@ SUMMARY = ("weight", "free", "lost", *(f"bits{k}" for k in range(BITMAP_WORDS)))
 FEW_MEMBERS = 8  # buckets up to this size compare all their members
 REFERENCE_MEMBERS = 9
 EDITS_AT_ONCE = 50_000
+HASHED_BYTES = 1 << 18  # of text at once; hashing takes some 200 times this memory
 # Estimates from the minima this far below the threshold rule a pair out:
 # more than five standard errors.
 SIGNATURE_SLACK = 0.18
@@ -59,7 +61,7 @@ _RUNS = Powers(0xA0761D6478BD642F)
 
 def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
-    for _, part in text_slices(texts):
+    for _, part in text_slices(texts, HASHED_BYTES):
         found = hash_words(part, fold_case=True)
         runs = hash_runs(found.hashes, words, _RUNS)
         for start, stop in zip(found.first[:-1], found.first[1:]):
@@ -88,6 +90,8 @@ def _signatures(count: int):
     functions = hash_functions(count)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # This process may have encoded texts before and still hold their words.
+        word_tokenizer.cache_clear()
         for batch in batches:
             sizes, digests, signatures = [], [], []
             for shingles in shingle_sets(batch.column("text")):

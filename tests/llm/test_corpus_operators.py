@@ -23,7 +23,7 @@ from fundlens.llm import (
     toxicity,
     url_rules,
 )
-from fundlens.llm.tokens import tokenizer_file
+from fundlens.llm.tokens import tokenizer_file, word_tokenizer
 from fundlens.llm.words import hash_words
 from fundlens.operators import similarity
 
@@ -345,3 +345,10 @@ def test_pipeline_stages(spark, docs, nothing, tmp_path):
                 assert len({hashlib.sha256("".join(t.split()).encode()).digest() for t in texts}) == len(texts)
                 assert bool(texts) == (rows is not nothing)
         assert (found.count() > 0) == (rows is not nothing)
+
+
+def test_comparing_texts_frees_the_words_of_earlier_token_work():
+    word_tokenizer(tokenizer_file()).encode([b"some words"])
+    texts = pa.RecordBatch.from_pydict({"id": [1], "text": ["some words"]})
+    assert len(list(near_dedup._signatures(5)(iter([texts])))) == 1
+    assert word_tokenizer.cache_info().currsize == 0
