Migration groups investors by round before moving them

Symptom: migrate_staged_companies shuffled 260 MB written and 284 MB read for 0.02 GB of staging tables.
Evidence: Every funding row became three rows, one for each kind of investor. They were shuffled to drop repeats (80 MB), again to group them by round (56 MB) and again by company.
Fix: One grouping by round collects the distinct investors of each kind, partly before the shuffle. A test checks that rounds are moved only twice, and others check empty, unknown and repeated cells.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1065 -> 564 s, shuffle 2.74 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 44 -> 20 s, peak JVM execution memory of a task 302 -> 138 MB; at 6 GB of input CPU 5514 -> 1711 s, shuffle 17.21 -> 8.89 GB, spill 2.49 -> 0.00 GB, read 2.85 -> 2.85 GB, longest task 181 -> 42 s, peak JVM execution memory of a task 1040 -> 461 MB; with hot keys, at 1 GB of input CPU 1157 -> 553 s, shuffle 2.76 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 46 -> 16 s, peak JVM execution memory of a task 302 -> 205 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.functions.json_cells import unwrap_decimal, unwrap_string
@@ -16,6 +16,17 @@ from fundlens.sources.tables import read_table
 INVESTOR_CELLS = {"person_permalink": "person", "comp_permalink": "company", "fin_permalink": "financial_org"}
 
 
+def investment_entries(kind: str) -> Column:
+    """An investment entry, with only the field of its kind filled, for each
+    investor in the column of that kind."""
+
+    def entry(permalink: Column) -> Column:
+        investor = F.struct(permalink.alias("permalink"))
+        return F.struct(*(F.when(F.lit(field == kind), investor).alias(field) for field in INVESTOR_CELLS.values()))
+
+    return F.transform(kind, entry)
+
+
 def staged_rounds(funding_rows: DataFrame) -> DataFrame:
     """funding_rounds per company: its distinct rounds (amount, year), each with
     its distinct investors, so a batch loaded twice changes nothing."""
@@ -25,14 +36,10 @@ def staged_rounds(funding_rows: DataFrame) -> DataFrame:
         unwrap_decimal(F.col("funded_year")).alias("funded_year"),
         *(unwrap_string(F.col(cell)).alias(kind) for cell, kind in INVESTOR_CELLS.items()),
     ).where("permalink is not null")
-    round_key = ["permalink", "raised_amount", "funded_year"]
-    # Every round has a row per kind, so those without any investor stay too.
-    kinds = [F.struct(F.lit(kind).alias("kind"), F.nullif(kind, F.lit("")).alias("investor")) for kind in INVESTOR_CELLS.values()]
-    named = cells.select(*round_key, F.inline(F.array(*kinds))).distinct()
-    # An investment entry has only the field of its kind filled.
-    investor = F.struct(F.col("investor").alias("permalink"))
-    entry = F.struct(*(F.when(F.col("kind") == kind, investor).alias(kind) for kind in INVESTOR_CELLS.values()))
-    rounds = named.groupBy(*round_key).agg(F.collect_list(F.when(F.col("investor").isNotNull(), entry)).alias("investments"))
+    # A round without any investor stays, as a group with empty sets.
+    named = [F.collect_set(F.nullif(kind, F.lit(""))).alias(kind) for kind in INVESTOR_CELLS.values()]
+    rounds = cells.groupBy("permalink", "raised_amount", "funded_year").agg(*named)
+    rounds = rounds.withColumn("investments", F.concat(*(investment_entries(kind) for kind in INVESTOR_CELLS.values())))
     listed = F.struct(F.col("raised_amount").cast(AMOUNT), F.col("funded_year").try_cast("int"), "investments")
     return rounds.groupBy("permalink").agg(F.collect_list(listed).cast(COMPANY_DOC["funding_rounds"].dataType).alias("funding_rounds"))
 
