Migration finds ambiguous profiles from the written documents

Symptom: migrate_staged_companies still shuffled 162 MB written and 186 MB read for 0.02 GB of staging tables, 70 MB of it for companies with several profiles.
Evidence: Before it wrote any document it dropped repeated profile rows and counted them by company to find these companies, moved all profiles again to pick their rows, and then repeated the first steps for the documents.
Fix: The documents hold each company's number of profiles, so they are written first, and only rows of companies with several are compared again. A test checks the quarantined rows and their plan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1065 -> 564 s, shuffle 2.74 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 44 -> 20 s, peak JVM execution memory of a task 302 -> 138 MB; at 6 GB of input CPU 5514 -> 1711 s, shuffle 17.21 -> 8.89 GB, spill 2.49 -> 0.00 GB, read 2.85 -> 2.85 GB, longest task 181 -> 42 s, peak JVM execution memory of a task 1040 -> 461 MB; with hot keys, at 1 GB of input CPU 1157 -> 553 s, shuffle 2.76 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 46 -> 16 s, peak JVM execution memory of a task 302 -> 205 MB.

@@ -49,16 +49,17 @@ def migrate_staged_companies(spark: SparkSession, data_dir: str, root: str | Non
     landed ones, and return a summary of each. Companies with several different
     profile rows get no profile; these rows go to a quarantine table."""
     tag = dataset_tag(data_dir)
-    rows = clean_company_profiles(read_table(spark, data_dir, "staged_company_rows")).where("permalink is not null").distinct()
+    rows = clean_company_profiles(read_table(spark, data_dir, "staged_company_rows")).where("permalink is not null")
     fields = [name for name in rows.columns if name != "permalink"]
-    profiles = rows.groupBy("permalink").agg(F.count(F.lit(1)).cast("int").alias("profiles"), F.first(F.struct(*fields)).alias("profile"))
-    several = profiles.where("profiles > 1").select("permalink")
-    write_table(rows.join(several, "permalink", "left_semi"), f"ambiguous_staged_profiles/{tag}", root)
-
+    profiles = rows.distinct().groupBy("permalink").agg(F.count(F.lit(1)).cast("int").alias("profiles"), F.first(F.struct(*fields)).alias("profile"))
     profiles = profiles.select("permalink", "profiles", F.when(F.col("profiles") == 1, F.col("profile")).alias("profile"))
     companies = profiles.join(staged_rounds(read_table(spark, data_dir, "staged_funding_rows")), "permalink", "full")
     companies = companies.select("permalink", F.coalesce("profiles", F.lit(0)).alias("profiles"), "profile.*", "funding_rounds")
     documents = write_table(companies.withColumnRenamed("company_name", "name"), f"migrated_company_documents/{tag}", root)
+    # The documents tell which companies have several, so only their rows are compared again.
+    several = documents.where("profiles > 1").select("permalink")
+    write_table(rows.join(several, "permalink", "left_semi").distinct(), f"ambiguous_staged_profiles/{tag}", root)
+
     rounds = F.coalesce("funding_rounds", F.array().cast(COMPANY_DOC["funding_rounds"].dataType))
     amounts = F.filter(F.transform(rounds, lambda r: r["raised_amount"].cast("decimal(38,2)")), lambda amount: amount.isNotNull())
     raised = F.aggregate(amounts, F.lit(0).cast("decimal(38,2)"), lambda total, amount: (total + amount).cast("decimal(38,2)"))

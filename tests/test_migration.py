@@ -54,7 +54,14 @@ def test_rounds_are_moved_once_by_round_and_once_by_company(funding):
     assert plan.count("Exchange") == 2
 
 
-def test_companies_with_several_profiles_are_quarantined(spark, funding, tmp_path):
+def test_companies_with_several_profiles_are_quarantined(spark, funding, tmp_path, monkeypatch):
+    plans, write_table = {}, migration.write_table
+
+    def noted(rows, name, root):
+        plans[name.split("/")[0]] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return write_table(rows, name, root)
+
+    monkeypatch.setattr(migration, "write_table", noted)
     companies = staged(
         spark,
         "staged_company_rows",
@@ -76,3 +83,5 @@ def test_companies_with_several_profiles_are_quarantined(spark, funding, tmp_pat
     }
     quarantined = spark.read.parquet(f"{tmp_path}/out/ambiguous_staged_profiles/{dataset_tag(f'{tmp_path}/in')}").collect()
     assert sorted((r.permalink, r.company_name or "") for r in quarantined) == [("c", ""), ("c", "C")]
+    # Which companies these are is known from the documents, not worked out from all profiles again.
+    assert plans["ambiguous_staged_profiles"].count("Aggregate") == 1
