Cleanup audit cleans and decodes each cell once

Symptom: legacy_cleanup_damage took 2107 CPU seconds a GB, though it only counts cells.
Evidence: Its plan repeated the decoding of a cell in each count and comparison that uses it, and some steps of the old cleanup up to six times.
Fix: One step cleans and decodes each cell, and the counts read its columns. A test checks that no count decodes again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 990 -> 354 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 39 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4910 -> 1081 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 141 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 966 -> 344 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 36 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -35,15 +35,22 @@ def _cleaned(table: str, column: str) -> Column:
     return F.replace(F.replace(cell, first, F.lit("")), last, F.lit(""))
 
 
+def _both_ways(table: str, column: str) -> list[Column]:
+    """The column as the legacy cleanup left it ('' as null), and decoded."""
+    unwrapped = unwrap_decimal if column in NUMBERS[table] else unwrap_string
+    return [
+        F.nullif(_cleaned(table, column), F.lit("")).alias(f"cleaned_{column}"),
+        unwrapped(F.col(column)).alias(f"decoded_{column}"),
+    ]
+
+
 def _damage(table: str, column: str) -> Column:
     """(column_name, cells, damaged, null_as_text) of one column, aggregated."""
-    old = F.nullif(_cleaned(table, column), F.lit(""))
+    old, decoded = F.col(f"cleaned_{column}"), F.col(f"decoded_{column}")
     if column in NUMBERS[table]:
-        decoded = unwrap_decimal(F.col(column))
         value = old.try_cast("decimal(38,10)")
         damaged = ~value.eqNullSafe(decoded) | (old.isNotNull() & value.isNull())
     else:
-        decoded = unwrap_string(F.col(column))
         damaged = ~old.eqNullSafe(F.nullif(decoded, F.lit("")))
     return F.struct(
         F.lit(column).alias("column_name"),
@@ -59,6 +66,8 @@ def legacy_cleanup_damage(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = []
     for table in NUMBERS:
         cells = read_table(spark, data_dir, table)
-        columns = cells.agg(F.array(*(_damage(table, column) for column in cells.columns)).alias("columns"))
+        # A step of its own, so that each cell is cleaned and decoded once for all counts.
+        values = cells.select(*(value for column in cells.columns for value in _both_ways(table, column)))
+        columns = values.agg(F.array(*(_damage(table, column) for column in cells.columns)).alias("columns"))
         reports.append(columns.select(F.lit(table).alias("table_name"), F.inline("columns")))
     return reduce(DataFrame.unionByName, reports)

@@ -89,6 +89,12 @@ def test_cleanup_audit_counts_damaged_cells(spark, folder):
     assert rows["staged_portfolio_rows", "investment_amt"] == (0, 0, 0)
 
 
+def test_cleanup_audit_decodes_each_cell_once(spark, folder):
+    plan = legacy_cleanup_damage(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    decoding = [line for line in plan.splitlines() if "from_json" in line]
+    assert len(decoding) == 4 and not any("damaged" in line or "<=>" in line for line in decoding)
+
+
 def test_incremental_load_stores_each_version_once(spark, folder, tmp_path):
     def load():
         rows = append_new_company_versions(spark, folder, str(tmp_path)).orderBy("permalink", "fetched_at").collect()
