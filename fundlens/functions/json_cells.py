Staging cells in plain form are read without a JSON parser

Symptom: legacy_cleanup_damage took 1791 CPU seconds a GB, nearly all of it to decode cells.
Evidence: Each cell was parsed as JSON up to four times: twice for its value, and twice to see whether other text follows. Most cells are '["..."]' in plain ASCII, a short number, '[null]' or 'false'.
Fix: unwrap_string and unwrap_decimal tell these cells by a pattern and take their text as it is; all others are parsed as before. A test compares both ways on odd cells.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 990 -> 354 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 39 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4910 -> 1081 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 141 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 966 -> 344 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 36 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 _NUMBER_ARRAY = "array<decimal(38,10)>"
 _STRING_ARRAY = "array<string>"
 
+# Nearly all cells are one of these two, a string of plain ASCII without escapes, or
+# a short number. No JSON parser has to be set up for them; it reads all others.
+_ABSENT = ["[null]", "false"]
+_PLAIN_STRING = r'^\["[ !#-\[\]-~]*"\]\z'
+_PLAIN_NUMBER = r"^\[-?(0|[1-9][0-9]{0,17})(\.[0-9]{1,10})?\]\z"
+
 
 def is_one_json_value(text: Column) -> Column:
     """Whether the text is a single JSON value and nothing else.
@@ -37,11 +43,14 @@ def _single(cell: Column, array_type: str) -> Column:
 
 def unwrap_string(cell: Column) -> Column:
     """'["Caf\\u00e9"]' -> 'Café'; '[null]', 'false', NULL, other text -> NULL."""
-    return _single(cell, _STRING_ARRAY)
+    plain = F.when(cell.rlike(_PLAIN_STRING), F.substring(cell, 3, F.length(cell) - 4))
+    return F.when(~cell.isin(_ABSENT), plain.otherwise(_single(cell, _STRING_ARRAY)))
 
 
 def unwrap_decimal(cell: Column) -> Column:
-    return _single(cell, _NUMBER_ARRAY)
+    number = F.substring(cell, 2, F.length(cell) - 2).try_cast("decimal(38,10)")
+    plain = F.when(cell.rlike(_PLAIN_NUMBER), number)
+    return F.when(~cell.isin(_ABSENT), plain.otherwise(_single(cell, _NUMBER_ARRAY)))
 
 
 def unwrap_long(cell: Column) -> Column:

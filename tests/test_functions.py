@@ -15,6 +15,7 @@ from fundlens.functions import (
     has_billion_suffix,
     parse_currency_total,
     parse_money_text,
+    unwrap_decimal,
     unwrap_int,
     unwrap_long,
     unwrap_string,
@@ -22,6 +23,7 @@ from fundlens.functions import (
     wrap_number,
     wrap_string,
 )
+from fundlens.functions.json_cells import _single
 
 
 def one_col(spark, values, ddl, expr):
@@ -89,6 +91,17 @@ def test_unwrap_cells(spark):
     assert one_col(spark, ["[7]", "[7.9]", "[null]"], "string", unwrap_int) == [7, 7, None]
 
 
+def test_plain_cells_need_no_json_parser(spark):
+    """Most cells are plain; their values are those that the parser would give."""
+    cells = ['["a b]"]', '[""]', '["a"]\n', '["a"] ', ' ["a"]', '["a\x7f"]', '["a\tb"]', '["a\\tb"]', '["a"b"]', '["a","b"]', '["é"]', '"a"', "[]"]
+    cells += ["[null]", "false", "null", "[false]", "", None, '["12"]', "[12]", "[012]", "[-0]", "[-0.50]", "[1.]", "[.5]", "[+1]", "[1]\n", "[1 ]"]
+    cells += ["[1,2]", "[1e3]", "[0.12345678905]", "[123456789012345678.0123456789]", "[1234567890123456789012345678]", "[12345678901234567890123456789]", "[1٣]"]
+    for unwrap, kind in ((unwrap_string, "array<string>"), (unwrap_decimal, "array<decimal(38,10)>")):
+        assert one_col(spark, cells, "string", unwrap) == one_col(spark, cells, "string", lambda cell: _single(cell, kind))
+    plan = spark.range(1).select(unwrap_string(F.col("id").cast("string")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("RLIKE") < plan.index("from_json")
+
+
 def test_wrap_cells(spark):
     assert one_col(spark, ["Café", "a\"b", None], "string", wrap_string) == ['["Caf\\u00e9"]', '["a\\"b"]', "[null]"]
     assert one_col(spark, ["k", None], "string", wrap_key_or_false) == ['["k"]', "false"]
