Known funding works out its monthly changes once

Symptom: funding_known_over_time shuffled 391 MB written and 466 MB read for 0.06 GB of documents and responses.
Evidence: The parsing of responses and the search for each fetch's version ran five times: for the range of months, and for the first and the last month of versions, both twice. Each time whole lists of investors were moved, which the result does not need.
Fix: Only year and amount of each round are moved. One pass adds up what versions bring and take back; this small table of years and months is stored and also gives the range. A test checks the figures and that the documents are not read again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 954 -> 342 s, shuffle 4.19 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.32 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 344 -> 104 MB; at 6 GB of input CPU 3821 -> 970 s, shuffle 25.63 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 1.94 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 340 -> 243 MB; with hot keys, at 1 GB of input CPU 914 -> 345 s, shuffle 4.19 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.32 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 344 -> 104 MB.

@@ -11,7 +11,7 @@ from fundlens.operators import feed as feed_ops
 from fundlens.operators.flatten import funding_rounds
 from fundlens.operators.numbering import numbered
 from fundlens.plans.feed_jobs import utc_day
-from fundlens.session import dataset_tag
+from fundlens.session import checkpointed, dataset_tag
 from fundlens.sources.documents import current_documents, latest_per_key
 from fundlens.sources.sinks import write_table
 from fundlens.sources.tables import read_table
@@ -74,6 +74,16 @@ def _first_instant(month: Column) -> Column:
     return F.timestamp_micros(F.unix_date(start).cast("bigint") * 86_400_000_000)
 
 
+def _entry(year: Column, amount: Column, rounds: int = 0, companies: int = 0) -> Column:
+    return F.struct(
+        year.alias("funded_year"),
+        F.lit(rounds).alias("rounds"),
+        F.lit(companies).alias("companies"),
+        F.coalesce(amount, F.lit(0)).alias("amount"),
+        amount.isNotNull().cast("int").alias("amounts"),
+    )
+
+
 def funding_known_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month end and round year: the rounds, companies and money in the
     documents that were current then.
@@ -81,29 +91,27 @@ def funding_known_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     A version adds its yearly figures at the first month end after its fetch and
     takes them back at the first one after the next fetch, so only these changes
     are summed up, whatever the number of months between."""
-    versions = latest_per_key(company_versions(spark, data_dir), ["permalink", "fetched_at"], _newest_first())
+    # Only these fields of a round are needed, so the lists of investors are not moved.
+    rounds = F.arrays_zip("funding_rounds.funded_year", "funding_rounds.raised_amount").alias("rounds")
+    versions = company_versions(spark, data_dir).select("permalink", "fetched_at", "response_id", rounds)
+    versions = latest_per_key(versions, ["permalink", "fetched_at"], _newest_first())
     following = F.lead("fetched_at").over(Window.partitionBy("permalink").orderBy("fetched_at"))
-    versions = versions.select(
-        "permalink", "funding_rounds", _month_after(F.col("fetched_at")).alias("month"), _month_after(following).alias("end")
-    )
-    first, last = versions.agg(F.min("month"), F.max("month")).first()
-    yearly = (
-        versions.where(F.col("end").isNull() | (F.col("end") > F.col("month")))
-        .select("permalink", "month", "end", F.explode("funding_rounds").alias("round"))
-        .where("round.funded_year is not null")
-        .groupBy("permalink", "month", "end", "round.funded_year")
-        .agg(
-            F.count(F.lit(1)).alias("rounds"),
-            F.sum(whole_units(F.col("round.raised_amount"))).alias("amount"),
-            F.count("round.raised_amount").alias("amounts"),
-        )
-    )
+    versions = versions.select("permalink", "rounds", _month_after(F.col("fetched_at")).alias("month"), _month_after(following).alias("end"))
+    versions = versions.where(F.col("end").isNull() | (F.col("end") > F.col("month")))
+    # A version adds an entry for each round and, for its company, one for each year.
+    of_rounds = F.transform("rounds", lambda r: _entry(r["funded_year"], whole_units(r["raised_amount"]), rounds=1))
+    of_years = F.transform(F.array_distinct("rounds.funded_year"), lambda year: _entry(year, F.lit(None).cast("bigint"), companies=1))
+    # Versions without rounds stay, under a null year, as their months count too.
+    added = versions.select("month", "end", F.inline_outer(F.concat(of_rounds, of_years)))
+    start = F.struct("month", F.lit(1).alias("sign"))
+    end = F.struct(F.col("end").alias("month"), F.lit(-1).alias("sign"))
     figures = ["rounds", "companies", "amount", "amounts"]
-    yearly = yearly.withColumns({"companies": F.lit(1), "amount": F.coalesce("amount", F.lit(0))})
-    starts = yearly.select("funded_year", "month", *figures)
-    ends = yearly.where("end is not null").select("funded_year", F.col("end").alias("month"), *((-F.col(c)).alias(c) for c in figures))
-    changes = starts.unionByName(ends).groupBy("funded_year", "month").agg(*(F.sum(c).alias(c) for c in figures))
-    # From here on there is at most one row per year and month.
+    changes = added.select("funded_year", *figures, F.inline(F.array(start, end))).where("month is not null")
+    changes = changes.groupBy("funded_year", "month").agg(*(F.sum(F.col("sign") * F.col(c)).alias(c) for c in figures))
+    # From here on there is at most one row per year and month. They are used three times.
+    changes = checkpointed(changes)
+    first, last = changes.agg(F.min("month"), F.max("month")).first()
+    changes = changes.where("funded_year is not null")
     months = F.sequence(F.lit(first or 0), F.lit(last or 0))
     every = changes.select("funded_year").distinct().withColumn("month", F.explode(months))
     so_far = Window.partitionBy("funded_year").orderBy("month")

@@ -3,12 +3,15 @@ that the history, fetch planning and cleanup audit jobs must return."""
 
 import datetime as dt
 import json
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundlens.plans.cleanup_audit import legacy_cleanup_damage
 from fundlens.plans.document_history import company_profile_history, plan_next_fetches
 from fundlens.plans.incremental_loads import append_new_company_versions
+from fundlens.plans.refresh import funding_known_over_time
 from fundlens.schemas import TABLES
 
 
@@ -109,3 +112,32 @@ def test_incremental_load_stores_each_version_once(spark, folder, tmp_path):
     ]
     assert load() == expected
     assert load() == expected
+
+
+def test_known_funding_follows_the_current_documents(spark, tmp_path):
+    first = {"permalink": "a", "fetched_at": day(1), "funding_rounds": [(Decimal(5), 2011, None), (Decimal(1), None, None)]}
+    unknown = {"permalink": "b", "fetched_at": day(2, 3), "funding_rounds": [(None, 2011, None), (None, 2011, []), (None, None, None)]}
+    later = {"permalink": "a", "funding_rounds": [{"raised_amount": 10.9, "funded_year": 2011}, {"funded_year": 2012}]}
+    folder = write(
+        spark,
+        tmp_path / "tables",
+        company_docs=[first, first, {**first, "fetched_at": day(1, 20)}, unknown, unknown],
+        doc_feed=[
+            response(1, day(1, 20), later),
+            response(1, day(1, 20), later),
+            response(2, day(3), {"permalink": "a"}),
+            response(3, day(5), {"permalink": "c", "funding_rounds": []}, key="c"),
+        ],
+    )
+    known = funding_known_over_time(spark, folder)
+    month = F.month("known_at").alias("month")
+    assert {tuple(r) for r in known.select(month, "funded_year", "rounds", "companies", "amount").collect()} == {
+        (2, 2011, 1, 1, 10),
+        (2, 2012, 1, 1, None),
+        (3, 2011, 3, 2, 10),
+        (3, 2012, 1, 1, None),
+        *((number, 2011, 2, 1, None) for number in (4, 5, 6)),
+    }
+    # The documents have been worked through once, for the monthly changes that this reads.
+    assert "parquet" not in known._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert funding_known_over_time(spark, write(spark, tmp_path / "empty")).count() == 0
