Migration spreads ambiguous profile rows over tasks

Symptom: In migrate_staged_companies, one company with a fifth of all profile rows took a task to 136 MB of memory while repeats were dropped.
Evidence: These rows had just been joined by company, so all of that company's rows were compared in the task that had joined them. Before the documents were written first, that step took 102 MB.
Fix: The ambiguous rows are dealt out by all their columns before repeats are dropped.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1065 -> 564 s, shuffle 2.74 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 44 -> 20 s, peak JVM execution memory of a task 302 -> 138 MB; at 6 GB of input CPU 5514 -> 1711 s, shuffle 17.21 -> 8.89 GB, spill 2.49 -> 0.00 GB, read 2.85 -> 2.85 GB, longest task 181 -> 42 s, peak JVM execution memory of a task 1040 -> 461 MB; with hot keys, at 1 GB of input CPU 1157 -> 553 s, shuffle 2.76 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 46 -> 16 s, peak JVM execution memory of a task 302 -> 205 MB.

@@ -58,7 +58,9 @@ def migrate_staged_companies(spark: SparkSession, data_dir: str, root: str | Non
     documents = write_table(companies.withColumnRenamed("company_name", "name"), f"migrated_company_documents/{tag}", root)
     # The documents tell which companies have several, so only their rows are compared again.
     several = documents.where("profiles > 1").select("permalink")
-    write_table(rows.join(several, "permalink", "left_semi").distinct(), f"ambiguous_staged_profiles/{tag}", root)
+    # They are dealt out by all columns, as one company may have a large share of them.
+    ambiguous = rows.join(several, "permalink", "left_semi").repartition(*rows.columns).distinct()
+    write_table(ambiguous, f"ambiguous_staged_profiles/{tag}", root)
 
     rounds = F.coalesce("funding_rounds", F.array().cast(COMPANY_DOC["funding_rounds"].dataType))
     amounts = F.filter(F.transform(rounds, lambda r: r["raised_amount"].cast("decimal(38,2)")), lambda amount: amount.isNotNull())
